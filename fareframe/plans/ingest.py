@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from fareframe.functions.schema import (
     RULES,
+    SOURCE_NAME_MAP,
     TRIP_TABLE_COLUMNS,
     TRIP_TABLE_SCHEMA,
     conform,
@@ -304,3 +305,27 @@ __all__ = [
     "schema_check",
     "row_and_column_count",
 ]
+
+
+def _schema_check_sql() -> str:
+    renames = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in SOURCE_NAME_MAP.items())
+    targets = ", ".join(f"('{c}')" for c in TRIP_TABLE_COLUMNS)
+    return f"""
+WITH src AS (SELECT table_name AS source_table, column_name AS source_column,
+                    replace(lower(column_name), ' ', '_') AS normal
+             FROM information_schema.columns WHERE table_name IN ('trip_records', 'trip_records_legacy')),
+m AS (SELECT *, CASE normal {renames} ELSE normal END AS mapped FROM src),
+tgt(target) AS (VALUES {targets}),
+k AS (SELECT m.*, count(*) OVER (PARTITION BY source_table, mapped) AS uses,
+             mapped IN (SELECT target FROM tgt) AS known FROM m)
+SELECT source_table, source_column, CASE WHEN known THEN mapped END AS target_column,
+       CASE WHEN uses > 1 THEN 'conflict' WHEN known THEN 'mapped' ELSE 'unknown' END AS status
+FROM k
+UNION ALL
+SELECT s.source_table, NULL, tgt.target, 'missing'
+FROM (SELECT DISTINCT source_table FROM src) s, tgt
+WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.source_table = s.source_table AND m.mapped = tgt.target)
+"""
+
+
+TRIP_FILE_SCHEMA_CHECK_SQL = _schema_check_sql()

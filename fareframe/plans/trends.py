@@ -15,7 +15,7 @@ from fareframe.plans.cleaning import CLEANED_TRIPS_SQL, clean_trip_rows, read_tr
 from fareframe.sources import tables
 from fareframe.sources.workspace import fresh_table_name
 
-_DAILY_SERIES_SQL = """
+DAILY_REVENUE_SERIES_SQL_TEMPLATE = """
 WITH d AS (
   SELECT CAST(pickup_datetime AS DATE) AS pickup_date,
          coalesce(sum(CASE WHEN CAST(total_amount AS VARCHAR) <> 'nan' THEN CAST(total_amount AS DECIMAL(18, 2)) END), 0) AS rev
@@ -38,9 +38,9 @@ SELECT pickup_date, CAST(rev AS DOUBLE) AS total_amount, avg_7d, extremum,
 FROM e
 """
 
-REVENUE_TREND_SQL = _DAILY_SERIES_SQL.format(source="SELECT * FROM taxi_trips")
+REVENUE_TREND_SQL = DAILY_REVENUE_SERIES_SQL_TEMPLATE.format(source="SELECT * FROM taxi_trips")
 
-CLEANED_REVENUE_TREND_SQL = _DAILY_SERIES_SQL.format(source=CLEANED_TRIPS_SQL)
+CLEANED_REVENUE_TREND_SQL = DAILY_REVENUE_SERIES_SQL_TEMPLATE.format(source=CLEANED_TRIPS_SQL)
 
 REVENUE_EXTREMA_SQL = f"""
 SELECT pickup_date, extremum, total_amount, label, label_date, label_amount
