@@ -29,7 +29,8 @@ def trip_speed(distance: Column, duration_minutes: Column, zero_duration: str =
 
     A zero duration gives +Infinity or -Infinity by the sign of the distance and NaN for a zero
     or NaN distance (``zero_duration="ieee"``, floating-point division), or NULL
-    (``zero_duration="null"``).  NULL inputs give NULL.
+    (``zero_duration="null"``).  NULL inputs give NULL.  NaN is tested before the sign because
+    Spark orders NaN above every number.
     """
     ratio = distance / duration_minutes * 60.0
     if zero_duration == "null":
@@ -39,6 +40,7 @@ def trip_speed(distance: Column, duration_minutes: Column, zero_duration: str =
     return (
         F.when(duration_minutes.isNull() | distance.isNull(), F.lit(None).cast("double"))
         .when(duration_minutes != 0, ratio)
+        .when(F.isnan(distance), F.lit(float("nan")))
         .when(distance > 0, F.lit(float("inf")))
         .when(distance < 0, F.lit(float("-inf")))
         .otherwise(F.lit(float("nan")))

@@ -137,7 +137,8 @@ def exact_quantiles(
     for i, p in enumerate(probabilities):
         _, _, fraction = positions(F.col("n"), p)
         out.append(_interpolate(F.col(f"_low{i}"), F.col(f"_high{i}"), fraction).alias(names[i]))
-    return grouped.select(*out)
+    # Without group columns an empty input still aggregates to one row; drop it.
+    return grouped.where(F.col("n").isNotNull()).select(*out)
 
 
 def approx_quantiles(

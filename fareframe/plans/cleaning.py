@@ -124,6 +124,7 @@ m AS (SELECT *, date_diff('microsecond', pickup_datetime, dropoff_datetime) / 1e
 SELECT pickup_datetime, dropoff_datetime, passenger_count, trip_distance, fare_amount, payment_type,
        total_amount, trip_duration,
        CASE WHEN trip_duration <> 0 THEN trip_distance / trip_duration * 60
+            WHEN CAST(trip_distance AS VARCHAR) = 'nan' THEN 'NaN'::DOUBLE
             WHEN trip_distance > 0 THEN 'Infinity'::DOUBLE
             WHEN trip_distance < 0 THEN '-Infinity'::DOUBLE
             ELSE 'NaN'::DOUBLE END AS speed,
@@ -275,6 +276,7 @@ m AS (SELECT *, date_diff('microsecond', pickup_datetime, dropoff_datetime) / 1e
 SELECT pickup_datetime, dropoff_datetime, passenger_count, trip_distance, fare_amount, payment_type,
        total_amount, trip_duration,
        CASE WHEN trip_duration <> 0 THEN trip_distance / trip_duration * 60
+            WHEN CAST(trip_distance AS VARCHAR) = 'nan' THEN 'NaN'::DOUBLE
             WHEN trip_distance > 0 THEN 'Infinity'::DOUBLE
             WHEN trip_distance < 0 THEN '-Infinity'::DOUBLE
             ELSE 'NaN'::DOUBLE END AS speed,
