@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from fareframe.functions.features import add_trip_features
 from fareframe.functions.schema import map_source_names
 from fareframe.operators import cleaning as C
+from fareframe.operators.batches import DEFAULT_BATCH_ROWS, with_batch
 from fareframe.operators.quantiles import approx_quantiles, exact_quantiles
 from fareframe.sources import csv as csv_sink
 from fareframe.sources import tables
@@ -417,3 +418,21 @@ def clean_trip_sources_separately(spark: SparkSession, data_dir: str) -> DataFra
     return clean_sources_separately(
         {"taxi_trips": read_trips(spark, data_dir), "trip_records": new_source_trips(spark, data_dir)}
     )
+
+
+# --- fences per batch of rows in read order -------------------------------------------------
+
+
+def batch_cleaned_trips(trips_files: DataFrame, batch_rows: int = DEFAULT_BATCH_ROWS) -> DataFrame:
+    """Cleaned trips with fences fitted per consecutive ``batch_rows``-row batch of read order.
+
+    ``trips_files`` must be read directly from Parquet files (row positions come from them).
+    Batches are cut before incomplete rows are dropped, so a batch may clean fewer rows.
+    """
+    batched = with_batch(trips_files, batch_rows)
+    return clean_trip_rows(batched, by=("batch",)).select(*CLEANED_COLUMNS, "batch")
+
+
+def clean_trips_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips with fences per 100,000-row batch of the trip table in file order."""
+    return batch_cleaned_trips(read_trips(spark, data_dir))
