@@ -148,6 +148,20 @@ def clean_trip_table(trips: DataFrame, target_table: str) -> DataFrame:
     return tables.replace(clean_trip_rows(trips), target_table)
 
 
+def clean_trip_table_by_name(spark: SparkSession, source_table: str, target_table: str) -> DataFrame:
+    """Clean catalog table ``source_table`` into ``target_table`` (replaced; never the source)."""
+    if _same_table(spark, source_table, target_table):
+        raise ValueError("the cleaned table must differ from the source table")
+    return clean_trip_table(spark.table(source_table), target_table)
+
+
+def _same_table(spark: SparkSession, a: str, b: str) -> bool:
+    def qualified(name: str) -> str:
+        return name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+
+    return qualified(a).lower() == qualified(b).lower()
+
+
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the trip table into a new cleaned-trips table and return that table."""
     return clean_trip_table(read_trips(spark, data_dir), fresh_table_name(spark, "cleaned_trips"))

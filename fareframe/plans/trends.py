@@ -84,6 +84,12 @@ def write_revenue_trend(trips: DataFrame, target_table: str) -> DataFrame:
     return tables.replace(revenue_series(trips), target_table).orderBy("pickup_date")
 
 
+def write_revenue_trend_by_name(spark: SparkSession, source_table: str, target_table: str) -> DataFrame:
+    """Replace ``target_table`` with the revenue series of raw catalog table ``source_table``."""
+    trips = spark.table(source_table).select("pickup_datetime", "total_amount")
+    return write_revenue_trend(trips, target_table)
+
+
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue of the raw trip table with its 7-row average and labelled extrema.
 

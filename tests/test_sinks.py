@@ -86,3 +86,18 @@ def test_backfill_fills_every_row_in_place(spark, sf0001):
     assert all(r.time_of_day is not None for r in with_pickup)
     again = counts(refresh.backfill_feature_columns(spark, table).collect())
     assert again == counts(rows)
+
+
+def test_jobs_by_table_name(spark, sf0001):
+    import pytest
+
+    from fareframe.plans import trends
+
+    source = _stored(spark, sf0001)
+    cleaned = fresh_table_name(spark, "cleaned")
+    out = cleaning.clean_trip_table_by_name(spark, source, cleaned)
+    assert counts(out.collect()) == counts(cleaning.clean_trip_rows(spark.table(source)).collect())
+    with pytest.raises(ValueError):
+        cleaning.clean_trip_table_by_name(spark, source, source)
+    trend = trends.write_revenue_trend_by_name(spark, source, fresh_table_name(spark, "trend"))
+    assert trend.count() == trends.revenue_series(spark.table(source)).count()
