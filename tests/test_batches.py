@@ -50,3 +50,23 @@ def test_batches_match_chunked_pandas(spark, scale, batch_rows):
 def test_default_batch_covers_small_tables_whole(spark, sf001):
     by_batch = counts(plans.clean_trips_by_batch(spark, sf001).drop("batch").collect())
     assert by_batch == counts(plans.cleaned_trips(spark, sf001).collect())
+
+
+def test_read_positions_follow_file_order(spark, sf0001, tmp_path):
+    folder = str(tmp_path / "trips")
+    plans.read_trips(spark, sf0001).repartition(3).write.parquet(folder)
+    from pyspark.sql import functions as F
+
+    positioned = with_read_position(spark.read.parquet(folder)).select(
+        F.col("_metadata.file_path").alias("file"), "read_position"
+    )
+    rows = positioned.collect()
+    assert sorted(r.read_position for r in rows) == list(range(len(rows)))
+    spans = {}
+    for r in rows:
+        lo, hi = spans.get(r.file, (r.read_position, r.read_position))
+        spans[r.file] = (min(lo, r.read_position), max(hi, r.read_position))
+    ordered = [spans[f] for f in sorted(spans)]
+    assert ordered[0][0] == 0
+    for (_, end), (start, _) in zip(ordered, ordered[1:]):
+        assert start == end + 1
