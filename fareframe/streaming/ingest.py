@@ -70,3 +70,13 @@ def ingest_new_files(
 def read_trip_table(spark: SparkSession, table_folder: str) -> DataFrame:
     """The committed rows of a table folder written by the file sink."""
     return spark.read.parquet(table_folder)
+
+
+def register_trip_table(spark: SparkSession, name: str, table_folder: str) -> DataFrame:
+    """Expose a table folder written by the file sink as catalog table ``name``.
+
+    Reads through the catalog honour the sink's commit log too, so files of an unfinished
+    micro-batch stay invisible.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{table_folder}'")
+    return spark.table(name)

@@ -74,3 +74,22 @@ def test_feature_stream_appends_each_row_once(spark, sf0001):
 
     expected = counts(trip_feature_rows(ingest.read_table_file(spark, sf0001, "trip_records")).collect())
     assert counts(read_folder(spark, table).collect()) == expected
+
+
+def test_catalog_table_sees_committed_files_only(spark, sf0001):
+    import shutil
+
+    from fareframe.sources.workspace import fresh_table_name
+    from fareframe.streaming.ingest import register_trip_table
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    table, checkpoint = os.path.join(root, "table"), os.path.join(root, "checkpoint")
+    ingest_new_files(spark, sf0001, table, checkpoint, file_glob="trip_records.parquet")
+    committed = read_trip_table(spark, table).count()
+    # A leftover file as an interrupted micro-batch would leave it: written here for the test.
+    stray = os.path.join(root, "stray")
+    read_trip_table(spark, table).limit(5).write.parquet(stray)
+    leftover = next(f for f in os.listdir(stray) if f.endswith(".parquet"))
+    shutil.copy(os.path.join(stray, leftover), os.path.join(table, "part-leftover.parquet"))
+    assert read_trip_table(spark, table).count() == committed
+    assert register_trip_table(spark, fresh_table_name(spark, "streamed"), table).count() == committed
