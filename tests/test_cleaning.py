@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fareframe.operators import cleaning as C
-from fareframe.operators.quantiles import approx_quantiles, exact_quantiles
+from fareframe.operators.quantiles import exact_quantiles
 from fareframe.plans import cleaning as plans
 from tests.conftest import counts
 
@@ -142,24 +142,18 @@ def test_preview_rows_come_from_cleaning(spark, sf001):
         assert allowed[row] >= n
 
 
-def test_empty_input_keeps_the_cleaned_schema(spark):
-    empty = spark.createDataFrame([], plans.read_trips(spark, _sf0001()).schema)
+def test_empty_input_keeps_the_cleaned_schema(spark, sf0001):
+    empty = spark.createDataFrame([], plans.read_trips(spark, sf0001).schema)
     out = plans.clean_trip_rows(empty)
     assert out.count() == 0
-    assert out.schema == plans.CLEANED_SCHEMA or [f.name for f in out.schema] == list(plans.CLEANED_COLUMNS)
-    report = plans.C.fence_report(C.complete_rows(empty), C.fit_sequential_fences(C.complete_rows(empty))).collect()
+    assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in plans.CLEANED_SCHEMA]
+    report = C.fence_report(C.complete_rows(empty), C.fit_sequential_fences(C.complete_rows(empty))).collect()
     assert [(r.column_name, r.rows_in, r.q1, r.rows_out) for r in report] == [
         ("trip_distance", 0, None, 0),
         ("fare_amount", 0, None, 0),
     ]
 
 
-def _sf0001():
-    from tests.conftest import scale_dir
-
-    return scale_dir("sf0.001")
-
-
 def test_row_missing_only_airport_fee_survives(spark):
     t = datetime(2022, 3, 1, 9)
     rows = [(t, t, 1.0, 1.0, 10.0, 1, 11.0, None), (t, t, None, 1.0, 10.0, 1, 11.0, 1.0), (t, t, float("nan"), 1.0, 10.0, 1, 11.0, 1.0)]
