@@ -10,7 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareframe.plans.cleaning import clean_trip_rows
+from fareframe.plans.cleaning import CLEANED_SCHEMA, clean_trip_rows
 from fareframe.plans.ingest import converted_rows
 from fareframe.sources import jdbc
 from fareframe.sources.files import read_parquet
@@ -53,4 +53,10 @@ def clean_trips_to_database(
         raise ValueError("the cleaned table must differ from the source table")
     trips = jdbc.read_table_in_ranges(spark, url, source_table, partition_column, num_partitions, properties)
     jdbc.write_table(clean_trip_rows(trips), url, target_table, "overwrite", jdbc.CLEANED_SQL_TYPES, properties)
-    return spark.read.format("jdbc").options(url=url, dbtable=target_table, **(properties or {})).load()
+    stored = (
+        spark.read.format("jdbc")
+        .options(url=url, dbtable=target_table, preferTimestampNTZ="true", **(properties or {}))
+        .load()
+    )
+    # Dialects differ in how they report SMALLINT and DOUBLE PRECISION; read back the declared types.
+    return stored.select(*[stored[f.name].cast(f.dataType).alias(f.name) for f in CLEANED_SCHEMA.fields])
