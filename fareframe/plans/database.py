@@ -9,7 +9,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fareframe.functions.schema import TRIP_TABLE_SCHEMA
+from fareframe.operators.cleaning import CLEANING_COLUMNS
 from fareframe.plans.cleaning import CLEANED_SCHEMA, clean_trip_rows
 from fareframe.plans.ingest import converted_rows
 from fareframe.sources import jdbc
@@ -51,7 +54,9 @@ def clean_trips_to_database(
     """
     if source_table == target_table:
         raise ValueError("the cleaned table must differ from the source table")
-    trips = jdbc.read_table_in_ranges(spark, url, source_table, partition_column, num_partitions, properties)
+    stored_trips = jdbc.read_table_in_ranges(spark, url, source_table, partition_column, num_partitions, properties)
+    # NUMERIC columns arrive as decimals; clean with the trip table's own types.
+    trips = stored_trips.select(*[F.col(c).cast(TRIP_TABLE_SCHEMA[c].dataType) for c in CLEANING_COLUMNS])
     jdbc.write_table(clean_trip_rows(trips), url, target_table, "overwrite", jdbc.CLEANED_SQL_TYPES, properties)
     stored = (
         spark.read.format("jdbc")
