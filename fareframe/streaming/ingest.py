@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from fareframe.functions.schema import TRIP_TABLE_SCHEMA
 from fareframe.plans.ingest import converted_rows
 from fareframe.streaming.sources import TRIP_SOURCE_SCHEMA, trigger_options, trip_file_stream
 
@@ -68,8 +69,8 @@ def ingest_new_files(
 
 
 def read_trip_table(spark: SparkSession, table_folder: str) -> DataFrame:
-    """The committed rows of a table folder written by the file sink."""
-    return spark.read.parquet(table_folder)
+    """The committed rows of a table folder written by the file sink (none yet is an empty table)."""
+    return spark.read.schema(TRIP_TABLE_SCHEMA).parquet(table_folder)
 
 
 def register_trip_table(spark: SparkSession, name: str, table_folder: str) -> DataFrame:

@@ -101,3 +101,18 @@ def test_jobs_by_table_name(spark, sf0001):
         cleaning.clean_trip_table_by_name(spark, source, source)
     trend = trends.write_revenue_trend_by_name(spark, source, fresh_table_name(spark, "trend"))
     assert trend.count() == trends.revenue_series(spark.table(source)).count()
+
+
+def test_refresh_twice_appends_the_new_files_twice(spark, sf0001):
+    from fareframe.sources.files import table_file
+
+    table = _stored(spark, sf0001)
+    base = spark.table(table).count()
+    new = spark.read.parquet(table_file(sf0001, "trip_records")).count()
+    names = [fresh_table_name(spark, s) for s in ("cleaned", "trend")]
+    refresh.refresh_trip_analytics(spark, table_file(sf0001, "trip_records"), table, *names)
+    trend = refresh.refresh_trip_analytics(spark, table_file(sf0001, "trip_records"), table, *names)
+    assert spark.table(table).count() == base + 2 * new
+    assert trend.count() == spark.table(names[1]).count() > 0
+    cleaned = spark.table(names[0])
+    assert cleaned.columns == list(cleaning.CLEANED_COLUMNS)

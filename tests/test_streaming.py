@@ -93,3 +93,18 @@ def test_catalog_table_sees_committed_files_only(spark, sf0001):
     shutil.copy(os.path.join(stray, leftover), os.path.join(table, "part-leftover.parquet"))
     assert read_trip_table(spark, table).count() == committed
     assert register_trip_table(spark, fresh_table_name(spark, "streamed"), table).count() == committed
+
+
+def test_value_that_does_not_fit_stops_the_stream(spark, sf0001):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+    from pyspark.sql import functions as F
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, table, checkpoint = (os.path.join(root, s) for s in ("landing", "table", "checkpoint"))
+    # A made-up bad file: a vendor code too large for the trip table's smallint column.
+    bad = ingest.read_table_file(spark, sf0001, "trip_records").limit(3).withColumn("VendorID", F.lit(40000).cast("bigint"))
+    bad.write.parquet(landing)
+    with pytest.raises(StreamingQueryException):
+        ingest_new_files(spark, landing, table, checkpoint)
+    assert not os.path.exists(table) or read_trip_table(spark, table).count() == 0
