@@ -59,3 +59,17 @@ def test_cleaning_reads_only_cleaning_columns(spark, sf0001):
     plan = plan_text(cleaning.cleaned_trips(spark, sf0001))
     (columns,) = re.findall(r"FileScan parquet [^\[]*\[([^\]]*)\]", plan)
     assert {c.split("#")[0] for c in columns.split(",")} == set(cleaning.C.CLEANING_COLUMNS)
+
+
+@pytest.mark.parametrize("by", [(), ("pickup_month",)])
+def test_exact_quantiles_scan_once_and_reuse_the_histogram(spark, sf0001, by):
+    from pyspark.sql import functions as F
+
+    from fareframe.operators.quantiles import exact_quantiles
+
+    trips = cleaning.read_trips(spark, sf0001).withColumn("pickup_month", F.trunc(F.to_date("pickup_datetime"), "MM"))
+    q = exact_quantiles(trips, "trip_distance", (0.25, 0.75), by=by)
+    q.collect()
+    final = plan_text(q).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
+    assert "ReusedExchange" in final
