@@ -41,6 +41,7 @@ JOBS = {
     "duration_anomaly_counts": profiles.duration_anomaly_counts,
     "speed_profile_by_time_of_day": profiles.speed_profile_by_time_of_day,
     "missing_value_profile": profiles.missing_value_profile,
+    "zone_revenue_profile": profiles.zone_revenue_profile,
     "ingest_trip_files": ingest.ingest_trip_files,
     "ingest_legacy_trip_files": ingest.ingest_legacy_trip_files,
     "legacy_trip_quarantine": ingest.legacy_trip_quarantine,

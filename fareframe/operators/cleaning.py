@@ -186,12 +186,14 @@ def clean(
     outlier_columns: Sequence[str] = OUTLIER_COLUMNS,
     by: Sequence[str] = (),
     k: float = IQR_MULTIPLIER,
+    carry: Sequence[str] = (),
 ) -> tuple[DataFrame, list[Fences]]:
-    """Complete rows within the sequential fences, with ``by`` and ``columns`` kept.
+    """Complete rows within the sequential fences, with ``by``, ``columns`` and ``carry`` kept.
 
+    ``carry`` columns ride along unchanged and play no part in completeness or fences.
     Returns the lazy cleaned frame and the fitted fences.
     """
-    keep = list(dict.fromkeys([*by, *columns]))
+    keep = list(dict.fromkeys([*by, *columns, *carry]))
     base = df.select(*keep).where(complete(df, columns))
     fences = fit_sequential_fences(base, outlier_columns, by, k)
     return remove_outliers(base, fences), fences

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,3 +82,26 @@ def speed_profile(trips: DataFrame) -> DataFrame:
         F.count_if(ok).alias("finite_speed_trips"),
         F.avg(F.when(ok, F.col("speed"))).alias("avg_speed"),
     )
+
+
+def zone_profile(trips: DataFrame, zone: str = "pickup_location_id") -> DataFrame:
+    """Per zone: trips, their share of all trips, exact revenue, mean fare and mean distance.
+
+    A zone holding a large share of the trips costs one partial-aggregate row per task; only the
+    one-row-per-zone result meets in a window for the shares.
+    """
+    per_zone = trips.groupBy(zone).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.coalesce(F.sum(cents(F.col("total_amount"))), F.lit(0)).cast("double").alias("total_amount"),
+        F.avg("fare_amount").alias("avg_fare_amount"),
+        F.avg("trip_distance").alias("avg_trip_distance"),
+    )
+    everything = Window.partitionBy()
+    return per_zone.select(
+        zone,
+        "trips",
+        (F.col("trips") / F.sum("trips").over(everything)).alias("trip_share"),
+        "total_amount",
+        "avg_fare_amount",
+        "avg_trip_distance",
+    )

@@ -69,10 +69,10 @@ def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_file(spark, data_dir, "taxi_trips")
 
 
-def clean_trip_rows(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Cleaned trips: the 11 columns (plus ``by``), fences fitted over the whole input or per group."""
-    kept, _ = C.clean(trips, by=by)
-    return add_trip_features(kept).select(*by, *CLEANED_COLUMNS)
+def clean_trip_rows(trips: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """Cleaned trips: the 11 columns (plus ``by`` and ``carry``), fences over the whole input or per group."""
+    kept, _ = C.clean(trips, by=by, carry=carry)
+    return add_trip_features(kept).select(*by, *CLEANED_COLUMNS, *carry)
 
 
 # --- complete trips -------------------------------------------------------------------------

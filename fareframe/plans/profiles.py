@@ -63,3 +63,35 @@ def duration_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_profile_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean finite speed of cleaned trips by time of day."""
     return P.speed_profile(clean_trip_rows(read_trips(spark, data_dir)))
+
+
+ZONE_REVENUE_PROFILE_SQL = """
+WITH c AS (SELECT pickup_datetime, dropoff_datetime, passenger_count, trip_distance, fare_amount,
+                  payment_type, total_amount, pickup_location_id
+           FROM taxi_trips
+           WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+             AND passenger_count IS NOT NULL AND CAST(passenger_count AS VARCHAR) <> 'nan'
+             AND trip_distance IS NOT NULL AND CAST(trip_distance AS VARCHAR) <> 'nan'
+             AND fare_amount IS NOT NULL AND CAST(fare_amount AS VARCHAR) <> 'nan'
+             AND payment_type IS NOT NULL
+             AND total_amount IS NOT NULL AND CAST(total_amount AS VARCHAR) <> 'nan'),
+qd AS (SELECT quantile_cont(trip_distance, 0.25) AS q1, quantile_cont(trip_distance, 0.75) AS q3 FROM c),
+d AS (SELECT c.* FROM c, qd
+      WHERE c.trip_distance BETWEEN qd.q1 - 1.5 * (qd.q3 - qd.q1) AND qd.q3 + 1.5 * (qd.q3 - qd.q1)),
+qf AS (SELECT quantile_cont(fare_amount, 0.25) AS q1, quantile_cont(fare_amount, 0.75) AS q3 FROM d),
+f AS (SELECT d.* FROM d, qf
+      WHERE d.fare_amount BETWEEN qf.q1 - 1.5 * (qf.q3 - qf.q1) AND qf.q3 + 1.5 * (qf.q3 - qf.q1)),
+z AS (SELECT pickup_location_id, count(*) AS trips,
+             CAST(coalesce(sum(CAST(total_amount AS DECIMAL(18, 2))), 0) AS DOUBLE) AS total_amount,
+             avg(fare_amount) AS avg_fare_amount, avg(trip_distance) AS avg_trip_distance
+      FROM f GROUP BY pickup_location_id)
+SELECT pickup_location_id, trips, trips / sum(trips) OVER () AS trip_share, total_amount,
+       avg_fare_amount, avg_trip_distance
+FROM z
+"""
+
+
+def zone_revenue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips, their share, revenue, mean fare and mean distance per pickup zone."""
+    cleaned = clean_trip_rows(read_trips(spark, data_dir), carry=("pickup_location_id",))
+    return P.zone_profile(cleaned)

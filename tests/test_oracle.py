@@ -29,6 +29,7 @@ CASES = {
     "revenue_trend_calendar_days": (trends.revenue_trend_calendar_days, trends.REVENUE_TREND_CALENDAR_DAYS_SQL),
     "daily_trip_count_trend": (trends.daily_trip_count_trend, trends.DAILY_TRIP_COUNT_TREND_SQL),
     "missing_value_profile": (profiles.missing_value_profile, profiles.MISSING_VALUE_PROFILE_SQL),
+    "zone_revenue_profile": (profiles.zone_revenue_profile, profiles.ZONE_REVENUE_PROFILE_SQL),
     "time_of_day_profile": (profiles.time_of_day_profile, profiles.TIME_OF_DAY_PROFILE_SQL),
     "duration_anomaly_counts": (profiles.duration_anomaly_counts, profiles.DURATION_ANOMALY_COUNTS_SQL),
     "speed_profile_by_time_of_day": (profiles.speed_profile_by_time_of_day, profiles.SPEED_PROFILE_BY_TIME_OF_DAY_SQL),

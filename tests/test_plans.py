@@ -25,6 +25,7 @@ READ_ONLY_QUERIES = [
     profiles.missing_value_profile,
     profiles.time_of_day_profile,
     profiles.speed_profile_by_time_of_day,
+    profiles.zone_revenue_profile,
     ingest.legacy_trip_quarantine,
     ingest.trip_file_validation,
     ingest.loaded_row_count,
