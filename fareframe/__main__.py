@@ -42,6 +42,8 @@ JOBS = {
     "speed_profile_by_time_of_day": profiles.speed_profile_by_time_of_day,
     "missing_value_profile": profiles.missing_value_profile,
     "zone_revenue_profile": profiles.zone_revenue_profile,
+    "duplicate_trip_rows": profiles.duplicate_trip_rows,
+    "payment_mix_by_month": profiles.payment_mix_by_month,
     "ingest_trip_files": ingest.ingest_trip_files,
     "ingest_legacy_trip_files": ingest.ingest_legacy_trip_files,
     "legacy_trip_quarantine": ingest.legacy_trip_quarantine,

@@ -105,3 +105,30 @@ def zone_profile(trips: DataFrame, zone: str = "pickup_location_id") -> DataFram
         "avg_fare_amount",
         "avg_trip_distance",
     )
+
+
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """Rows that occur more than once, each with ``copies``, how often it occurs.
+
+    Grouping by every column treats NULL as equal to NULL and NaN as equal to NaN; partial
+    aggregation collapses copies within each task before the shuffle, so a row repeated very many
+    times costs one shuffled row per task.
+    """
+    return (
+        df.groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+
+
+def payment_mix(trips: DataFrame, period: Column, period_name: str) -> DataFrame:
+    """Per period and payment code: trips, exact revenue, and refunds (negative totals)."""
+    return (
+        trips.where(period.isNotNull())
+        .groupBy(period.alias(period_name), F.col("payment_type"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.coalesce(F.sum(cents(F.col("total_amount"))), F.lit(0)).cast("double").alias("total_amount"),
+            F.count_if(F.col("total_amount") < 0).alias("refund_trips"),
+        )
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareframe.operators import profiles as P
 from fareframe.operators.cleaning import CLEANING_COLUMNS
@@ -95,3 +96,28 @@ def zone_revenue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips, their share, revenue, mean fare and mean distance per pickup zone."""
     cleaned = clean_trip_rows(read_trips(spark, data_dir), carry=("pickup_location_id",))
     return P.zone_profile(cleaned)
+
+
+DUPLICATE_TRIP_ROWS_SQL = """
+SELECT *, count(*) AS copies FROM taxi_trips GROUP BY ALL HAVING count(*) > 1
+"""
+
+
+def duplicate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the trip table that occur more than once, with how often each occurs."""
+    return P.repeated_rows(read_trips(spark, data_dir))
+
+
+PAYMENT_MIX_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, payment_type, count(*) AS trips,
+       CAST(coalesce(sum(CASE WHEN CAST(total_amount AS VARCHAR) <> 'nan'
+                              THEN CAST(total_amount AS DECIMAL(18, 2)) END), 0) AS DOUBLE) AS total_amount,
+       count(*) FILTER (WHERE total_amount < 0) AS refund_trips
+FROM taxi_trips WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and refunds per pickup month and payment code of the trip table."""
+    month = F.trunc(F.to_date("pickup_datetime"), "MM")
+    return P.payment_mix(read_trips(spark, data_dir), month, "pickup_month")

@@ -26,6 +26,8 @@ READ_ONLY_QUERIES = [
     profiles.time_of_day_profile,
     profiles.speed_profile_by_time_of_day,
     profiles.zone_revenue_profile,
+    profiles.duplicate_trip_rows,
+    profiles.payment_mix_by_month,
     ingest.legacy_trip_quarantine,
     ingest.trip_file_validation,
     ingest.loaded_row_count,
