@@ -37,6 +37,7 @@ JOBS = {
     "revenue_trend_calendar_days": trends.revenue_trend_calendar_days,
     "cleaned_revenue_trend": trends.cleaned_revenue_trend,
     "daily_trip_count_trend": trends.daily_trip_count_trend,
+    "revenue_trend_by_vendor": trends.revenue_trend_by_vendor,
     "time_of_day_profile": profiles.time_of_day_profile,
     "duration_anomaly_counts": profiles.duration_anomaly_counts,
     "speed_profile_by_time_of_day": profiles.speed_profile_by_time_of_day,

@@ -11,6 +11,8 @@ decimals, and the outputs are doubles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +24,9 @@ LABEL_DAYS_AFTER = 7
 LABEL_OFFSET = 100.0
 
 
-def _by_date() -> Window:
-    return Window.orderBy("pickup_date")
+def _by_date(by: Sequence[str] = ()) -> Window:
+    """Dates in order, within each group of ``by`` (one ordered partition per group)."""
+    return Window.partitionBy(*by).orderBy("pickup_date") if by else Window.orderBy("pickup_date")
 
 
 def cents(amount: Column, scale: int = 2) -> Column:
@@ -37,15 +40,17 @@ def daily_revenue(
     ts: str = "pickup_datetime",
     amount: str = "total_amount",
     scale: int = 2,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """``pickup_date`` and exact ``revenue`` (decimal) per date that has rows with a pickup.
 
-    NULL and NaN amounts are skipped; a date whose amounts are all missing totals 0.
+    NULL and NaN amounts are skipped; a date whose amounts are all missing totals 0.  With
+    ``by``, one series per group.
     """
     zero = F.lit(0).cast(T.DecimalType(28, scale))
     return (
         df.where(F.col(ts).isNotNull())
-        .groupBy(F.to_date(F.col(ts)).alias("pickup_date"))
+        .groupBy(*by, F.to_date(F.col(ts)).alias("pickup_date"))
         .agg(F.coalesce(F.sum(cents(F.col(amount), scale)), zero).alias("revenue"))
     )
 
@@ -59,9 +64,9 @@ def daily_counts(df: DataFrame, ts: str = "pickup_datetime") -> DataFrame:
     )
 
 
-def trailing_mean(value: str, rows: int = MOVING_AVERAGE_ROWS) -> Column:
+def trailing_mean(value: str, rows: int = MOVING_AVERAGE_ROWS, by: Sequence[str] = ()) -> Column:
     """Mean of ``value`` over this row and up to ``rows - 1`` rows before it, by date."""
-    frame = _by_date().rowsBetween(-(rows - 1), Window.currentRow)
+    frame = _by_date(by).rowsBetween(-(rows - 1), Window.currentRow)
     return F.sum(value).over(frame).cast("double") / F.count(value).over(frame)
 
 
@@ -70,11 +75,11 @@ def calendar_window(days: int = MOVING_AVERAGE_ROWS):
     return Window.orderBy(F.unix_date("pickup_date")).rangeBetween(-(days - 1), Window.currentRow)
 
 
-def extremum(value: str) -> Column:
+def extremum(value: str, by: Sequence[str] = ()) -> Column:
     """'peak' if strictly above both neighbouring rows, 'trough' if strictly below, else NULL."""
     v = F.col(value)
-    before = F.lag(v).over(_by_date())
-    after = F.lead(v).over(_by_date())
+    before = F.lag(v).over(_by_date(by))
+    after = F.lead(v).over(_by_date(by))
     return F.when((before < v) & (after < v), F.lit("peak")).when(
         (before > v) & (after > v), F.lit("trough")
     )
@@ -95,19 +100,23 @@ def label_amount(kind: Column, total: Column) -> Column:
     return F.when(kind == "peak", value + LABEL_OFFSET).when(kind == "trough", value - LABEL_OFFSET)
 
 
-def revenue_trend(daily: DataFrame) -> DataFrame:
-    """Chart-ready rows from :func:`daily_revenue`, ordered by date.
+def revenue_trend(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Chart-ready rows from :func:`daily_revenue`, ordered by (group and) date.
 
-    Columns: ``pickup_date, total_amount, avg_7d, extremum, label, label_date, label_amount``.
+    Columns: ``by``, then ``pickup_date, total_amount, avg_7d, extremum, label, label_date,
+    label_amount``.  With ``by`` every group is its own series: averages and neighbours never
+    cross groups, and each group is one ordered window partition of one row per date.
     """
     marked = daily.select(
+        *by,
         "pickup_date",
         "revenue",
-        trailing_mean("revenue").alias("avg_7d"),
-        extremum("revenue").alias("extremum"),
+        trailing_mean("revenue", by=by).alias("avg_7d"),
+        extremum("revenue", by=by).alias("extremum"),
     )
     kind = F.col("extremum")
     return marked.select(
+        *by,
         "pickup_date",
         F.col("revenue").cast("double").alias("total_amount"),
         "avg_7d",
@@ -115,7 +124,7 @@ def revenue_trend(daily: DataFrame) -> DataFrame:
         extremum_label(kind, F.col("revenue")).alias("label"),
         label_date(kind, F.col("pickup_date")).alias("label_date"),
         label_amount(kind, F.col("revenue")).alias("label_amount"),
-    ).orderBy("pickup_date")
+    ).orderBy(*by, "pickup_date")
 
 
 def calendar_trend(daily: DataFrame) -> DataFrame:

@@ -121,3 +121,36 @@ def cleaned_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_trip_count_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trip counts with the 7-row average and strict peaks and troughs."""
     return S.count_trend(S.daily_counts(read_trips(spark, data_dir)))
+
+
+REVENUE_TREND_BY_VENDOR_SQL = """
+WITH d AS (
+  SELECT vendor_id, CAST(pickup_datetime AS DATE) AS pickup_date,
+         coalesce(sum(CASE WHEN CAST(total_amount AS VARCHAR) <> 'nan' THEN CAST(total_amount AS DECIMAL(18, 2)) END), 0) AS rev
+  FROM taxi_trips WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2),
+w AS (
+  SELECT vendor_id, pickup_date, rev,
+         avg(CAST(rev AS DOUBLE)) OVER (PARTITION BY vendor_id ORDER BY pickup_date
+                                        ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS avg_7d,
+         lag(rev) OVER (PARTITION BY vendor_id ORDER BY pickup_date) AS prev_rev,
+         lead(rev) OVER (PARTITION BY vendor_id ORDER BY pickup_date) AS next_rev
+  FROM d),
+e AS (
+  SELECT *, CASE WHEN prev_rev < rev AND next_rev < rev THEN 'peak'
+                 WHEN prev_rev > rev AND next_rev > rev THEN 'trough' END AS extremum
+  FROM w)
+SELECT vendor_id, pickup_date, CAST(rev AS DOUBLE) AS total_amount, avg_7d, extremum,
+       CASE extremum WHEN 'peak' THEN 'Peak: $' || CAST(rev AS VARCHAR)
+                     WHEN 'trough' THEN 'Trough: $' || CAST(rev AS VARCHAR) END AS label,
+       CASE WHEN extremum IS NOT NULL THEN pickup_date + 7 END AS label_date,
+       CASE extremum WHEN 'peak' THEN CAST(rev AS DOUBLE) + 100
+                     WHEN 'trough' THEN CAST(rev AS DOUBLE) - 100 END AS label_amount
+FROM e
+"""
+
+
+def revenue_trend_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily revenue trend computed separately for each vendor code of the raw trip table."""
+    trips = read_trips(spark, data_dir)
+    by = ("vendor_id",)
+    return S.revenue_trend(S.daily_revenue(trips, by=by), by=by)

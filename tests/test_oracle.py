@@ -28,6 +28,7 @@ CASES = {
     "revenue_extrema": (trends.revenue_extrema, trends.REVENUE_EXTREMA_SQL),
     "revenue_trend_calendar_days": (trends.revenue_trend_calendar_days, trends.REVENUE_TREND_CALENDAR_DAYS_SQL),
     "daily_trip_count_trend": (trends.daily_trip_count_trend, trends.DAILY_TRIP_COUNT_TREND_SQL),
+    "revenue_trend_by_vendor": (trends.revenue_trend_by_vendor, trends.REVENUE_TREND_BY_VENDOR_SQL),
     "missing_value_profile": (profiles.missing_value_profile, profiles.MISSING_VALUE_PROFILE_SQL),
     "zone_revenue_profile": (profiles.zone_revenue_profile, profiles.ZONE_REVENUE_PROFILE_SQL),
     "duplicate_trip_rows": (profiles.duplicate_trip_rows, profiles.DUPLICATE_TRIP_ROWS_SQL),

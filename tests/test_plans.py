@@ -22,6 +22,7 @@ READ_ONLY_QUERIES = [
     trends.revenue_extrema,
     trends.revenue_trend_calendar_days,
     trends.daily_trip_count_trend,
+    trends.revenue_trend_by_vendor,
     profiles.missing_value_profile,
     profiles.time_of_day_profile,
     profiles.speed_profile_by_time_of_day,
