@@ -31,6 +31,7 @@ JOBS = {
     "clean_trips_by_month": cleaning.clean_trips_by_month,
     "clean_trips_by_batch": cleaning.clean_trips_by_batch,
     "cleaning_audit_by_month": cleaning.cleaning_audit_by_month,
+    "cleaning_fences_by_month": cleaning.cleaning_fences_by_month,
     "approx_trip_quartiles": cleaning.approx_trip_quartiles,
     "revenue_trend": trends.revenue_trend,
     "revenue_extrema": trends.revenue_extrema,

@@ -293,3 +293,45 @@ def fence_report(complete_df: DataFrame, fences: Sequence[Fences]) -> DataFrame:
             (f.column, rows_in, stats["q1"], stats["q3"], stats["iqr"], stats["lower_fence"], stats["upper_fence"], rows_out)
         )
     return spark.createDataFrame(rows, FENCE_REPORT_SCHEMA)
+
+
+def fence_report_by_group(complete_df: DataFrame, fences: Sequence[Fences]) -> DataFrame:
+    """Per group and fence: rows covered, quartiles, fences and rows within them.
+
+    Every group with complete rows gets one row per fence; a later fence whose group kept no
+    rows reports ``rows_in = 0`` with NULL statistics.  Fence tables are small (one row per
+    group) and are joined null-safely on the group columns.
+    """
+    by = list(fences[0].by)
+    groups = fences[0].table.select(*by)
+    survivors = materialize(
+        remove_outliers(complete_df, fences).groupBy(*by).agg(F.count(F.lit(1)).alias("_out"))
+    )
+
+    def stats(f: Fences) -> DataFrame:
+        return f.table.select(*by, *FENCE_FIELDS)
+
+    def rows_in(f: Fences) -> DataFrame:
+        return f.table.select(*by, F.col("rows_in").alias("_out"))
+
+    parts = []
+    for i, f in enumerate(fences):
+        out = rows_in(fences[i + 1]) if i + 1 < len(fences) else survivors
+        part = attach_groups(attach_groups(groups, stats(f), by), out, by)
+        parts.append(
+            part.select(
+                *by,
+                F.lit(f.column).alias("column_name"),
+                F.coalesce(F.col("rows_in"), F.lit(0)).cast("long").alias("rows_in"),
+                "q1",
+                "q3",
+                "iqr",
+                "lower_fence",
+                "upper_fence",
+                F.coalesce(F.col("_out"), F.lit(0)).cast("long").alias("rows_out"),
+            )
+        )
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
+    return report

@@ -335,6 +335,36 @@ UNION ALL SELECT pickup_month, 'fare_amount_outliers', 3, c2, c2 - d2, d2 FROM k
 """
 
 
+CLEANING_FENCES_BY_MONTH_SQL = f"""
+WITH c AS (SELECT *, date_trunc('month', pickup_datetime)::DATE AS pickup_month FROM ({COMPLETE_TRIPS_SQL})),
+qd AS (SELECT pickup_month, count(*) AS n, quantile_cont(trip_distance, 0.25) AS q1,
+              quantile_cont(trip_distance, 0.75) AS q3 FROM c GROUP BY pickup_month),
+d AS (SELECT c.* FROM c JOIN qd USING (pickup_month)
+      WHERE c.trip_distance BETWEEN qd.q1 - 1.5 * (qd.q3 - qd.q1) AND qd.q3 + 1.5 * (qd.q3 - qd.q1)),
+qf AS (SELECT pickup_month, count(*) AS n, quantile_cont(fare_amount, 0.25) AS q1,
+              quantile_cont(fare_amount, 0.75) AS q3 FROM d GROUP BY pickup_month),
+f AS (SELECT d.* FROM d JOIN qf USING (pickup_month)
+      WHERE d.fare_amount BETWEEN qf.q1 - 1.5 * (qf.q3 - qf.q1) AND qf.q3 + 1.5 * (qf.q3 - qf.q1)),
+nf AS (SELECT pickup_month, count(*) AS n FROM f GROUP BY pickup_month)
+SELECT qd.pickup_month, 'trip_distance' AS column_name, qd.n AS rows_in, qd.q1, qd.q3, qd.q3 - qd.q1 AS iqr,
+       qd.q1 - 1.5 * (qd.q3 - qd.q1) AS lower_fence, qd.q3 + 1.5 * (qd.q3 - qd.q1) AS upper_fence,
+       coalesce(qf.n, 0) AS rows_out
+FROM qd LEFT JOIN qf USING (pickup_month)
+UNION ALL
+SELECT qd.pickup_month, 'fare_amount', coalesce(qf.n, 0), qf.q1, qf.q3, qf.q3 - qf.q1,
+       qf.q1 - 1.5 * (qf.q3 - qf.q1), qf.q3 + 1.5 * (qf.q3 - qf.q1), coalesce(nf.n, 0)
+FROM qd LEFT JOIN qf USING (pickup_month) LEFT JOIN nf USING (pickup_month)
+"""
+
+
+def cleaning_fences_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup month, the distance and fare quartiles, fences and rows in and out."""
+    trips = with_pickup_month(read_trips(spark, data_dir))
+    by = ("pickup_month",)
+    base = trips.select(*by, *C.CLEANING_COLUMNS).where(C.complete(trips))
+    return C.fence_report_by_group(base, C.fit_sequential_fences(base, by=by))
+
+
 def cleaning_audit_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup month, rows entering, removed and left by each step with per-month fences."""
     trips = with_pickup_month(read_trips(spark, data_dir)).where(F.col("pickup_datetime").isNotNull())

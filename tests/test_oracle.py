@@ -18,6 +18,7 @@ CASES = {
     "trip_outliers": (cleaning.trip_outliers, cleaning.TRIP_OUTLIERS_SQL),
     "clean_trips_by_month": (cleaning.clean_trips_by_month, cleaning.CLEAN_TRIPS_BY_MONTH_SQL),
     "cleaning_audit_by_month": (cleaning.cleaning_audit_by_month, cleaning.CLEANING_AUDIT_BY_MONTH_SQL),
+    "cleaning_fences_by_month": (cleaning.cleaning_fences_by_month, cleaning.CLEANING_FENCES_BY_MONTH_SQL),
     "trip_value_quartiles": (cleaning.trip_value_quartiles, cleaning.TRIP_VALUE_QUARTILES_SQL),
     "clean_trip_sources_separately": (
         cleaning.clean_trip_sources_separately,
