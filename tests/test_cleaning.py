@@ -182,3 +182,36 @@ def test_grouped_fences_match_separate_runs(spark, seed):
         part = df.where(F.col("g") == g)
         alone = C.remove_outliers(part, C.fit_sequential_fences(part))
         assert counts(together.where(F.col("g") == g).collect()) == counts(alone.collect())
+
+
+def test_grouped_paths_accept_empty_input(spark, sf0001):
+    trips = plans.with_pickup_month(plans.read_trips(spark, sf0001).limit(0))
+    by = ("pickup_month",)
+    assert plans.clean_trip_rows(trips, by=by).count() == 0
+    base = trips.select(*by, *C.CLEANING_COLUMNS).where(C.complete(trips))
+    fences = C.fit_sequential_fences(base, by=by)
+    assert C.fence_report_by_group(base, fences).count() == 0
+    assert C.step_counts(C.tag_removals(trips.select(*by, *C.CLEANING_COLUMNS), fences), by=by).count() == 0
+
+
+def test_per_month_report_chains_rows_from_test_to_test(spark):
+    # Made-up trips: four March trips with one distance and spread fares, one April trip that
+    # keeps itself.
+    t3, t4 = datetime(2022, 3, 2, 9), datetime(2022, 4, 2, 9)
+    rows = [(t3, t3, 1.0, 2.0, float(f), 1, 10.0) for f in (5, 6, 7, 8)] + [(t4, t4, 1.0, 3.0, 9.0, 1, 10.0)]
+    df = spark.createDataFrame(
+        rows,
+        "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, passenger_count double, trip_distance double, "
+        "fare_amount double, payment_type smallint, total_amount double",
+    )
+    trips = plans.with_pickup_month(df)
+    by = ("pickup_month",)
+    base = trips.select(*by, *C.CLEANING_COLUMNS)
+    report = C.fence_report_by_group(base, C.fit_sequential_fences(base, by=by)).collect()
+    by_key = {(r.pickup_month.month, r.column_name): (r.rows_in, r.rows_out) for r in report}
+    assert by_key == {
+        (3, "trip_distance"): (4, 4),
+        (3, "fare_amount"): (4, 4),
+        (4, "trip_distance"): (1, 1),
+        (4, "fare_amount"): (1, 1),
+    }
