@@ -1,7 +1,15 @@
-"""Run one job over a folder of ``<table>.parquet`` files and write its result as Parquet.
+"""Run fareframe jobs from the command line.
 
-    python -m fareframe JOB DATA_DIR OUTPUT [--mode overwrite]
-    python -m fareframe --list
+    python -m fareframe list
+    python -m fareframe run JOB DATA_DIR OUTPUT [--mode overwrite]
+    python -m fareframe ingest SOURCE_PATH TABLE
+    python -m fareframe ingest-new-files LANDING_FOLDER TABLE_FOLDER CHECKPOINT
+    python -m fareframe refresh NEW_FILES TRIP_TABLE CLEANED_TABLE TREND_TABLE
+    python -m fareframe add-feature-columns TABLE
+    python -m fareframe backfill TABLE
+
+``run`` reads a folder of ``<table>.parquet`` files and writes the job's result as Parquet; the
+other commands work on catalog tables or folders named on the command line.
 
 The Spark session comes from the environment (``spark-submit`` settings or a local default);
 ``spark.checkpoint.dir`` should name a folder shared by the cluster.
@@ -14,7 +22,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from fareframe.plans import cleaning, ingest, profiles, streams, trends
+from fareframe.plans import cleaning, ingest, profiles, refresh, streams, trends
+from fareframe.streaming.ingest import ingest_new_files
 
 JOBS = {
     "complete_trips": cleaning.complete_trips,
@@ -58,22 +67,61 @@ JOBS = {
 }
 
 
+def _session(name: str) -> SparkSession:
+    return SparkSession.builder.appName(f"fareframe {name}").getOrCreate()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m fareframe", description=__doc__.splitlines()[0])
-    parser.add_argument("job", nargs="?", choices=sorted(JOBS))
-    parser.add_argument("data_dir", nargs="?")
-    parser.add_argument("output", nargs="?")
-    parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append"])
-    parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    commands.add_parser("list", help="list the jobs that run over a folder of table files")
+
+    run = commands.add_parser("run", help="run one job over a folder of table files")
+    run.add_argument("job", choices=sorted(JOBS))
+    run.add_argument("data_dir")
+    run.add_argument("output", help="folder for the result, written as Parquet")
+    run.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append"])
+
+    load = commands.add_parser("ingest", help="append trip source files to a trip table")
+    load.add_argument("source_path")
+    load.add_argument("table")
+
+    new_files = commands.add_parser("ingest-new-files", help="append files not loaded yet from a landing folder")
+    new_files.add_argument("landing_folder")
+    new_files.add_argument("table_folder")
+    new_files.add_argument("checkpoint")
+
+    rebuild = commands.add_parser("refresh", help="append new files, rebuild the cleaned and trend tables")
+    rebuild.add_argument("new_files")
+    rebuild.add_argument("trip_table")
+    rebuild.add_argument("cleaned_table")
+    rebuild.add_argument("trend_table")
+
+    for name, text in (
+        ("add-feature-columns", "add the four feature columns to a trip table where absent"),
+        ("backfill", "compute the four feature columns for every row of a trip table"),
+    ):
+        commands.add_parser(name, help=text).add_argument("table")
+
     args = parser.parse_args(argv)
-    if args.list or not args.job:
+    if args.command == "list":
         for name in sorted(JOBS):
             print(f"{name}: {(JOBS[name].__doc__ or '').strip().splitlines()[0]}")
         return 0
-    if not (args.data_dir and args.output):
-        parser.error("JOB needs DATA_DIR and OUTPUT")
-    spark = SparkSession.builder.appName(f"fareframe {args.job}").getOrCreate()
-    JOBS[args.job](spark, args.data_dir).write.mode(args.mode).parquet(args.output)
+    spark = _session(args.command)
+    if args.command == "run":
+        JOBS[args.job](spark, args.data_dir).write.mode(args.mode).parquet(args.output)
+    elif args.command == "ingest":
+        ingest.load_trip_files(spark, args.source_path, args.table)
+    elif args.command == "ingest-new-files":
+        ingest_new_files(spark, args.landing_folder, args.table_folder, args.checkpoint)
+    elif args.command == "refresh":
+        refresh.refresh_trip_analytics(spark, args.new_files, args.trip_table, args.cleaned_table, args.trend_table)
+    elif args.command == "add-feature-columns":
+        refresh.add_feature_columns(spark, args.table)
+    else:
+        refresh.backfill_feature_columns(spark, args.table)
     return 0
 
 
