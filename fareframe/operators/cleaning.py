@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareframe.functions.schema import present
-from fareframe.operators.quantiles import exact_quantiles
+from fareframe.operators.quantiles import approx_quantiles, exact_quantiles
 from fareframe.sources.workspace import materialize
 
 # The seven columns the cleaning step reads; a row missing any of them is dropped.
@@ -47,6 +47,8 @@ IQR_MULTIPLIER = 1.5
 MISSING_STEP = "missing_values"
 # Largest per-group fence table that is broadcast to every task.
 MAX_BROADCAST_GROUPS = 100_000
+# Rank error of approximate quartiles, as a fraction of the rows, when fences are approximate.
+APPROX_RELATIVE_ERROR = 0.0001
 
 FENCE_FIELDS = ("rows_in", "q1", "q3", "iqr", "lower_fence", "upper_fence")
 
@@ -65,9 +67,24 @@ def complete_rows(df: DataFrame, columns: Sequence[str] = CLEANING_COLUMNS) -> D
     return df.select(*columns).where(complete(df, columns))
 
 
-def iqr_fences(df: DataFrame, column: str, by: Sequence[str] = (), k: float = IQR_MULTIPLIER) -> DataFrame:
-    """Per group: ``rows_in`` (values counted), ``q1``, ``q3``, ``iqr`` and the two fences."""
-    q = exact_quantiles(df, column, (0.25, 0.75), by=by, names=("q1", "q3"))
+def iqr_fences(
+    df: DataFrame,
+    column: str,
+    by: Sequence[str] = (),
+    k: float = IQR_MULTIPLIER,
+    method: str = "exact",
+) -> DataFrame:
+    """Per group: ``rows_in`` (values counted), ``q1``, ``q3``, ``iqr`` and the two fences.
+
+    ``method="exact"`` interpolates exact quartiles; ``method="approx"`` takes quartiles from
+    one pass of mergeable sketches, with rank error at most ``APPROX_RELATIVE_ERROR * n``.
+    """
+    if method == "exact":
+        q = exact_quantiles(df, column, (0.25, 0.75), by=by, names=("q1", "q3"))
+    elif method == "approx":
+        q = approx_quantiles(df, column, (0.25, 0.75), by=by, relative_error=APPROX_RELATIVE_ERROR, names=("q1", "q3"))
+    else:
+        raise ValueError("method must be 'exact' or 'approx'")
     iqr = F.col("q3") - F.col("q1")
     return q.select(
         *by,
@@ -98,9 +115,11 @@ class Fences:
         return None if self.row is None else self.row["upper_fence"]
 
 
-def fit_fences(df: DataFrame, column: str, by: Sequence[str] = (), k: float = IQR_MULTIPLIER) -> Fences:
+def fit_fences(
+    df: DataFrame, column: str, by: Sequence[str] = (), k: float = IQR_MULTIPLIER, method: str = "exact"
+) -> Fences:
     """Fit fences of ``column`` over ``df`` (computed now, once)."""
-    table = iqr_fences(df, column, by, k)
+    table = iqr_fences(df, column, by, k, method)
     if not by:
         row = table.first()
         return Fences(column, (), table, row)
@@ -162,12 +181,13 @@ def fit_sequential_fences(
     columns: Sequence[str] = OUTLIER_COLUMNS,
     by: Sequence[str] = (),
     k: float = IQR_MULTIPLIER,
+    method: str = "exact",
 ) -> list[Fences]:
     """Fences for each column in turn, each fitted over the rows that passed the earlier ones."""
     fitted = []
     current = complete_df
     for column in columns:
-        fences = fit_fences(current, column, by, k)
+        fences = fit_fences(current, column, by, k, method)
         fitted.append(fences)
         current = keep_inside(current, fences)
     return fitted
@@ -187,15 +207,17 @@ def clean(
     by: Sequence[str] = (),
     k: float = IQR_MULTIPLIER,
     carry: Sequence[str] = (),
+    method: str = "exact",
 ) -> tuple[DataFrame, list[Fences]]:
     """Complete rows within the sequential fences, with ``by``, ``columns`` and ``carry`` kept.
 
     ``carry`` columns ride along unchanged and play no part in completeness or fences.
-    Returns the lazy cleaned frame and the fitted fences.
+    ``method="approx"`` fits approximate fences (see :func:`iqr_fences`).  Returns the lazy
+    cleaned frame and the fitted fences.
     """
     keep = list(dict.fromkeys([*by, *columns, *carry]))
     base = df.select(*keep).where(complete(df, columns))
-    fences = fit_sequential_fences(base, outlier_columns, by, k)
+    fences = fit_sequential_fences(base, outlier_columns, by, k, method)
     return remove_outliers(base, fences), fences
 
 

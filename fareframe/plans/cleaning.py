@@ -69,9 +69,14 @@ def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_file(spark, data_dir, "taxi_trips")
 
 
-def clean_trip_rows(trips: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
-    """Cleaned trips: the 11 columns (plus ``by`` and ``carry``), fences over the whole input or per group."""
-    kept, _ = C.clean(trips, by=by, carry=carry)
+def clean_trip_rows(
+    trips: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = (), method: str = "exact"
+) -> DataFrame:
+    """Cleaned trips: the 11 columns (plus ``by`` and ``carry``), fences over the whole input or per group.
+
+    ``method="approx"`` uses approximate quartiles for the fences (one sketch pass per fence).
+    """
+    kept, _ = C.clean(trips, by=by, carry=carry, method=method)
     return add_trip_features(kept).select(*by, *CLEANED_COLUMNS, *carry)
 
 

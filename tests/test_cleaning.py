@@ -215,3 +215,18 @@ def test_per_month_report_chains_rows_from_test_to_test(spark):
         (4, "trip_distance"): (1, 1),
         (4, "fare_amount"): (1, 1),
     }
+
+
+def test_approximate_fences_are_opt_in_and_close(spark, sf001):
+    base = plans.complete_trips(spark, sf001)
+    exact = C.fit_fences(base, "trip_distance")
+    approx = C.fit_fences(base, "trip_distance", method="approx")
+    n = exact.row["rows_in"]
+    assert approx.row["rows_in"] == n
+    values = np.array(sorted(r[0] for r in base.select("trip_distance").collect()))
+    for q, p in (("q1", 0.25), ("q3", 0.75)):
+        v = approx.row[q]
+        assert (values < v).sum() <= p * n + C.APPROX_RELATIVE_ERROR * n + 1
+        assert (values <= v).sum() >= p * n - C.APPROX_RELATIVE_ERROR * n - 1
+    with pytest.raises(ValueError):
+        C.fit_fences(base, "trip_distance", method="median")
