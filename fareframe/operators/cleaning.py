@@ -126,18 +126,46 @@ def fit_fences(
     return Fences(column, tuple(by), materialize(table))
 
 
+# Rough bytes per column of a small per-group table, to compare with the broadcast threshold.
+_BYTES_PER_COLUMN = 16
+# Multipliers of the size suffixes Spark accepts in byte settings.
+_SIZE_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def _size_in_bytes(text: str) -> int:
+    """A Spark byte setting such as '10485760b', '20MB' or '-1' as a number of bytes."""
+    value = text.strip().lower()
+    digits = value.lstrip("-").rstrip("bkmg")
+    unit = value[len(value.rstrip("bkmg")):] or "b"
+    number = int(value[: len(value) - len(value.lstrip("-"))] + digits)
+    return number * _SIZE_UNITS[unit] if number >= 0 else number
+
+
+def _may_broadcast(table: DataFrame) -> bool:
+    """True when ``table`` is small enough to broadcast under the session's own threshold.
+
+    The row count must not exceed :data:`MAX_BROADCAST_GROUPS` and the estimated size must fit
+    ``spark.sql.autoBroadcastJoinThreshold``; a session that disables broadcast joins (-1)
+    gets none.
+    """
+    limit = _size_in_bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB"))
+    if limit < 0:
+        return False
+    rows = table.count()
+    return rows <= MAX_BROADCAST_GROUPS and rows * len(table.columns) * _BYTES_PER_COLUMN <= max(limit, 0)
+
+
 def attach_groups(df: DataFrame, table: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
     """Join a small per-group table to ``df`` on ``by`` (NULL keys match NULL keys).
 
-    The table is broadcast when it has at most :data:`MAX_BROADCAST_GROUPS` rows (it must be
-    materialised, so the count is cheap); otherwise the join shuffles and adaptive execution
-    splits skewed groups.
+    The table (materialised, so counting it is cheap) is broadcast when :func:`_may_broadcast`
+    allows; otherwise the join shuffles and adaptive execution splits skewed groups.
     """
     renamed = table.select(
         *[F.col(c).alias(f"_g{i}") for i, c in enumerate(by)],
         *[c for c in table.columns if c not in by],
     )
-    right = F.broadcast(renamed) if table.count() <= MAX_BROADCAST_GROUPS else renamed
+    right = F.broadcast(renamed) if _may_broadcast(table) else renamed
     condition = F.lit(True)
     for i, c in enumerate(by):
         condition = condition & F.col(c).eqNullSafe(F.col(f"_g{i}"))

@@ -54,7 +54,11 @@ def ingest_new_files(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Append every file in ``landing_folder`` not yet loaded, then return (one incremental run)."""
+    """Append every file in ``landing_folder`` not yet loaded, then return (one incremental run).
+
+    A large backlog is best taken in several micro-batches: ``max_files_per_trigger`` bounds the
+    files per batch, and each committed batch is kept even if a later one fails.
+    """
     query = start_trip_file_ingest(
         spark,
         landing_folder,

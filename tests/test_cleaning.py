@@ -230,3 +230,18 @@ def test_approximate_fences_are_opt_in_and_close(spark, sf001):
         assert (values <= v).sum() >= p * n - C.APPROX_RELATIVE_ERROR * n - 1
     with pytest.raises(ValueError):
         C.fit_fences(base, "trip_distance", method="median")
+
+
+def test_grouped_fences_without_broadcast_give_the_same_rows(spark, sf001):
+    trips = plans.with_pickup_month(plans.read_trips(spark, sf001))
+    broadcast = counts(plans.clean_trip_rows(trips, by=("pickup_month",)).collect())
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled_df = plans.clean_trip_rows(trips, by=("pickup_month",))
+        shuffled = counts(shuffled_df.collect())
+        plan = shuffled_df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert shuffled == broadcast
+    assert "BroadcastHashJoin" not in plan.split("== Initial Plan ==")[0]
