@@ -162,7 +162,7 @@ def fits(col: Column, source_type: T.DataType, target_type: T.DataType) -> Colum
 
     Integral targets take whole numbers within their range (after rounding half to even);
     text targets of the trip table hold one character at most; timestamps from text must be
-    exact 'YYYY-MM-DD HH:MM:SS' values.
+    exact 'YYYY-MM-DD HH:MM:SS' values; floating targets from text must parse as numbers.
     """
     if type(target_type) in _INTEGRAL_RANGES:
         low, high = _INTEGRAL_RANGES[type(target_type)]
@@ -176,6 +176,8 @@ def fits(col: Column, source_type: T.DataType, target_type: T.DataType) -> Colum
         return col.isNull() | valid_time_text(col)
     if isinstance(target_type, T.StringType):
         return col.isNull() | (F.length(col) <= 1)
+    if _is_floating(target_type) and isinstance(source_type, T.StringType):
+        return col.isNull() | col.try_cast(target_type).isNotNull()
     return F.lit(True)
 
 

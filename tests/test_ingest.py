@@ -124,3 +124,19 @@ def test_schema_check_flags_conflicts_unknowns_and_missing(spark):
 def test_loaded_row_count(spark, sf001):
     row = ingest.loaded_row_count(spark, sf001).first()
     assert (row.rows, row.columns) == (21000, 19)
+
+
+def test_text_that_is_not_a_number_fails_in_any_ansi_mode(spark):
+    from fareframe.functions.schema import conform
+
+    # Made-up rows: one fare given as text that is not a number.
+    df = spark.createDataFrame([("12.5",), ("n/a",)], "fare_amount string")
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            with pytest.raises(PySparkException):
+                conform(df).collect()
+        finally:
+            spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert conform(df.where(F.col("fare_amount") == "12.5")).first().fare_amount == 12.5
