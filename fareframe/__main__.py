@@ -55,6 +55,7 @@ JOBS = {
     "zone_revenue_profile": profiles.zone_revenue_profile,
     "duplicate_trip_rows": profiles.duplicate_trip_rows,
     "payment_mix_by_month": profiles.payment_mix_by_month,
+    "hourly_demand_profile": profiles.hourly_demand_profile,
     "ingest_trip_files": ingest.ingest_trip_files,
     "ingest_legacy_trip_files": ingest.ingest_legacy_trip_files,
     "legacy_trip_quarantine": ingest.legacy_trip_quarantine,

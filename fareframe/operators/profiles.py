@@ -132,3 +132,12 @@ def payment_mix(trips: DataFrame, period: Column, period_name: str) -> DataFrame
             F.count_if(F.col("total_amount") < 0).alias("refund_trips"),
         )
     )
+
+
+def hourly_profile(trips: DataFrame, ts: str = "pickup_datetime") -> DataFrame:
+    """Per pickup hour (0-23) and weekday (Monday = 0): trips, exact revenue, mean duration."""
+    return trips.groupBy(F.hour(ts).alias("pickup_hour"), F.weekday(ts).alias("pickup_weekday")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.coalesce(F.sum(cents(F.col("total_amount"))), F.lit(0)).cast("double").alias("total_amount"),
+        F.avg("trip_duration").alias("avg_trip_duration"),
+    )

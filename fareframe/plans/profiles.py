@@ -121,3 +121,17 @@ def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and refunds per pickup month and payment code of the trip table."""
     month = F.trunc(F.to_date("pickup_datetime"), "MM")
     return P.payment_mix(read_trips(spark, data_dir), month, "pickup_month")
+
+
+HOURLY_DEMAND_PROFILE_SQL = f"""
+SELECT CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour, CAST(isodow(pickup_datetime) - 1 AS INTEGER) AS pickup_weekday,
+       count(*) AS trips,
+       CAST(coalesce(sum(CAST(total_amount AS DECIMAL(18, 2))), 0) AS DOUBLE) AS total_amount,
+       avg(trip_duration) AS avg_trip_duration
+FROM ({CLEANED_TRIPS_SQL}) c GROUP BY 1, 2
+"""
+
+
+def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips, revenue and mean duration per pickup hour and weekday (Monday = 0)."""
+    return P.hourly_profile(clean_trip_rows(read_trips(spark, data_dir)))

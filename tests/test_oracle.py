@@ -34,6 +34,7 @@ CASES = {
     "zone_revenue_profile": (profiles.zone_revenue_profile, profiles.ZONE_REVENUE_PROFILE_SQL),
     "duplicate_trip_rows": (profiles.duplicate_trip_rows, profiles.DUPLICATE_TRIP_ROWS_SQL),
     "payment_mix_by_month": (profiles.payment_mix_by_month, profiles.PAYMENT_MIX_BY_MONTH_SQL),
+    "hourly_demand_profile": (profiles.hourly_demand_profile, profiles.HOURLY_DEMAND_PROFILE_SQL),
     "time_of_day_profile": (profiles.time_of_day_profile, profiles.TIME_OF_DAY_PROFILE_SQL),
     "duration_anomaly_counts": (profiles.duration_anomaly_counts, profiles.DURATION_ANOMALY_COUNTS_SQL),
     "speed_profile_by_time_of_day": (profiles.speed_profile_by_time_of_day, profiles.SPEED_PROFILE_BY_TIME_OF_DAY_SQL),

@@ -29,6 +29,7 @@ READ_ONLY_QUERIES = [
     profiles.zone_revenue_profile,
     profiles.duplicate_trip_rows,
     profiles.payment_mix_by_month,
+    profiles.hourly_demand_profile,
     ingest.legacy_trip_quarantine,
     ingest.trip_file_validation,
     ingest.loaded_row_count,
