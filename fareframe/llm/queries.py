@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareframe.llm import mixing, packing, secret_scan, simhash
+from fareframe.llm import mixing, packing, secret_scan, simhash, toxicity
 from fareframe.sources.files import read_table_file
 
+#: Documents with this chance of being toxic, or a higher one, count as toxic.
+TOXIC_FROM = 0.3
+
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of each document and the smallest id among its near duplicates."""
@@ -31,3 +34,20 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table_file(spark, data_dir, "documents").select("doc_id", "text", "source")
     mixed = mixing.words_taken(docs, mixing.mixing_plan(docs))
     return mixed.select("doc.doc_id", "mix.*")
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """The toxicity model learnt from the labels of three quarters of the ids."""
+    return toxicity.fit(docs, labels.where(~_held_out()))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is toxic, and whether its label was held out from learning."""
+    docs = read_table_file(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity_model(docs, read_table_file(spark, data_dir, "labels"))
+    scores = docs.select("doc_id", _held_out().alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
