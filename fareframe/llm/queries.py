@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareframe.llm import mixing, packing, secret_scan, simhash, toxicity
+from fareframe.llm import html_text, mixing, packing, secret_scan, segment_search, simhash, spot_signatures, toxicity, warc
 from fareframe.sources.files import read_table_file
+from fareframe.sources.workspace import scratch_path
 
 #: Documents with this chance of being toxic, or a higher one, count as toxic.
 TOXIC_FROM = 0.3
@@ -51,3 +52,39 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity_model(docs, read_table_file(spark, data_dir, "labels"))
     scores = docs.select("doc_id", _held_out().alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each page to web archives, read them back, and report what the archives hold."""
+    archives = scratch_path(spark, "archives")
+    warc.write_archives(read_table_file(spark, data_dir, "pages"), archives, smallest_revisit=100)
+    found = warc.captures(warc.read_records(spark, archives, with_payload=False))
+    return found.select(
+        F.col("metadata.fields")["page"].cast("long").alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        "response.record_type",
+        F.col("metadata.fields")["repeats"].cast("long").alias("refers_to"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page and its length in code points."""
+    pages = read_table_file(spark, data_dir, "pages")
+    return pages.select("page_id", "url", html_text.page_text(F.col("html")).alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches by inner product of every 20th vector id, over whole-number components."""
+    vectors = read_table_file(spark, data_dir, "embeddings").select(
+        "vec_id", segment_search.whole_numbers(F.col("embedding"), 64).alias("vector")
+    )
+    return segment_search.search(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def spot_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of each document and of an edited copy, and how alike they and the next one are."""
+    docs = read_table_file(spark, data_dir, "documents").select("doc_id", "text")
+    return spot_signatures.compare_with_edits(docs, spot_signatures.following_ids(docs))
