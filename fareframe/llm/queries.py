@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareframe.llm import html_text, mixing, packing, secret_scan, segment_search, simhash, spot_signatures, toxicity, warc
+from fareframe.llm import html_text, katz, mixing, packing, secret_scan, segment_search, simhash, spot_signatures, toxicity, warc
 from fareframe.sources.files import read_table_file
 from fareframe.sources.workspace import scratch_path
 
@@ -88,3 +88,19 @@ def spot_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of each document and of an edited copy, and how alike they and the next one are."""
     docs = read_table_file(spark, data_dir, "documents").select("doc_id", "text")
     return spot_signatures.compare_with_edits(docs, spot_signatures.following_ids(docs))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document under a model learnt from six sevenths of the ids."""
+    docs = read_table_file(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    model = katz.train(docs.where(~held_out))
+    return katz.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
