@@ -3,8 +3,8 @@
 Every document gets a hash-random key.  Within a source the documents are ordered by that key, and
 the words before each one are a prefix sum; a source with a target of 1.3 times its size is taken
 once whole and then up to 0.3 of its words in key order.  The prefix sums are distributed: words are
-summed per source and key range first, so that only the documents of the one key range that holds
-a source's cut are ordered, however large the source is.
+summed per source and key range first, then within the one range that holds the source's cut, in
+finer and finer ranges, so that no task orders more than about a thousand rows of a source.
 
 Defined cases: a null text has no words; documents without a source form a source of their own,
 which comes last; repeated rows with one id share the words left at the cut; a document without
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from fareframe.llm.storage import save
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Key ranges per source; the documents of one range are ordered in one task.
-RANGES_LOG2 = 16
+#: Leading bits of the key that tell ranges apart, from coarse to fine.
+RANGE_BITS = (10, 20, 30)
 
 
 def word_count(text: Column) -> Column:
@@ -99,23 +99,28 @@ def mixing_plan(
         .withColumn("rest", words - F.col("epochs") * F.col("source_size")),
         "mix-targets",
     )
-    key_range = F.shiftright("key", 63 - RANGES_LOG2)
+    cut_range = plan.where("rest > 0").select("source_key", F.lit(0).cast("long").alias("range"), "rest")
     in_order = Window.partitionBy("source_key").orderBy("range")
-    cut_range = (
-        sizes.groupBy("source_key", key_range.alias("range"))
-        .agg(F.sum("size").alias("words"))
-        .withColumn("before", F.sum("words").over(in_order) - F.col("words"))
-        .join(plan.select("source_key", "rest"), "source_key")
-        .where((F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("before") + F.col("words")))
-        .select("source_key", "range", "before", "rest")
-    )
+    known = 0
+    for bits in RANGE_BITS:
+        inside = sizes.join(cut_range, "source_key").where(F.shiftright("key", 63 - known) == F.col("range"))
+        before = F.sum("words").over(in_order) - F.col("words")
+        cut_range = save(
+            inside.groupBy("source_key", "rest", F.shiftright("key", 63 - bits).alias("range"))
+            .agg(F.sum("size").alias("words"))
+            .withColumn("before", before)
+            .where((F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("before") + F.col("words")))
+            .select("source_key", "range", (F.col("rest") - F.col("before")).alias("rest")),
+            "mix-cut-ranges",
+        )
+        known = bits
     by_key = Window.partitionBy("source_key").orderBy("key", "id")
     cut = (
-        sizes.withColumn("range", key_range)
+        sizes.withColumn("range", F.shiftright("key", 63 - known))
         .join(cut_range, ["source_key", "range"])
-        .groupBy("source_key", "key", "id", "before", "rest")
+        .groupBy("source_key", "key", "id", "rest")
         .agg(F.sum("size").alias("cut_size"))
-        .withColumn("start", F.col("before") + F.sum("cut_size").over(by_key) - F.col("cut_size"))
+        .withColumn("start", F.sum("cut_size").over(by_key) - F.col("cut_size"))
         .where((F.col("start") < F.col("rest")) & (F.col("rest") <= F.col("start") + F.col("cut_size")))
         .select(
             "source_key",

@@ -65,7 +65,7 @@ class Sample:
     toxic: int = 1500
     clean: int = 3000
     n_chars: int = 20_000
-    sentences: int = 10_000
+    sentences: int = 6_000
     landmarks: int = 256
 
 
@@ -150,7 +150,7 @@ def sentence_vectors(chosen: list[list[str]], landmarks: np.ndarray, sequences:
     rows, found, shares = rows[known], place[found[known]], shares[known]
 
     def slices(number: int) -> Iterator[slice]:
-        return (slice(at, at + 50_000) for at in range(0, number, 50_000))
+        return (slice(at, at + 20_000) for at in range(0, number, 20_000))
 
     by_word = sums_by_row(
         rows, ((s, landmarks[found[s]] * shares[s, None]) for s in slices(len(rows))), (len(words), landmarks.shape[1])
@@ -192,7 +192,11 @@ def train(toxic: list[str], clean: list[str], toxic_share: float, sample: Sample
     if not toxic or not clean:
         share = min(max(toxic_share, 1e-9), 1 - 1e-9)
         return Model(np.empty(0, np.int64), np.empty(0, np.float32), 0.0, float(np.log(share / (1 - share))))
-    docs = [[sentences(text) for text in texts] for texts in (toxic, clean)]
+    kept: dict[str, str] = {}  # one copy of each word
+    docs = [
+        [[[kept.setdefault(word, word) for word in words] for words in sentences(text)] for text in texts]
+        for texts in (toxic, clean)
+    ]
     rows, found, shares = letter_sequences(words := landmark_words(*docs, sample.landmarks) or ["-"])
     known = np.unique(found)
     kernel_map = np.zeros((len(words), len(known)), np.float32)
@@ -208,6 +212,7 @@ def train(toxic: list[str], clean: list[str], toxic_share: float, sample: Sample
         picked = draw.permutation(len(every))[: sample.sentences]
         chosen += [every[at] for at in picked]
         labels += [label] * len(picked)
+    del docs, kept
     vectors = sentence_vectors(chosen, landmarks, known)
     vectors = np.concatenate([vectors, np.ones((len(vectors), 1), np.float32)], axis=1)
     weights = (landmarks @ support_vector_machine(vectors, np.array(labels))[:-1]).astype(np.float32)
