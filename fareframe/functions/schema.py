@@ -83,7 +83,14 @@ SOURCE_NAME_MAP = {
 }
 
 # Time text accepted from older source files: exactly 'YYYY-MM-DD HH:MM:SS'.
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
+def payment_code(code: Column) -> Column:
+    """A payment code as a smallint; one that does not fit fails the job in any ANSI mode."""
+    too_large = F.concat(F.lit("payment_type does not fit: "), code.cast("string"))
+    return F.when(code.isNull() | code.between(-32768, 32767), code.cast("smallint")).otherwise(F.raise_error(too_large))
+
 
 # Validation rules, in the order they are checked when a row needs one reason.
 RULES = (

@@ -30,9 +30,10 @@ def _by_date(by: Sequence[str] = ()) -> Window:
 
 
 def cents(amount: Column, scale: int = 2) -> Column:
-    """An amount as an exact decimal; NULL, NaN and infinite amounts become NULL."""
-    finite = F.when(~F.isnan(amount) & (F.abs(amount) != float("inf")), amount)
-    return finite.cast(T.DecimalType(18, scale))
+    """An amount as an exact decimal; NULL and NaN become NULL, and an infinite amount fails the job."""
+    infinite = F.abs(amount) == float("inf")
+    known = F.when(infinite, F.raise_error(F.lit("infinite amount"))).when(~F.isnan(amount), amount)
+    return known.cast(T.DecimalType(18, scale))
 
 
 def daily_revenue(

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareframe.functions.features import add_trip_features
-from fareframe.functions.schema import map_source_names
+from fareframe.functions.schema import map_source_names, payment_code
 from fareframe.operators import cleaning as C
 from fareframe.operators.batches import DEFAULT_BATCH_ROWS, with_batch
 from fareframe.operators.quantiles import approx_quantiles, exact_quantiles
@@ -423,7 +423,10 @@ def approx_trip_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
         long, "value", (0.25, 0.75), by=("column_name",), relative_error=APPROX_RANK_ERROR / 10,
         names=("q1_estimate", "q3_estimate"),
     )
-    return q.select("column_name", F.col("n").alias("row_count"), "q1_estimate", "q3_estimate")
+    names = spark.createDataFrame([(c,) for c in C.OUTLIER_COLUMNS], "column_name string")
+    return names.join(F.broadcast(q), "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("long").alias("row_count"), "q1_estimate", "q3_estimate"
+    )
 
 
 # --- two sources, cleaned separately --------------------------------------------------------
@@ -445,7 +448,7 @@ CLEAN_TRIP_SOURCES_SEPARATELY_SQL = (
 def new_source_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new trip source files with trip table names and the cleaning columns' types."""
     source = map_source_names(read_table_file(spark, data_dir, "trip_records"))
-    return source.withColumn("payment_type", F.col("payment_type").cast("smallint"))
+    return source.withColumn("payment_type", payment_code(F.col("payment_type")))
 
 
 def clean_sources_separately(sources: dict[str, DataFrame]) -> DataFrame:
@@ -476,10 +479,17 @@ def batch_cleaned_trips(trips_files: DataFrame, batch_rows: int = DEFAULT_BATCH_
     """Cleaned trips with fences fitted per consecutive ``batch_rows``-row batch of read order.
 
     ``trips_files`` must be read directly from Parquet files (row positions come from them).
-    Batches are cut before incomplete rows are dropped, so a batch may clean fewer rows.
+    Batches are cut before incomplete rows are dropped, so a batch may clean fewer rows.  A batch is
+    small, so its rows meet in one task, which fits both fences after a single shuffle.
     """
     batched = with_batch(trips_files, batch_rows)
-    return clean_trip_rows(batched, by=("batch",)).select(*CLEANED_COLUMNS, "batch")
+    kept = batched.select(*C.CLEANING_COLUMNS, "batch").where(C.complete(batched))
+    for column in C.OUTLIER_COLUMNS:
+        quartiles = F.percentile(column, F.array(F.lit(0.25), F.lit(0.75))).over(Window.partitionBy("batch"))
+        low, high = F.col("_quartiles")[0], F.col("_quartiles")[1]
+        reach = 1.5 * (high - low)
+        kept = kept.withColumn("_quartiles", quartiles).where(F.col(column).between(low - reach, high + reach))
+    return add_trip_features(kept).select(*CLEANED_COLUMNS, "batch")
 
 
 def clean_trips_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:

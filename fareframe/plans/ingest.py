@@ -53,8 +53,13 @@ def load_trip_files(spark: SparkSession, source_path: str, table: str) -> DataFr
     rows (lazy).
     """
     rows = converted_rows(read_parquet(spark, source_path))
-    tables.ensure_table(spark, table, TRIP_TABLE_SCHEMA)
-    tables.append(rows, table)
+    created = tables.ensure_table(spark, table, TRIP_TABLE_SCHEMA)
+    try:
+        tables.append(rows, table)
+    except Exception:
+        if created:
+            spark.sql(f"DROP TABLE {table}")
+        raise
     return rows
 
 

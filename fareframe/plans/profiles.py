@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fareframe.operators import profiles as P
 from fareframe.operators.cleaning import CLEANING_COLUMNS
 from fareframe.plans.cleaning import CLEANED_TRIPS_SQL, clean_trip_rows, read_trips
+from fareframe.sources.files import read_table_file
 
 MISSING_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows,
@@ -66,6 +67,20 @@ def speed_profile_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFram
     return P.speed_profile(clean_trip_rows(read_trips(spark, data_dir)))
 
 
+def implausible_speeds(trips: DataFrame, above: float = 100.0) -> DataFrame:
+    """Cleaned rows of ``trips`` whose finite speed is over ``above`` miles per hour or negative."""
+    speed = F.col("speed")
+    finite = ~F.isnan(speed) & (F.abs(speed) != float("inf"))
+    return clean_trip_rows(trips, carry=("trip_id",)).where(finite & ((speed > above) | (speed < 0))).select(
+        "trip_id", "pickup_datetime", "dropoff_datetime", "trip_distance", "fare_amount", "trip_duration", "speed"
+    )
+
+
+def implausible_speed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips driven implausibly fast or backwards in time, for review."""
+    return implausible_speeds(read_table_file(spark, data_dir, "loaded_trips"))
+
+
 ZONE_REVENUE_PROFILE_SQL = """
 WITH c AS (SELECT pickup_datetime, dropoff_datetime, passenger_count, trip_distance, fare_amount,
                   payment_type, total_amount, pickup_location_id

@@ -1,7 +1,6 @@
 """Streaming jobs over the trip source files, run to completion over what has arrived.
 
-Each entry point streams ``<data_dir>/trip_records.parquet`` (selected from the folder by a file
-glob) with ``availableNow``: every file present is processed in micro-batches, progress is kept in
+Each entry point streams ``<data_dir>/trip_records.parquet``, a file or a folder of part files, with ``availableNow``: every file present is processed in micro-batches, progress is kept in
 a checkpoint, and the query stops.  Started again with the same checkpoint it would take only new
 files; a continuous deployment uses the same functions with a processing-time trigger.
 """
@@ -17,7 +16,8 @@ from fareframe.streaming.aggregates import read_folder, start_daily_revenue, sta
 from fareframe.streaming.ingest import ingest_new_files, read_trip_table
 from fareframe.streaming.sources import trip_file_stream
 
-SOURCE_GLOB = "trip_records.parquet"
+# A stream reads folders; as a pattern, the path may also be a single file.
+SOURCE_PATTERN = "trip_records.parque[t]"
 
 STREAM_INGEST_TRIP_FILES_SQL = INGEST_TRIP_FILES_SQL
 
@@ -39,7 +39,7 @@ STREAM_TRIP_FEATURES_SQL = CLEANED_TRIPS_SQL.replace(
 def stream_ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trip source files into a new typed trip table folder and return its rows."""
     table = scratch_path(spark, "streamed-trips")
-    ingest_new_files(spark, data_dir, table, scratch_path(spark, "streamed-trips-checkpoint"), file_glob=SOURCE_GLOB)
+    ingest_new_files(spark, f"{data_dir}/{SOURCE_PATTERN}", table, scratch_path(spark, "streamed-trips-checkpoint"))
     return read_trip_table(spark, table)
 
 
@@ -47,7 +47,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily trips and revenue over the streamed source files, after all have arrived."""
     result = scratch_path(spark, "daily-revenue")
     query = start_daily_revenue(
-        trip_file_stream(spark, data_dir, file_glob=SOURCE_GLOB),
+        trip_file_stream(spark, f"{data_dir}/{SOURCE_PATTERN}"),
         result,
         scratch_path(spark, "daily-revenue-checkpoint"),
         available_now=True,
@@ -60,7 +60,7 @@ def stream_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete, featured rows of the streamed source files, as appended to a feature table."""
     table = scratch_path(spark, "trip-features")
     query = start_trip_features(
-        trip_file_stream(spark, data_dir, file_glob=SOURCE_GLOB),
+        trip_file_stream(spark, f"{data_dir}/{SOURCE_PATTERN}"),
         table,
         scratch_path(spark, "trip-features-checkpoint"),
         available_now=True,

@@ -7,13 +7,17 @@ the table as it was.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareframe.functions.features import FEATURE_COLUMNS, add_trip_features
 from fareframe.functions.schema import TRIP_TABLE_SCHEMA, ddl
-from fareframe.sources.workspace import fresh_table_name
+
+# Table property of folders that a stream writes; their readers see only what the stream committed.
+STREAMED = "fareframe.streamed"
 
 FEATURE_SCHEMA = T.StructType(
     [
@@ -52,14 +56,27 @@ def conform_to_table(df: DataFrame, table_schema: T.StructType) -> DataFrame:
 def append(df: DataFrame, table: str) -> None:
     """Append every row of ``df`` to ``table`` (no de-duplication), matching columns by name."""
     spark = df.sparkSession
+    if spark.sql(f"SHOW TBLPROPERTIES {table}").where(F.col("key") == STREAMED).count():
+        raise ValueError(f"{table} is written by a stream; load more files through it")
     current = spark.table(table).schema
     conform_to_table(df, current).write.mode("append").saveAsTable(table)
 
 
 def replace(df: DataFrame, table: str) -> DataFrame:
-    """Drop and recreate ``table`` with the rows and schema of ``df`` (also when empty)."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
-    return df.sparkSession.table(table)
+    """Replace ``table`` with the rows and schema of ``df`` (also when empty).
+
+    The new table is written in full before it takes the name, so a failed write leaves the old one.
+    """
+    spark = df.sparkSession
+    new, old = (f"{table}_{part}_{uuid.uuid4().hex[:8]}" for part in ("new", "old"))
+    df.write.format("parquet").saveAsTable(new)
+    existed = spark.catalog.tableExists(table)
+    if existed:
+        spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {table}")
+    if existed:
+        spark.sql(f"DROP TABLE {old}")
+    return spark.table(table)
 
 
 def add_missing_columns(spark: SparkSession, table: str, columns: T.StructType = FEATURE_SCHEMA) -> list[str]:
@@ -78,16 +95,10 @@ def add_missing_columns(spark: SparkSession, table: str, columns: T.StructType =
 def backfill_features(spark: SparkSession, table: str) -> DataFrame:
     """Recompute the four feature columns for every row of ``table`` and store them in place.
 
-    The table gains the columns if absent.  Rows and their other values are unchanged.  The new
-    rows are first written to a staging table (a table cannot be overwritten while it is being
-    read), then inserted over the original, and the staging table is dropped.
+    The table gains the columns if absent.  Rows and their other values are unchanged.
     """
     add_missing_columns(spark, table)
     source = spark.table(table)
     base = [c for c in source.columns if c not in FEATURE_COLUMNS]
     filled = add_trip_features(source.select(*base))
-    staging = fresh_table_name(spark, "backfill_staging")
-    filled.select(*source.columns).write.format("parquet").saveAsTable(staging)
-    spark.table(staging).write.insertInto(table, overwrite=True)
-    spark.sql(f"DROP TABLE {staging}")
-    return spark.table(table)
+    return replace(filled.select(*source.columns), table)

@@ -2,8 +2,8 @@
 
 Daily revenue keeps one running row per pickup date in the query's state store (no watermark:
 rows for old dates still count, and the state is bounded by the number of dates, not trips).
-Every micro-batch writes the complete running result over the result folder, so re-running a
-batch after a restart rewrites the same totals rather than adding to them.
+Every micro-batch writes the complete running result as a version of its own, so re-running a
+batch rewrites the same version, and a failed write leaves the one before in place.
 
 Per-trip features need no state: each arriving row is completed, featured and appended through
 the file sink, whose commit log makes the appends exactly-once.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareframe.functions.features import add_trip_features
-from fareframe.functions.schema import map_source_names
+from fareframe.functions.schema import map_source_names, payment_code
 from fareframe.operators.cleaning import CLEANING_COLUMNS, complete
 from fareframe.operators.series import cents
 from fareframe.streaming.sources import trigger_options
@@ -46,7 +46,7 @@ def start_daily_revenue(
             "pickup_date",
             "trips",
             F.coalesce(F.col("_revenue"), F.lit(0)).cast("double").alias("total_amount"),
-        ).write.mode("overwrite").parquet(result_folder)
+        ).write.mode("overwrite").parquet(f"{result_folder}/version={batch_id}")
 
     return (
         totals.writeStream.outputMode("complete")
@@ -59,7 +59,7 @@ def start_daily_revenue(
 
 def trip_feature_rows(source: DataFrame) -> DataFrame:
     """Complete rows of a source stream (or frame) with the four trip features."""
-    mapped = map_source_names(source).withColumn("payment_type", F.col("payment_type").cast("smallint"))
+    mapped = map_source_names(source).withColumn("payment_type", payment_code(F.col("payment_type")))
     kept = mapped.select(*CLEANING_COLUMNS).where(complete(mapped, CLEANING_COLUMNS))
     return add_trip_features(kept)
 
@@ -84,4 +84,8 @@ def start_trip_features(
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder)
+    """The rows of a streamed result; of one kept in versions, the latest."""
+    rows = spark.read.parquet(folder)
+    if "version" not in rows.columns:
+        return rows
+    return rows.where(F.col("version") == rows.agg(F.max("version")).first()[0]).drop("version")

@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareframe.functions.schema import TRIP_TABLE_SCHEMA
 from fareframe.plans.ingest import converted_rows
-from fareframe.streaming.sources import TRIP_SOURCE_SCHEMA, trigger_options, trip_file_stream
+from fareframe.sources.tables import STREAMED
+from fareframe.streaming.sources import TRIP_SOURCE_SCHEMA, refuse_undeclared_columns, trigger_options, trip_file_stream
 
 
 def start_trip_file_ingest(
@@ -33,7 +34,11 @@ def start_trip_file_ingest(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start loading files that land in ``landing_folder`` into the table at ``table_folder``."""
+    """Start loading files that land in ``landing_folder`` into the table at ``table_folder``.
+
+    Files with undeclared columns that are there at the start are refused before anything is loaded.
+    """
+    refuse_undeclared_columns(spark, landing_folder, schema, file_glob)
     rows = converted_rows(trip_file_stream(spark, landing_folder, schema, file_glob, max_files_per_trigger))
     return (
         rows.writeStream.format("parquet")
@@ -81,7 +86,9 @@ def register_trip_table(spark: SparkSession, name: str, table_folder: str) -> Da
     """Expose a table folder written by the file sink as catalog table ``name``.
 
     Reads through the catalog honour the sink's commit log too, so files of an unfinished
-    micro-batch stay invisible.
+    micro-batch stay invisible.  Batch appends to the table are refused, as readers would not see them.
     """
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{table_folder}'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{table_folder}' TBLPROPERTIES ('{STREAMED}' = 'true')"
+    )
     return spark.table(name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,7 +44,8 @@ def trip_file_stream(
     Each file is read once, whole, in the micro-batch that first sees it; the query's checkpoint
     records which files have been taken.
     """
-    reader = spark.readStream.schema(schema)
+    # Files count as new by name alone: a late file may carry an old modification time.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -51,6 +53,22 @@ def trip_file_stream(
     return reader.parquet(folder)
 
 
+def refuse_undeclared_columns(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None) -> None:
+    """Raise ``ValueError`` if a Parquet file in ``folder`` has columns that ``schema`` lacks.
+
+    A stream reads the declared columns by name, so any other column would be lost without notice.
+    """
+    reader = spark.read.option("mergeSchema", "true")
+    try:
+        found = (reader.option("pathGlobFilter", file_glob) if file_glob else reader).parquet(folder).columns
+    except AnalysisException as error:
+        if error.getCondition() in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            return  # nothing has arrived yet
+        raise
+    if undeclared := sorted(set(found) - set(schema.fieldNames())):
+        raise ValueError(f"trip files in {folder} have undeclared columns: {undeclared}")
+
+
 def trigger_options(available_now: bool, processing_time: str | None) -> dict:
     """``DataStreamWriter.trigger`` keywords: drain what is there now, or run every interval."""
     if available_now:

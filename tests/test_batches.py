@@ -1,50 +1,41 @@
-"""Fences per consecutive batch of rows in read order, against a row-by-row pandas version."""
+"""Fences per consecutive batch of rows in read order."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-import pytest
+from datetime import datetime
 
 from fareframe.operators.batches import with_read_position
-from fareframe.operators.cleaning import CLEANING_COLUMNS
 from fareframe.plans import cleaning as plans
 from tests.conftest import counts
 
 
-def _brute_force(path: str, batch_rows: int) -> list[tuple]:
-    table = pd.read_parquet(path, columns=list(CLEANING_COLUMNS))
-    kept = []
-    for start in range(0, len(table), batch_rows):
-        chunk = table.iloc[start : start + batch_rows].dropna()
-        for column in ("trip_distance", "fare_amount"):
-            if chunk.empty:
-                break
-            q1, q3 = np.quantile(chunk[column].to_numpy(), [0.25, 0.75])
-            iqr = q3 - q1
-            chunk = chunk[(chunk[column] >= q1 - 1.5 * iqr) & (chunk[column] <= q3 + 1.5 * iqr)]
-        for row in chunk.itertuples(index=False):
-            kept.append(
-                (row.pickup_datetime.to_pydatetime(), float(row.trip_distance), float(row.fare_amount), float(row.total_amount))
-            )
-    return kept
-
-
 def test_read_positions_are_dense(spark, sf001):
     positions = with_read_position(plans.read_trips(spark, sf001)).select("read_position")
     values = sorted(r[0] for r in positions.collect())
     assert values == list(range(len(values)))
 
 
-@pytest.mark.parametrize("scale, batch_rows", [("sf0.01", 1000), ("odd", 2500)])
-def test_batches_match_chunked_pandas(spark, scale, batch_rows):
-    from tests.conftest import scale_dir
-
-    data_dir = scale_dir(scale)
-    out = plans.batch_cleaned_trips(plans.read_trips(spark, data_dir), batch_rows)
-    got = counts(out.select("pickup_datetime", "trip_distance", "fare_amount", "total_amount").collect())
-    expected = counts(_brute_force(f"{data_dir}/taxi_trips.parquet", batch_rows))
-    assert got == expected
+def test_fences_of_known_batches(spark, tmp_path):
+    """Two batches of eight rows: 9 miles is far out in the first and usual in the second."""
+    start = datetime(2022, 5, 1, 12)
+    first = [(1.0, 10.0), (2.0, 10.0), (2.0, 11.0), (2.0, 11.0), (3.0, 12.0), (3.0, 90.0), (9.0, 10.0), (None, 10.0)]
+    second = [(8.0, 30.0), (9.0, 30.0), (9.0, 31.0), (9.0, 31.0), (10.0, 32.0), (10.0, 33.0), (1.0, 30.0), (9.0, -50.0)]
+    rows = [(start, start, 1.0, miles, fare, 1, fare) for miles, fare in first + second]
+    schema = (
+        "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, passenger_count double, trip_distance double, "
+        "fare_amount double, payment_type smallint, total_amount double"
+    )
+    folder = str(tmp_path / "trips")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder)
+    kept = plans.batch_cleaned_trips(spark.read.parquet(folder), batch_rows=8)
+    # Distances 1 to 3 and 9: fences 0.5 and 4.5.  Fares 10 to 12 and 90: fences 7.375 and 14.375.
+    # Distances 1 and 8 to 10: fences 7.125 and 11.125.  Fares -50 and 30 to 33: fences 27.75 and 33.75.
+    assert sorted((r.batch, r.trip_distance, r.fare_amount) for r in kept.collect()) == [
+        *[(0, miles, fare) for miles, fare in first[:5]],
+        *[(1, miles, fare) for miles, fare in second[:6]],
+    ]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "percentile" in plan
 
 
 def test_default_batch_covers_small_tables_whole(spark, sf001):

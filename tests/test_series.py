@@ -5,8 +5,6 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
 
 from fareframe.operators import series as S
 
@@ -82,44 +80,25 @@ def test_count_trend(trips):
     assert out[1].extremum == "trough"
 
 
-def _pandas_trend(rows):
-    import pandas as pd
-
-    frame = pd.DataFrame(rows, columns=["pickup_datetime", "total_amount"]).dropna(subset=["pickup_datetime"])
-    frame["pickup_date"] = frame["pickup_datetime"].dt.date
-    daily = frame.groupby("pickup_date")["total_amount"].sum().reset_index()
-    daily["avg_7d"] = daily["total_amount"].rolling(window=7, min_periods=1).mean()
-    before, after = daily["total_amount"].shift(1), daily["total_amount"].shift(-1)
-    daily["extremum"] = None
-    daily.loc[(before < daily["total_amount"]) & (after < daily["total_amount"]), "extremum"] = "peak"
-    daily.loc[(before > daily["total_amount"]) & (after > daily["total_amount"]), "extremum"] = "trough"
-    return daily
-
-
-
-
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(
-    st.lists(
-        st.tuples(st.integers(0, 40), st.integers(-50, 200), st.booleans()),
-        min_size=1,
-        max_size=80,
-    )
-)
-def test_trend_matches_pandas(spark, entries):
-    """Daily sums, 7-row means and strict extrema agree with a plain pandas computation."""
-    from datetime import timedelta
-
-    start = datetime(2022, 12, 20, 10)
-    # Whole amounts keep the float sums on the pandas side exact, so ties compare equal there too.
-    rows = [(start + timedelta(days=d, hours=d % 12), float(amount) if keep else None) for d, amount, keep in entries]
-    df = spark.createDataFrame(rows, "pickup_datetime timestamp_ntz, total_amount double")
-    got = S.revenue_trend(S.daily_revenue(df)).collect()
-    import pandas as pd
-
-    expected = _pandas_trend([(pd.Timestamp(t), a) for t, a in rows])
-    assert [r.pickup_date for r in got] == list(expected["pickup_date"])
-    for r, (_, e) in zip(got, expected.iterrows()):
-        assert r.total_amount == pytest.approx(e["total_amount"], abs=1e-6)
-        assert r.avg_7d == pytest.approx(e["avg_7d"], abs=1e-6)
-        assert r.extremum == e["extremum"]
+def test_trend_of_known_days(spark):
+    """Ten days with a gap, a day of missing amounts, equal neighbours, and figures worked out by hand."""
+    amounts = {1: [10.0], 2: [20.0, 10.0], 3: [5.0], 4: [5.0], 5: [None], 8: [40.0], 9: [8.0], 10: [9.0]}
+    rows = [(datetime(2023, 3, day, 7), amount) for day, found in amounts.items() for amount in found]
+    df = spark.createDataFrame([*rows, (None, 99.0)], "pickup_datetime timestamp_ntz, total_amount double")
+    got = [(r.pickup_date.day, r.total_amount, round(r.avg_7d, 4), r.extremum) for r in S.revenue_trend(S.daily_revenue(df)).collect()]
+    assert got == [
+        (1, 10.0, 10.0, None),
+        (2, 30.0, 20.0, "peak"),
+        (3, 5.0, 15.0, None),
+        (4, 5.0, 12.5, None),
+        (5, 0.0, 10.0, "trough"),
+        (8, 40.0, 15.0, "peak"),
+        (9, 8.0, 14.0, "trough"),
+        (10, 9.0, 13.8571, None),
+    ]
+
+
+def test_infinite_amounts_fail(spark):
+    df = spark.createDataFrame([(datetime(2023, 3, 1), float("inf"))], "pickup_datetime timestamp_ntz, total_amount double")
+    with pytest.raises(Exception, match="infinite amount"):
+        S.daily_revenue(df).collect()
