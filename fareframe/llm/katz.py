@@ -138,9 +138,15 @@ def discounts(counts: DataFrame, lowest: int = 1) -> Column:
 
 @dataclass(frozen=True)
 class Model:
-    """``terms``: log10 values of words and pairs by key; and the numbers that hold for all texts."""
+    """The model's tables, and the numbers that hold for all texts.
+
+    ``terms`` has the log10 values of words and pairs by key; ``single_words`` the chance of each
+    word by itself, and ``weights`` the backoff weight of each context with known pairs.
+    """
 
     terms: DataFrame
+    single_words: DataFrame
+    weights: DataFrame
     tokens: int
     words: int
     log_unknown: float
@@ -190,7 +196,13 @@ def train(texts: DataFrame) -> Model:
     of_pairs = estimated.select(key("context", "word").alias("key"), F.lit(True).alias("is_pair"), more.alias("value"), F.lit(0).alias("seen"))
     start = weights.where(F.col("context") == START).first()
     return Model(
-        save(of_words.union(of_pairs), "model-terms"), total, known, math.log10(unknown), math.log10(start["backoff"]) if start else 0.0
+        save(of_words.union(of_pairs), "model-terms"),
+        words.select("word", "p_word"),
+        weights,
+        total,
+        known,
+        math.log10(unknown),
+        math.log10(start["backoff"]) if start else 0.0,
     )
 
 

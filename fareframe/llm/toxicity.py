@@ -2,8 +2,8 @@
 
 Two words are alike in so far as they share sequences of four letters in the same order, where
 other letters may lie between them at a discount.  So an insult with inserted, doubled or swapped
-letters still resembles the insult; dots and dashes inside a word are dropped and words spelt with
-spaces are joined.  Sentences are compared by their words.  The machine sees this subsequence string
+letters still resembles the insult; dashes and the like inside a word are dropped, and words spelt
+with spaces or dots are joined.  Sentences are compared by their words.  The machine sees this subsequence string
 kernel only through a few hundred landmark words (Nystroem's method).  As the kernel is an inner
 product over sequences, the trained machine folds into one weight per sequence.
 
@@ -41,7 +41,7 @@ GAPS = [gaps for gaps in product((1, 2, 3), repeat=3) if sum(gaps) <= 5] + [(2,
 DISCOUNT = 0.5
 SEQUENCES = 1 << 20  # four letters of 32 kinds each
 #: Words whose value a task keeps.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 SENTENCE_END = ".!?\n"
 
 
@@ -55,7 +55,8 @@ def _plain(code: int) -> str | None:
 #: Latin letters without case and accents; punctuation is dropped.
 PLAIN = {code: _plain(code) for code in range(0x250)}
 SENTENCE = re.compile(f"[{SENTENCE_END}]+")
-SPACED_OUT = re.compile(r" \S(?: \S){2,}(?= )")
+#: Three or more single letters with spaces or dots between them.
+SPACED_OUT = re.compile(r"[ .](?:[^\s.][ .]){3,}")
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,7 @@ class Model:
 def sentences(text: str) -> list[list[str]]:
     """The words of each sentence of ``text``, without case, accents and punctuation."""
     plain = f" {text.translate(PLAIN)} "
-    plain = SPACED_OUT.sub(lambda match: " " + match[0].replace(" ", ""), plain)
+    plain = SPACED_OUT.sub(lambda match: f" {match[0].replace(' ', '').replace('.', '')} ", plain)
     return [words for part in SENTENCE.split(plain) if (words := part.split())]
 
 
