@@ -50,7 +50,7 @@ class WordHashes(dict):
     """Hashes of words, computed once each; a few common words make up most of a text."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 400_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
@@ -61,20 +61,27 @@ def tokens_of(texts: pd.Series, hashes: WordHashes) -> tuple[np.ndarray, np.ndar
 
     Tokens are words with A to Z in lower case, then one end for each text.
     """
-    tokens = [[*map(hashes.__getitem__, WORD.findall(text.encode().lower())), END] for text in texts]
-    number = np.repeat(np.arange(len(tokens)), [len(words) for words in tokens])
-    words = np.array([word for text in tokens for word in text], np.uint64)
+    tokens = [
+        np.array([*map(hashes.__getitem__, WORD.findall(text.encode().lower())), END], np.uint64) for text in texts
+    ]
+    number = np.repeat(np.arange(len(tokens), dtype=np.int32), [len(words) for words in tokens])
+    words = np.concatenate(tokens)
     contexts = np.concatenate([[START], words[:-1]]).astype(np.uint64)
     contexts[1:][np.diff(number) > 0] = START
     return number, contexts, words
 
 
+def parts(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """The batches in pieces of a few rows, which bounds the tokens held at once."""
+    return (batch[at : at + rows] for batch in batches for at in range(0, len(batch), rows))
+
+
 def counted_pairs(texts: DataFrame) -> DataFrame:
     """How often each ``word`` follows each ``context`` in ``texts``, summed for each batch of texts."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in parts(batches, 2_000):
             _, contexts, words = tokens_of(batch["text"], hashes)
             _, first, times = np.unique(pair_key(contexts, words), return_index=True, return_counts=True)
             yield pd.DataFrame(
@@ -89,7 +96,7 @@ def counted_words(texts: DataFrame) -> DataFrame:
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in parts(batches, 2_000):
             found, times = np.unique(tokens_of(batch["text"], hashes)[2], return_counts=True)
             yield pd.DataFrame({"word": found.view(np.int64), "n": times})
 
@@ -101,7 +108,7 @@ def terms_of_documents(texts: DataFrame) -> DataFrame:
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in parts(batches, 500):
             number, contexts, words = tokens_of(batch["text"], hashes)
             for is_pair, keys in ((False, words), (True, pair_key(contexts, words))):
                 order = np.lexsort((keys, number))

@@ -3,9 +3,9 @@
 Two words are alike in so far as they share sequences of four letters in the same order, where
 other letters may lie between them at a discount.  So an insult with inserted, doubled or swapped
 letters still resembles the insult; dashes and the like inside a word are dropped, and words spelt
-with spaces or dots are joined.  Sentences are compared by their words.  The machine sees this subsequence string
-kernel only through a few hundred landmark words (Nystroem's method).  As the kernel is an inner
-product over sequences, the trained machine folds into one weight per sequence.
+with spaces or dots are joined.  Sentences are compared by their words.  The machine sees this
+subsequence string kernel only through a few hundred landmark words (Nystroem's method).  As the
+kernel is an inner product over sequences, the trained machine folds into one weight per sequence.
 
 Labels belong to whole documents.  A sentence of a labelled document takes its label, and landmarks
 are the words that set toxic documents apart most, besides common ones, so that the many harmless
