@@ -6,10 +6,10 @@ probability times the context's backoff weight.  The weight hands out exactly wh
 so the probabilities after every context sum to 1.  Words never seen in training are one event, which
 gets what the discounted words leave.
 
-The tables are keyed by word hashes and written to shared storage.  Evaluating a text needs the sum
-over its tokens of log P(word) and the context's log weight, plus, for known pairs, what their share
-differs from that product.  So every document looks up each of its distinct words and pairs once, in
-one join whose rows hold a document, a key and a count.
+Words and pairs are known by 64-bit keys.  Texts are counted and scored in blocks of some millions of
+words: a block sends each of its distinct keys once, sorted and packed into bytes, to the bucket that
+the key's leading bits name, and gets the model's values back in the same order.  So common words
+cost a block one key each, and what moves grows with the texts.
 
 Defined cases: a null or empty text is the end token alone; repeated rows count as documents of
 their own in training and are scored each; without training documents every token is unknown, with
@@ -19,27 +19,29 @@ probability 1; an empty table gives an empty result.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareframe.llm.storage import save
+from fareframe.llm.storage import save, saved
 
-WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 START, END = 0, 1
+#: In place of a context: a word by itself, and the number of pairs that occur once.
+ALONE, ONCE = 2, 3
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
 #: Pairs seen fewer times are left to the backoff.
 PAIR_SEEN = 2
+#: Characters of text that are counted or scored at once.
+BLOCK = 12_000_000
 
 
-def pair_key(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+def pair_key(contexts: np.ndarray | np.uint64, words: np.ndarray) -> np.ndarray:
     """One number for each pair of word hashes."""
     mixed = (contexts ^ (contexts >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -61,78 +63,95 @@ def tokens_of(texts: pd.Series, hashes: WordHashes) -> tuple[np.ndarray, np.ndar
 
     Tokens are words with A to Z in lower case, then one end for each text.
     """
-    tokens = [
-        np.array([*map(hashes.__getitem__, WORD.findall(text.encode().lower())), END], np.uint64) for text in texts
-    ]
-    number = np.repeat(np.arange(len(tokens), dtype=np.int32), [len(words) for words in tokens])
+    tokens = []
+    for text in texts:
+        words = text.encode().lower().split()
+        tokens += np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), np.array([END], np.uint64)
+    number = np.repeat(np.arange(len(texts), dtype=np.int32), [len(words) + 1 for words in tokens[::2]])
     words = np.concatenate(tokens)
-    contexts = np.concatenate([[START], words[:-1]]).astype(np.uint64)
+    contexts = np.concatenate([np.array([START], np.uint64), words[:-1]])
     contexts[1:][np.diff(number) > 0] = START
     return number, contexts, words
 
 
-def parts(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
-    """The batches in pieces of a few rows, which bounds the tokens held at once."""
-    return (batch[at : at + rows] for batch in batches for at in range(0, len(batch), rows))
+def packed(numbers: np.ndarray) -> bytes:
+    """``numbers`` as differences, highest bytes first, which compresses well when they are sorted."""
+    steps = np.diff(numbers, prepend=numbers.dtype.type(0))
+    return steps.view(np.uint8).reshape(len(steps), steps.itemsize).T.tobytes()
 
 
-def counted_pairs(texts: DataFrame) -> DataFrame:
-    """How often each ``word`` follows each ``context`` in ``texts``, summed for each batch of texts."""
+def unpacked(content: bytes, kind: type) -> np.ndarray:
+    """The numbers in ``content``, as ``packed`` made it."""
+    size = np.dtype(kind).itemsize
+    steps = np.frombuffer(content, np.uint8).reshape(size, len(content) // size).T
+    return np.cumsum(np.ascontiguousarray(steps).view(kind).ravel(), dtype=kind)
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in parts(batches, 2_000):
-            _, contexts, words = tokens_of(batch["text"], hashes)
-            _, first, times = np.unique(pair_key(contexts, words), return_index=True, return_counts=True)
-            yield pd.DataFrame(
-                {"context": contexts[first].view(np.int64), "word": words[first].view(np.int64), "n": times}
-            )
 
-    return texts.select("text").mapInPandas(counted, "context long, word long, n int")
+def bucket_ends(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Buckets of sorted ``keys``, with the positions where each starts and ends."""
+    bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    starts = np.concatenate([[0], np.nonzero(np.diff(bucket))[0] + 1])
+    return bucket[starts].astype(np.int64), starts, np.append(starts[1:], len(keys))
 
 
-def counted_words(texts: DataFrame) -> DataFrame:
-    """How often each ``word`` occurs in ``texts``, summed for each batch of texts."""
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in parts(batches, 2_000):
-            found, times = np.unique(tokens_of(batch["text"], hashes)[2], return_counts=True)
-            yield pd.DataFrame({"word": found.view(np.int64), "n": times})
+def blocks_of(texts: DataFrame) -> int:
+    """How many blocks ``texts`` make up."""
+    return math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 1) / BLOCK)
 
-    return texts.select("text").mapInPandas(counted, "word long, n int")
 
+def counted(texts: DataFrame) -> DataFrame:
+    """Counts ``n`` of each ``word`` after each ``context`` in ``texts``, and of each word ``ALONE``.
 
-def terms_of_documents(texts: DataFrame) -> DataFrame:
-    """The distinct words and word pairs of each row of ``texts`` (``row``, ``text``) with their counts."""
+    Pairs seen less than ``PAIR_SEEN`` times are left out; rows with context ``ONCE`` say how many occur once.
+    """
+    buckets = blocks_of(texts)
 
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in parts(batches, 500):
-            number, contexts, words = tokens_of(batch["text"], hashes)
-            for is_pair, keys in ((False, words), (True, pair_key(contexts, words))):
-                order = np.lexsort((keys, number))
-                rows, keys = number[order], keys[order]
-                first = np.nonzero(np.concatenate([[True], (np.diff(rows) > 0) | (keys[1:] != keys[:-1])]))[0]
-                yield pd.DataFrame(
-                    {
-                        "row": batch["row"].to_numpy()[rows[first]],
-                        "key": keys[first].view(np.int64),
-                        "n": np.diff([*first, len(keys)]),
-                        "is_pair": is_pair,
-                    }
-                )
-
-    return texts.select("row", "text").mapInPandas(listed, "row long, key long, n int, is_pair boolean")
-
-
-def discounts(counts: DataFrame, lowest: int = 1) -> Column:
-    """The share of each count ``n`` of ``counts`` that Katz's form of the Good-Turing estimate keeps.
+        for batch in batches:
+            for _, block in batch.groupby(batch["text"].str.len().cumsum() // BLOCK):
+                _, contexts, words = tokens_of(block["text"], hashes)
+                contexts = np.concatenate([contexts, np.full(len(words), ALONE, np.uint64)])
+                words = np.concatenate([words, words])
+                keys, first, times = np.unique(pair_key(contexts, words), return_index=True, return_counts=True)
+                contexts, words, rows = contexts[first], words[first], []
+                for bucket, start, end in zip(*bucket_ends(keys, buckets)):
+                    order = start + np.argsort(contexts[start:end])
+                    rows.append((bucket, packed(contexts[order]), words[order].tobytes(), packed(times[order].astype(np.int32))))
+                yield pd.DataFrame(rows, columns=["bucket", "contexts", "words", "times"])
+
+    def summed(cells: pd.DataFrame) -> pd.DataFrame:
+        contexts = np.concatenate([unpacked(cell, np.uint64) for cell in cells["contexts"]])
+        words = np.frombuffer(b"".join(cells["words"]), np.uint64)
+        times = np.concatenate([unpacked(cell, np.int32) for cell in cells["times"]])
+        _, first, number = np.unique(pair_key(contexts, words), return_index=True, return_inverse=True)
+        n = np.bincount(number, times).astype(np.int64)
+        contexts, words = contexts[first], words[first]
+        kept = (n >= PAIR_SEEN) | (contexts == ALONE)
+        once = np.count_nonzero((n == 1) & (contexts != ALONE))
+        return pd.DataFrame(
+            {
+                "context": np.append(contexts[kept], np.uint64(ONCE)).view(np.int64),
+                "word": np.append(words[kept], np.uint64(0)).view(np.int64),
+                "n": np.append(n[kept], once),
+            }
+        )
+
+    cells = texts.select("text").mapInPandas(of_blocks, "bucket long, contexts binary, words binary, times binary")
+    return cells.groupBy("bucket").applyInPandas(summed, "context long, word long, n long")
+
+
+def kinds_by_count(counts: DataFrame) -> dict[int, int]:
+    """How many rows of ``counts`` have each ``n``, as far as discounts need it."""
+    rows = counts.where(F.col("n") <= RELIABLE + 1).groupBy("n").agg(F.count("*").alias("kinds")).collect()
+    return {row["n"]: row["kinds"] for row in rows}
+
+
+def discounts(kinds: dict[int, int], lowest: int = 1) -> Column:
+    """The share of each count ``n`` that Katz's form of the Good-Turing estimate keeps.
 
     Where too few different counts are known to estimate a share, half an occurrence is taken off.
     """
-    rows = counts.where(F.col("n") <= RELIABLE + 1).groupBy("n").agg(F.count("*").alias("kinds")).collect()
-    kinds = {row["n"]: row["kinds"] for row in rows}
     beyond = (RELIABLE + 1) * kinds.get(RELIABLE + 1, 0) / max(kinds.get(1, 0), 1)
     share = F.lit(1.0)
     for n in range(RELIABLE, 0, -1):
@@ -145,15 +164,14 @@ def discounts(counts: DataFrame, lowest: int = 1) -> Column:
 
 @dataclass(frozen=True)
 class Model:
-    """The model's tables, and the numbers that hold for all texts.
+    """The model's table, and the numbers that hold for all texts.
 
-    ``terms`` has the log10 values of words and pairs by key; ``single_words`` the chance of each
-    word by itself, and ``weights`` the backoff weight of each context with known pairs.
+    ``terms`` has a row for each word and each known pair, by ``key``.  For a word, ``value`` is the log10 of
+    its own probability, ``weight`` that of its backoff weight as a context, and ``seen`` its count.
+    For a pair, ``value`` is what its share differs from the backoff.
     """
 
     terms: DataFrame
-    single_words: DataFrame
-    weights: DataFrame
     tokens: int
     words: int
     log_unknown: float
@@ -162,55 +180,55 @@ class Model:
 
 def train(texts: DataFrame) -> Model:
     """Count the words and word pairs of ``texts`` (``text``) and estimate the model."""
-    texts = texts.select(F.coalesce("text", F.lit("")).alias("text"))
-    words = save(counted_words(texts).groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total, known = words.agg(F.sum("n"), F.count("*")).first()
-    total = total or 0
-    kept = discounts(words) * F.col("n")
-    # Half an occurrence at least is left for unknown words.
-    over = max(total, (words.agg(F.sum(kept)).first()[0] or 0.0) + 0.5)
-    words = words.withColumn("p_word", kept / over)
-    unknown = 1 - (words.agg(F.sum("p_word")).first()[0] or 0.0)
-
-    pairs = save(
-        counted_pairs(texts).groupBy("context", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= PAIR_SEEN), "pair-counts"
-    )
-    of_context = words.select(F.col("word").alias("context"), F.col("n").alias("seen"))
-    starts = words.where(F.col("word") == END).select(F.lit(START).cast("long").alias("context"), F.col("n").alias("seen"))
-    share = discounts(pairs, PAIR_SEEN) * F.col("n")
-    context = Window.partitionBy("context")
-    estimated = (
-        pairs.withColumn("kept", share)
-        .join(words.select("word", "p_word"), "word")
-        .join(of_context.union(starts), "context")
-        .withColumn("p_pair", F.col("kept") / F.greatest("seen", F.sum("kept").over(context) + 0.5))
-        .withColumn("backoff", (1 - F.sum("p_pair").over(context)) / (1 - F.sum("p_word").over(context)))
-        .select("context", "word", "p_pair", "p_word", "backoff")
-    )
-    estimated = save(estimated, "pairs")
+    with saved(counted(texts.select(F.coalesce("text", F.lit("")).alias("text"))), "counts") as counts:
+        words = counts.where(F.col("context") == ALONE).select("word", "n")
+        total, known = words.agg(F.sum("n"), F.count("*")).first()
+        total = total or 0
+        kept = discounts(kinds_by_count(words)) * F.col("n")
+        # Half an occurrence at least is left for unknown words.
+        over = max(total, (words.agg(F.sum(kept)).first()[0] or 0.0) + 0.5)
+        words = words.withColumn("p_word", kept / over)
+        unknown = 1 - (words.agg(F.sum("p_word")).first()[0] or 0.0)
+
+        pairs = counts.where(~F.col("context").isin(ALONE, ONCE))
+        once = counts.where(F.col("context") == ONCE).agg(F.sum("n")).first()[0] or 0
+        share = discounts(kinds_by_count(pairs) | {1: once}, PAIR_SEEN) * F.col("n")
+        pairs = pairs.select("context", "word", share.alias("kept")).join(words.select("word", "p_word"), "word")
+        seen = words.select(F.when(F.col("word") == END, START).otherwise(F.col("word")).alias("context"), F.col("n").alias("seen"))
+        contexts = (
+            pairs.groupBy("context")
+            .agg(F.sum("kept").alias("kept"), F.sum("p_word").alias("p_words"))
+            .join(seen, "context")
+            .withColumn("over", F.greatest("seen", F.col("kept") + 0.5))
+            .select("context", "over", F.log10((1 - F.col("kept") / F.col("over")) / (1 - F.col("p_words"))).alias("weight"))
+        )
+        with saved(contexts, "contexts") as contexts:
+
+            @F.pandas_udf("long")
+            def key(contexts: pd.Series, words: pd.Series) -> pd.Series:
+                keys = pair_key(contexts.to_numpy(np.int64).view(np.uint64), words.to_numpy(np.int64).view(np.uint64))
+                return pd.Series(keys.view(np.int64))
+
+            of_words = words.join(contexts.withColumnRenamed("context", "word"), "word", "left").select(
+                key(F.lit(ALONE).cast("long"), "word").alias("key"),
+                F.log10("p_word").alias("value"),
+                F.coalesce("weight", F.lit(0.0)).alias("weight"),
+                F.col("n").alias("seen"),
+            )
+            of_pairs = pairs.join(contexts, "context").select(
+                key("context", "word").alias("key"),
+                (F.log10(F.col("kept") / F.col("over")) - F.col("weight") - F.log10("p_word")).alias("value"),
+                F.lit(0.0).alias("weight"),
+                F.lit(0).cast("long").alias("seen"),
+            )
+            start = contexts.where(F.col("context") == START).first()
+            terms = save(of_words.union(of_pairs), "model-terms")
+    return Model(terms, total, known, math.log10(unknown), start["weight"] if start else 0.0)
 
-    @F.pandas_udf("long")
-    def key(contexts: pd.Series, words: pd.Series) -> pd.Series:
-        keys = pair_key(contexts.to_numpy(np.int64).view(np.uint64), words.to_numpy(np.int64).view(np.uint64))
-        return pd.Series(keys.view(np.int64))
 
-    weights = save(estimated.groupBy("context").agg(F.first("backoff").alias("backoff")), "backoff-weights")
-    own = F.log10("p_word") + F.coalesce(F.log10("backoff"), F.lit(0.0))
-    of_words = words.join(weights, words["word"] == weights["context"], "left").select(
-        F.col("word").alias("key"), F.lit(False).alias("is_pair"), own.alias("value"), F.col("n").alias("seen")
-    )
-    more = F.log10("p_pair") - F.log10("backoff") - F.log10("p_word")
-    of_pairs = estimated.select(key("context", "word").alias("key"), F.lit(True).alias("is_pair"), more.alias("value"), F.lit(0).alias("seen"))
-    start = weights.where(F.col("context") == START).first()
-    return Model(
-        save(of_words.union(of_pairs), "model-terms"),
-        words.select("word", "p_word"),
-        weights,
-        total,
-        known,
-        math.log10(unknown),
-        math.log10(start["backoff"]) if start else 0.0,
-    )
+def keys_of(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Keys of all pairs, then of all words alone."""
+    return np.concatenate([pair_key(contexts, words), pair_key(np.uint64(ALONE), words)])
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -218,14 +236,69 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     ``base_score`` is the log10 probability under single words with one added to every count.
     """
-    texts = docs.select(F.col("doc_id").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    terms, n, is_word = model.terms, F.col("n"), ~F.col("is_pair")
-    found = terms_of_documents(texts).join(terms, ["key", "is_pair"], "left")
-    base = F.log10((F.coalesce("seen", F.lit(0)) + 1) / F.lit(float(model.tokens + model.words + 1)))
-    value = F.coalesce("value", F.when(is_word, model.log_unknown).otherwise(0.0))
-    return found.groupBy(F.col("row").alias("doc_id")).agg(
-        F.sum(F.when(is_word, n).otherwise(0)).alias("n_tokens"),
-        F.sum(F.when(is_word & (F.col("seen") > 0), n).otherwise(0)).alias("n_known"),
-        F.sum(F.when(is_word, n * base)).alias("base_score"),
-        (F.sum(n * value) + model.log_start).alias("score"),
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    blocks = blocks_of(texts)
+    buckets = max(blocks, math.ceil(model.terms.count() / 1_000_000))
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    high = F.shiftrightunsigned("key", 32) * F.lit(buckets)
+    terms = model.terms.select("key", (F.col("value") + F.col("weight")).alias("value"), "seen", F.shiftright(high, 32).alias("bucket"))
+    log_unknown, log_start, over = model.log_unknown, model.log_start, model.tokens + model.words + 1
+
+    def asked(block: pd.DataFrame) -> pd.DataFrame:
+        keys = np.unique(keys_of(*tokens_of(block["text"], WordHashes())[1:]))
+        rows = [(block["block"].iat[0], bucket, packed(keys[a:b])) for bucket, a, b in zip(*bucket_ends(keys, buckets))]
+        return pd.DataFrame(rows, columns=["block", "bucket", "keys"])
+
+    def answered(questions: pd.DataFrame, terms: pd.DataFrame) -> pd.DataFrame:
+        known = terms["key"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(known)
+        known = np.append(known[order], np.uint64(0))
+        values, seen = terms["value"].to_numpy(np.float32)[order], terms["seen"].to_numpy(np.int64)[order]
+        rows = []
+        for block, bucket, keys in zip(questions["block"], questions["bucket"], questions["keys"]):
+            keys = unpacked(keys, np.uint64)
+            at = np.searchsorted(known[:-1], keys)
+            found = (known[at] == keys) & (at < len(values))
+            at = at[found]
+            rows.append((block, bucket, len(keys), np.packbits(found).tobytes(), values[at].tobytes(), packed(seen[at])))
+        return pd.DataFrame(rows, columns=["block", "bucket", "asked", "found", "values", "seen"])
+
+    def scored(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        number, contexts, words = tokens_of(block["text"], WordHashes())
+        at = np.unique(keys_of(contexts, words), return_inverse=True)[1]
+        answers = answers.sort_values("bucket")
+        found = np.concatenate(
+            [np.unpackbits(np.frombuffer(bits, np.uint8), count=n) for bits, n in zip(answers["found"], answers["asked"])]
+        ).astype(bool)
+        values, seen = np.zeros(len(found)), np.zeros(len(found), np.int64)
+        values[found] = np.frombuffer(b"".join(answers["values"]), np.float32)
+        seen[found] = np.concatenate([unpacked(cell, np.int64) for cell in answers["seen"]])
+        pair, word = at[: len(words)], at[len(words) :]
+        is_known = seen[word] > 0
+        logs = values[pair] + np.where(is_known, values[word], log_unknown)
+
+        def total(of_tokens: np.ndarray | None) -> np.ndarray:
+            return np.bincount(number, of_tokens, len(block))
+
+        return pd.DataFrame(
+            {
+                "doc_id": block["doc_id"],
+                "n_tokens": total(None),
+                "n_known": total(is_known).astype(np.int64),
+                "base_score": total(np.log10((seen + 1) / over)[word]),
+                "score": total(logs) + log_start,
+            }
+        )
+
+    questions = texts.groupBy("block").applyInPandas(asked, "block long, bucket long, keys binary")
+    answers = (
+        questions.groupBy("bucket")
+        .cogroup(terms.groupBy("bucket"))
+        .applyInPandas(answered, "block long, bucket long, asked long, found binary, values binary, seen binary")
+    )
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return (
+        texts.groupBy("block")
+        .cogroup(answers.groupBy("block"))
+        .applyInPandas(scored, f"doc_id {doc_id}, n_tokens long, n_known long, base_score double, score double")
     )

@@ -194,31 +194,41 @@ def test_katz_probabilities_sum_to_one(spark):
     """After each context, the known words, the end and one unknown word share all of the chance."""
     texts = ["a b a b a c", "a b d", "b a b", "a a b c", None, "c a b a"] * 3
     model = katz.train(spark.createDataFrame([(text,) for text in texts], "text string"))
-    terms = {(r.key, r.is_pair): r.value for r in model.terms.collect()}
+    terms = {np.int64(r.key).view(np.uint64): r for r in model.terms.collect()}
     hashes = katz.WordHashes()
 
-    def term(value, is_pair=False):
-        return terms.get((int(np.uint64(value).view(np.int64)), is_pair), 0.0 if is_pair else model.log_unknown)
+    def term(context, word):
+        return terms.get(katz.pair_key(np.array([context], np.uint64), np.array([word], np.uint64))[0])
 
-    def pair(context, word):
-        return term(katz.pair_key(np.array([context], np.uint64), np.array([word], np.uint64))[0], True)
+    def chance(context, word):
+        """The log10 probability of ``word`` after ``context``."""
+        alone, pair, before = term(katz.ALONE, word), term(context, word), term(katz.ALONE, context)
+        weight = model.log_start if context == katz.START else before.weight if before else 0.0
+        return (alone.value if alone else model.log_unknown) + weight + (pair.value if pair else 0.0)
 
     known = [katz.END, *(hashes[word] for word in (b"a", b"b", b"c", b"d"))]
-    chains = [[word] for word in (b"a", b"b", b"c", b"d")]
-    texts = [b" ".join(chain).decode() for chain in chains]
-    scores = katz.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
-    for r in scores.collect():
-        word = hashes[texts[r.doc_id].encode()]
-        expected = model.log_start + term(word) + term(katz.END) + pair(katz.START, word) + pair(word, katz.END)
-        assert r.score == pytest.approx(expected)
-    # A word's value holds its own weight as a context, which the single words' chances leave out.
-    single = {r.word: r.p_word for r in model.single_words.collect()}
-    weights = {r.context: r.backoff for r in model.weights.collect()}
-    for context, weight in weights.items():
-        chances = [
-            single[int(np.uint64(word).view(np.int64))] * weight * 10 ** pair(np.int64(context).view(np.uint64), word) for word in known
-        ]
-        assert sum(chances) + 10**model.log_unknown * weight == pytest.approx(1)
+    for context in (katz.START, *known[1:]):
+        assert sum(10 ** chance(context, word) for word in (*known, hashes[b"new"])) == pytest.approx(1)
+
+    texts = ["a b", "A\tb new a", "d", "", None, "a b"]
+    scores = katz.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    assert len(scores) == len(texts)
+    for r in scores:
+        chain = [katz.START, *(hashes[word.lower().encode()] for word in words(texts[r.doc_id])), katz.END]
+        assert r.n_tokens == len(chain) - 1
+        assert r.score == pytest.approx(sum(map(chance, chain, chain[1:])), rel=1e-6)
+
+
+def test_katz_counts_are_the_same_in_small_blocks(spark, docs, none, monkeypatch):
+    texts = docs.selectExpr("doc_id", "coalesce(text, '') text")
+    whole = sorted(map(tuple, katz.counted(texts).where(F.col("context") != katz.ONCE).collect()))
+    scores = sorted(map(tuple, katz.score(docs, katz.train(docs)).collect()))
+    monkeypatch.setattr(katz, "BLOCK", 100)
+    assert sorted(map(tuple, katz.counted(texts).where(F.col("context") != katz.ONCE).collect())) == whole
+    for one, other in zip(scores, sorted(map(tuple, katz.score(docs, katz.train(docs)).collect())), strict=True):
+        assert one == pytest.approx(other)
+    assert katz.score(none, katz.train(docs)).isEmpty()
+    assert {r.score for r in katz.score(docs, katz.train(none)).collect()} == {0.0}
 
 
 def test_toxicity_learns_and_tolerates_spelling():
