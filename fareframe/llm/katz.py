@@ -38,10 +38,10 @@ RELIABLE = 5
 #: Pairs seen fewer times are left to the backoff.
 PAIR_SEEN = 2
 #: Characters of text that are counted or scored at once.
-BLOCK = 12_000_000
+BLOCK = 6_000_000
 
 
-def pair_key(contexts: np.ndarray | np.uint64, words: np.ndarray) -> np.ndarray:
+def pair_key(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """One number for each pair of word hashes."""
     mixed = (contexts ^ (contexts >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -87,6 +87,13 @@ def unpacked(content: bytes, kind: type) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(steps).view(kind).ravel(), dtype=kind)
 
 
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``keys``, and where in it each distinct key starts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    return order, np.concatenate([[0], np.nonzero(keys[1:] != keys[:-1])[0] + 1])
+
+
 def bucket_ends(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Buckets of sorted ``keys``, with the positions where each starts and ends."""
     bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
@@ -113,9 +120,11 @@ def counted(texts: DataFrame) -> DataFrame:
                 _, contexts, words = tokens_of(block["text"], hashes)
                 contexts = np.concatenate([contexts, np.full(len(words), ALONE, np.uint64)])
                 words = np.concatenate([words, words])
-                keys, first, times = np.unique(pair_key(contexts, words), return_index=True, return_counts=True)
+                keys = pair_key(contexts, words)
+                order, starts = grouped(keys)
+                times, first = np.diff(starts, append=len(keys)), order[starts]
                 contexts, words, rows = contexts[first], words[first], []
-                for bucket, start, end in zip(*bucket_ends(keys, buckets)):
+                for bucket, start, end in zip(*bucket_ends(keys[first], buckets)):
                     order = start + np.argsort(contexts[start:end])
                     rows.append((bucket, packed(contexts[order]), words[order].tobytes(), packed(times[order].astype(np.int32))))
                 yield pd.DataFrame(rows, columns=["bucket", "contexts", "words", "times"])
@@ -124,9 +133,9 @@ def counted(texts: DataFrame) -> DataFrame:
         contexts = np.concatenate([unpacked(cell, np.uint64) for cell in cells["contexts"]])
         words = np.frombuffer(b"".join(cells["words"]), np.uint64)
         times = np.concatenate([unpacked(cell, np.int32) for cell in cells["times"]])
-        _, first, number = np.unique(pair_key(contexts, words), return_index=True, return_inverse=True)
-        n = np.bincount(number, times).astype(np.int64)
-        contexts, words = contexts[first], words[first]
+        order, starts = grouped(pair_key(contexts, words))
+        n = np.add.reduceat(times[order], starts, dtype=np.int64)
+        contexts, words = contexts[order[starts]], words[order[starts]]
         kept = (n >= PAIR_SEEN) | (contexts == ALONE)
         once = np.count_nonzero((n == 1) & (contexts != ALONE))
         return pd.DataFrame(
@@ -228,7 +237,7 @@ def train(texts: DataFrame) -> Model:
 
 def keys_of(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Keys of all pairs, then of all words alone."""
-    return np.concatenate([pair_key(contexts, words), pair_key(np.uint64(ALONE), words)])
+    return np.concatenate([pair_key(contexts, words), pair_key(np.array([ALONE], np.uint64), words)])
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -241,11 +250,13 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     buckets = max(blocks, math.ceil(model.terms.count() / 1_000_000))
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     high = F.shiftrightunsigned("key", 32) * F.lit(buckets)
-    terms = model.terms.select("key", (F.col("value") + F.col("weight")).alias("value"), "seen", F.shiftright(high, 32).alias("bucket"))
+    value = (F.col("value") + F.col("weight")).cast("float")
+    terms = model.terms.select("key", value.alias("value"), "seen", F.shiftright(high, 32).alias("bucket"))
     log_unknown, log_start, over = model.log_unknown, model.log_start, model.tokens + model.words + 1
 
     def asked(block: pd.DataFrame) -> pd.DataFrame:
-        keys = np.unique(keys_of(*tokens_of(block["text"], WordHashes())[1:]))
+        keys = np.sort(keys_of(*tokens_of(block["text"], WordHashes())[1:]))
+        keys = keys[np.append(True, keys[1:] != keys[:-1])]
         rows = [(block["block"].iat[0], bucket, packed(keys[a:b])) for bucket, a, b in zip(*bucket_ends(keys, buckets))]
         return pd.DataFrame(rows, columns=["block", "bucket", "keys"])
 
@@ -296,6 +307,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         .cogroup(terms.groupBy("bucket"))
         .applyInPandas(answered, "block long, bucket long, asked long, found binary, values binary, seen binary")
     )
+    answers = save(answers, "term-values")
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     return (
         texts.groupBy("block")
