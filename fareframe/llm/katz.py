@@ -301,13 +301,16 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             }
         )
 
-    questions = texts.groupBy("block").applyInPandas(asked, "block long, bucket long, keys binary")
-    answers = (
-        questions.groupBy("bucket")
-        .cogroup(terms.groupBy("bucket"))
-        .applyInPandas(answered, "block long, bucket long, asked long, found binary, values binary, seen binary")
-    )
-    answers = save(answers, "term-values")
+    def values_for(texts: DataFrame) -> DataFrame:
+        questions = texts.groupBy("block").applyInPandas(asked, "block long, bucket long, keys binary")
+        answers = questions.groupBy("bucket").cogroup(terms.groupBy("bucket"))
+        return answers.applyInPandas(
+            answered, "block long, bucket long, asked long, found binary, values binary, seen binary"
+        )
+
+    # One half of the blocks after the other, so that the keys of only one half lie on disk at a time.
+    halves = [save(values_for(texts.where(F.col("block") % 2 == half)), "term-values") for half in (0, 1)]
+    answers = halves[0].union(halves[1])
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     return (
         texts.groupBy("block")
