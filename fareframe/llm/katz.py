@@ -308,12 +308,13 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             answered, "block long, bucket long, asked long, found binary, values binary, seen binary"
         )
 
-    # One half of the blocks after the other, so that the keys of only one half lie on disk at a time.
-    halves = [save(values_for(texts.where(F.col("block") % 2 == half)), "term-values") for half in (0, 1)]
-    answers = halves[0].union(halves[1])
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return (
-        texts.groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInPandas(scored, f"doc_id {doc_id}, n_tokens long, n_known long, base_score double, score double")
-    )
+    result = f"doc_id {doc_id}, n_tokens long, n_known long, base_score double, score double"
+
+    def scores_of(texts: DataFrame) -> DataFrame:
+        with saved(values_for(texts), "term-values") as answers:
+            return save(texts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(scored, result), "scores")
+
+    # One half of the blocks after the other, so that the values of only one half lie on disk at a time.
+    halves = [scores_of(texts.where(F.col("block") % 2 == half)) for half in (0, 1)]
+    return halves[0].union(halves[1])
