@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fareframe.operators import profiles as P
 from fareframe.operators.cleaning import CLEANING_COLUMNS
+from fareframe.operators.occupancy import daily_peaks
 from fareframe.plans.cleaning import CLEANED_TRIPS_SQL, clean_trip_rows, read_trips
 from fareframe.sources.files import read_table_file
 
@@ -150,3 +151,21 @@ FROM ({CLEANED_TRIPS_SQL}) c GROUP BY 1, 2
 def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips, revenue and mean duration per pickup hour and weekday (Monday = 0)."""
     return P.hourly_profile(clean_trip_rows(read_trips(spark, data_dir)))
+
+
+PEAK_TRIPS_UNDER_WAY_SQL = f"""
+WITH c AS (SELECT pickup_datetime AS s, dropoff_datetime AS e FROM ({CLEANED_TRIPS_SQL}) t
+           WHERE dropoff_datetime > pickup_datetime),
+d AS (SELECT s, e, unnest(generate_series(date_trunc('day', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day FROM c),
+x AS (SELECT day, greatest(s, day) AS moment, 1 AS change FROM d
+      UNION ALL SELECT day, e, -1 FROM d WHERE e < day + INTERVAL 1 DAY),
+g AS (SELECT day, moment, sum(change) AS change FROM x GROUP BY day, moment),
+w AS (SELECT day, moment, sum(change) OVER (PARTITION BY day ORDER BY moment) AS trips FROM g)
+SELECT CAST(day AS DATE) AS trip_date, CAST(trips AS BIGINT) AS peak_trips, moment AS peak_time
+FROM w QUALIFY row_number() OVER (PARTITION BY day ORDER BY trips DESC, moment) = 1
+"""
+
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the most cleaned trips under way at the same moment and when that was."""
+    return daily_peaks(clean_trip_rows(read_trips(spark, data_dir)))

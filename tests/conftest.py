@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("taxi_trips", "trip_records", "trip_records_legacy")
+TABLES = ("taxi_trips", "loaded_trips", "trip_records", "trip_records_legacy")
 
 
 def data_root() -> str:
