@@ -48,27 +48,12 @@ TRIP_TABLE_SCHEMA = T.StructType(
 
 TRIP_TABLE_COLUMNS = tuple(f.name for f in TRIP_TABLE_SCHEMA.fields)
 
-# SQL column types for a trip table created in an external database over JDBC.
-TRIP_TABLE_SQL_TYPES = {
-    "vendor_id": "SMALLINT",
-    "pickup_datetime": "TIMESTAMP",
-    "dropoff_datetime": "TIMESTAMP",
-    "passenger_count": "DOUBLE PRECISION",
-    "trip_distance": "NUMERIC",
-    "rate_code_id": "SMALLINT",
-    "store_and_fwd_flag": "VARCHAR(1)",
-    "pickup_location_id": "INTEGER",
-    "dropoff_location_id": "INTEGER",
-    "payment_type": "SMALLINT",
-    "fare_amount": "NUMERIC",
-    "extra": "NUMERIC",
-    "mta_tax": "NUMERIC",
-    "tip_amount": "NUMERIC",
-    "tolls_amount": "NUMERIC",
-    "improvement_surcharge": "NUMERIC",
-    "total_amount": "NUMERIC",
-    "congestion_surcharge": "NUMERIC",
-    "airport_fee": "NUMERIC",
+# SQL types of a trip table created in a database over JDBC, where the type that Spark derives would not
+# do: one letter for the flag, and exact decimals for distance and money.
+TRIP_TABLE_SQL_TYPES = {"store_and_fwd_flag": "VARCHAR(1)"} | {
+    f.name: "DECIMAL(38, 15)"
+    for f in TRIP_TABLE_SCHEMA.fields
+    if isinstance(f.dataType, T.DoubleType) and f.name != "passenger_count"
 }
 
 # Source column names (after lower-casing and turning spaces into underscores) that the trip

@@ -17,20 +17,8 @@ from fareframe.functions.schema import TRIP_TABLE_SQL_TYPES
 DEFAULT_FETCH_SIZE = 10_000
 DEFAULT_BATCH_SIZE = 10_000
 
-# SQL column types of the cleaned trips table; speed holds Infinity and NaN as double precision.
-CLEANED_SQL_TYPES = {
-    "pickup_datetime": "TIMESTAMP",
-    "dropoff_datetime": "TIMESTAMP",
-    "passenger_count": "DOUBLE PRECISION",
-    "trip_distance": "DOUBLE PRECISION",
-    "fare_amount": "DOUBLE PRECISION",
-    "payment_type": "SMALLINT",
-    "total_amount": "DOUBLE PRECISION",
-    "trip_duration": "DOUBLE PRECISION",
-    "speed": "DOUBLE PRECISION",
-    "time_of_day": "VARCHAR(20)",
-    "is_weekend": "BOOLEAN",
-}
+# SQL types of the cleaned trips table, where the type that Spark derives would not do.
+CLEANED_SQL_TYPES = {"time_of_day": "VARCHAR(20)"}
 
 
 def column_types_option(types: Mapping[str, str]) -> str:
@@ -89,8 +77,10 @@ def write_table(
     column_types: Mapping[str, str],
     properties: Mapping[str, str] | None = None,
 ) -> None:
-    """Write ``df`` to ``table``; ``append`` creates it with ``column_types`` when absent,
-    ``overwrite`` drops and recreates it with them."""
+    """Write ``df`` to ``table``; ``append`` creates it when absent, ``overwrite`` drops and recreates it.
+
+    A new table has the SQL types of ``column_types``, and Spark's own choice for all other columns.
+    """
     (
         df.write.format("jdbc")
         .mode(mode)
