@@ -130,7 +130,7 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
     """``ratios`` averaged with their neighbours by Gaussian weights."""
     reach = min(int(3 * SPREAD), len(ratios) - 1)
     weights = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SPREAD) ** 2)
-    return np.convolve(ratios, weights / weights.sum(), "same")
+    return np.convolve(ratios, weights / weights.sum())[reach : reach + len(ratios)]
 
 
 def main_text(html: str) -> str:

@@ -165,6 +165,14 @@ def test_main_text():
     assert [html_text.main_text(text) for text in ("", "just text", "<nav>menu")] == ["", "just text", ""]
 
 
+@pytest.mark.parametrize("lines", range(2, 7))
+def test_main_text_of_few_lines(lines):
+    """An article whose last paragraph is by far the longest stays whole."""
+    texts = ["Heading", *(f"Short {n}." for n in range(lines - 2)), "long " * 200 + "end"]
+    assert html_text.main_text("<article><p>" + "<p>".join(texts) + "</article>") == " ".join(texts)
+    assert html_text.smoothed(np.eye(lines)[-1]).argmax() == lines - 1
+
+
 def test_search_matches_all_products(spark):
     draw = np.random.default_rng(5)
     rows = [(n, [float(x) for x in draw.integers(-3, 4, 5)]) for n in range(300)]
