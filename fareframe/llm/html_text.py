@@ -3,7 +3,9 @@
 The standard library's parser streams through a page.  Its events cut the page into lines, one for
 each block element, and count the tags of each line.  Menus, headers, footers, side bars, notices,
 adverts, forms, scripts, styles and reader comments are known by their elements, or by words in
-``class``, ``id`` and ``role``.  The other lines form regions: an article, or what lies between two
+``class``, ``id`` and ``role``.  An article inside a part that is marked by such words, or all of a form,
+is content after all when it holds more text than the rest of the page: then the part was a wrapper
+around it.  The other lines form regions: an article, or what lies between two
 such parts.  The text-to-tag ratio of the lines is smoothed with a Gaussian, and the regions that
 rise above one standard deviation are the content.  Regions are taken whole, so that short lines
 within an article stay.
@@ -40,6 +42,14 @@ BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li "
     "main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Those that mark readers' comments, whose articles are never the content.
+COMMENTS = frozenset("comment comments discussion disqus replies respond".split())
+#: Those that an article itself can have and not be content; others, such as "social", tell its subject.
+NOT_ARTICLES = COMMENTS | frozenset("ad ads advert advertisement promo promotion related sponsor sponsored".split())
+#: Names that tell how a page is laid out or filed, such as "with-sidebar", and not what the element is.
+ABOUT_PAGE = re.compile(r"(?:^|[-_])(?:with|without|has|no)[-_]|^(?:category|tag)-|[-_]layout$")
+#: Regions around the content: in the second, articles aren't content either.
+AROUND, CLOSED = 0, -1
 #: Elements that hold the content too, whatever their class says.
 WHOLE = frozenset(("body", "html", "main"))
 #: Elements that end when another of the same kind starts.
@@ -60,8 +70,9 @@ class LineParser(HTMLParser):
         self.parts: list[str] = []
         self.tags = 0
         self.open: list[tuple[str, int]] = []  # elements, and the region that goes on after each
-        self.region = self.regions = 1  # region 0 surrounds the content
+        self.region = self.regions = 1
         self.articles: set[int] = set()
+        self.wrapped: set[int] = set()  # regions that count only when they hold most of the text
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
@@ -73,8 +84,18 @@ class LineParser(HTMLParser):
         self.regions += 1
         return self.regions
 
+    def start_region(self, article: bool, wrapped: bool) -> None:
+        self.region = self.new_region()
+        if article:
+            self.articles.add(self.region)
+        if wrapped:
+            self.wrapped.add(self.region)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        around = tag in SURROUNDING or (tag not in WHOLE and marked(attrs))
+        marks = frozenset() if tag in WHOLE else marks_of(attrs)
+        if tag == "article":
+            marks &= NOT_ARTICLES
+        around = tag in SURROUNDING or bool(marks)
         if tag not in BLOCKS and not around:
             self.tags += 1
             if tag == "br":
@@ -91,18 +112,22 @@ class LineParser(HTMLParser):
             if at is not None:
                 self.end_element(at)
         self.open.append((tag, self.region))
-        if around:
-            self.region = 0
-        elif tag in ("article", "main") and self.region and self.region not in self.articles:
-            self.region = self.new_region()
-            self.articles.add(self.region)
+        if self.region == CLOSED:
+            return
+        if tag == "form" and not marks:
+            if self.region:
+                self.start_region(self.region in self.articles, True)
+        elif around:
+            self.region = CLOSED if tag in SURROUNDING - {"form"} or marks & COMMENTS else AROUND
+        elif tag in ("article", "main") and self.region not in self.articles:
+            self.start_region(True, tag == "article" and self.region == AROUND)
 
     def end_element(self, at: int) -> None:
         """End the open element number ``at`` and all within it."""
         self.end_line()
         before, self.region = self.region, self.open[at][1]
         del self.open[at:]
-        if self.region not in (0, before) and self.region not in self.articles:
+        if self.region > 0 and self.region != before and self.region not in self.articles | self.wrapped:
             self.region = self.new_region()
 
     def handle_endtag(self, tag: str) -> None:
@@ -114,16 +139,18 @@ class LineParser(HTMLParser):
             self.end_line()
 
     def handle_data(self, data: str) -> None:
-        if self.region:
+        if self.region > 0:
             self.parts.append(data)
 
 
-def marked(attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether class, id or role say that an element surrounds the content."""
-    return any(
-        value and name in ("class", "id", "role") and not MARKS.isdisjoint(WORDS.findall(value.lower()))
-        for name, value in attrs
-    )
+def marks_of(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+    """The words in class, id and role which say that an element surrounds the content."""
+    found = frozenset()
+    for name, value in attrs:
+        if value and name in ("class", "id", "role") and not MARKS.isdisjoint(WORDS.findall(value.lower())):
+            own = [part for part in value.lower().split() if not ABOUT_PAGE.search(part)]
+            found |= MARKS.intersection(WORDS.findall(" ".join(own)))
+    return found
 
 
 def smoothed(ratios: np.ndarray) -> np.ndarray:
@@ -141,6 +168,9 @@ def main_text(html: str) -> str:
     parser.close()
     parser.end_line()
     lines = parser.lines
+    wrapped = sum(len(text) for text, _, region in lines if region in parser.wrapped)
+    if 2 * wrapped <= sum(len(text) for text, _, _ in lines):
+        lines = [line for line in lines if line[2] not in parser.wrapped]
     if parser.articles and any(line[2] in parser.articles for line in lines):
         lines = [line for line in lines if line[2] in parser.articles]
     if not lines:

@@ -173,6 +173,28 @@ def test_main_text_of_few_lines(lines):
     assert html_text.smoothed(np.eye(lines)[-1]).argmax() == lines - 1
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<div class='layout with-sidebar'><p>{}</p></div>",
+        "<div class='layout with-sidebar'><article><p>{}</p></article></div>",
+        "<article class='post social'><p>{}</p></article>",
+        "<div class='social'><article><p>{}</p></article></div>",
+        "<div class='widget'><main><p>{}</p></main></div>",
+        "<form id='page'><div><article><p>{}</p></article></div></form>",
+        "<form id='page'><div class='ad'>Buy</div><p>{}</p></form>",
+        "<main><form><p>{}</p></form></main>",
+        "<p>{}</p><div class='related'><article>Another one</article></div><form>Your name</form>",
+        "<article><p>{}</p><form>Your name</form></article><article class='comment'>I disagree</article>",
+    ],
+)
+def test_main_text_in_wrappers(wrapper):
+    text = "This is what the page is about, at some length."
+    assert html_text.main_text(f"<body><nav>Home</nav>{wrapper.format(text)}<footer>foot</footer>") == text
+    comments = f"<div class='comments'><article>{text}</article></div><aside><article>{text}</article></aside>"
+    assert html_text.main_text(comments) == ""
+
+
 def test_search_matches_all_products(spark):
     draw = np.random.default_rng(5)
     rows = [(n, [float(x) for x in draw.integers(-3, 4, 5)]) for n in range(300)]
