@@ -5,10 +5,12 @@ each block element, and count the tags of each line.  Menus, headers, footers, s
 adverts, forms, scripts, styles and reader comments are known by their elements, or by words in
 ``class``, ``id`` and ``role``.  An article inside a part that is marked by such words, or all of a form,
 is content after all when it holds more text than the rest of the page: then the part was a wrapper
-around it.  The other lines form regions: an article, or what lies between two
-such parts.  The text-to-tag ratio of the lines is smoothed with a Gaussian, and the regions that
-rise above one standard deviation are the content.  Regions are taken whole, so that short lines
-within an article stay.
+around it.
+
+Where a page has articles, they are the content.  On other pages, headers, menus and footers that lie
+directly in the page divide it into regions; an advert or notice does not, and the text goes on after
+it.  The text-to-tag ratio of the lines is smoothed with a Gaussian, and the regions that rise above
+one standard deviation are the content.  Regions are taken whole, so that short lines stay.
 
 Defined cases: a null or empty page, and one without text outside markup, give an empty text; elements
 left open end with the element around them; unknown elements count as inline markup; an empty table
@@ -42,6 +44,8 @@ BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li "
     "main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Elements and words of those parts that divide a page when they lie directly in it.
+DIVIDING = frozenset("breadcrumb breadcrumbs comments footer header masthead menu nav navbar navigation".split())
 #: Those that mark readers' comments, whose articles are never the content.
 COMMENTS = frozenset("comment comments discussion disqus replies respond".split())
 #: Those that an article itself can have and not be content; others, such as "social", tell its subject.
@@ -69,7 +73,7 @@ class LineParser(HTMLParser):
         self.lines: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
         self.tags = 0
-        self.open: list[tuple[str, int]] = []  # elements, and the region that goes on after each
+        self.open: list[tuple[str, int, bool]] = []  # elements, the region after each, and whether it divides the page
         self.region = self.regions = 1
         self.articles: set[int] = set()
         self.wrapped: set[int] = set()  # regions that count only when they hold most of the text
@@ -108,10 +112,11 @@ class LineParser(HTMLParser):
         if tag in UNNESTED and self.open and self.open[-1][0] == tag:
             self.end_element(len(self.open) - 1)
         if tag in ("article", "body", "main"):  # these don't lie in a menu or header, so that was left open
-            at = next((at for at, (name, _) in enumerate(self.open) if name in ("head", "header", "nav", "title")), None)
+            at = next((at for at, (name, *_) in enumerate(self.open) if name in ("head", "header", "nav", "title")), None)
             if at is not None:
                 self.end_element(at)
-        self.open.append((tag, self.region))
+        on_page = all(name in WHOLE for name, *_ in self.open)
+        self.open.append((tag, self.region, on_page and (tag in DIVIDING or not marks.isdisjoint(DIVIDING))))
         if self.region == CLOSED:
             return
         if tag == "form" and not marks:
@@ -125,9 +130,9 @@ class LineParser(HTMLParser):
     def end_element(self, at: int) -> None:
         """End the open element number ``at`` and all within it."""
         self.end_line()
-        before, self.region = self.region, self.open[at][1]
+        _, self.region, divides = self.open[at]
         del self.open[at:]
-        if self.region > 0 and self.region != before and self.region not in self.articles | self.wrapped:
+        if divides and self.region > 0 and self.region not in self.articles:
             self.region = self.new_region()
 
     def handle_endtag(self, tag: str) -> None:

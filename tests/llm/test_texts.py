@@ -195,6 +195,15 @@ def test_main_text_in_wrappers(wrapper):
     assert html_text.main_text(comments) == ""
 
 
+def test_main_text_goes_on_after_an_advert():
+    texts = [*(["long " * 179 + "words"] * 8), "short " * 9 + "lines", "short " * 9 + "lines", "short " * 8 + "end"]
+    paragraphs = [f"<p>{text}</p>" for text in texts]
+    page = "".join([*paragraphs[:8], "<div class='ad'>Buy this</div>", *paragraphs[8:]])
+    for whole in (f"<body>{page}</body>", f"<body><div>{page}</div></body>", f"<body><form>{page}</form></body>"):
+        assert html_text.main_text(whole) == " ".join(texts)
+    assert html_text.main_text(f"<body><p>Our site</p><nav>Home</nav>{'<hr>' * 4}{page}</body>") == " ".join(texts)
+
+
 def test_search_matches_all_products(spark):
     draw = np.random.default_rng(5)
     rows = [(n, [float(x) for x in draw.integers(-3, 4, 5)]) for n in range(300)]
