@@ -1,12 +1,14 @@
 """Log-probabilities of texts under a Katz backoff model over words.
 
-The model holds counts of words and of word pairs, discounted by Good and Turing's estimate.  After a
-context, a pair that was seen often enough has its discounted share; any other word has its own
-probability times the context's backoff weight.  The weight hands out exactly what the pairs leave,
-so the probabilities after every context sum to 1.  Words never seen in training are one event, which
-gets what the discounted words leave.
-
-Words and pairs are known by 64-bit keys.  Texts are counted and scored in blocks of some millions of
+The model holds counts of words and of all runs of two and three words, discounted by Good and Turing's
+estimate.  After a context of two words, a run that was seen has its discounted share; any other word
+has its probability after the last word alone times the context's backoff weight, and that backs off
+to the word by itself in the same way.  The weights hand out exactly what the seen runs leave, so the
+probabilities after every context sum to 1.  Words never seen in training are one event, which gets
+what the discounted words leave.
+
+A run is its context, the run without the last word, together with its lower run, the one without the
+first word.  So runs of any length are pairs, known by 64-bit keys.  Texts are counted and scored in blocks of some millions of
 words: a block sends each of its distinct keys once, sorted and packed into bytes, to the bucket that
 the key's leading bits name, and gets the model's values back in the same order.  So common words
 cost a block one key each, and what moves grows with the texts.
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,18 +34,16 @@ from pyspark.sql import functions as F
 from fareframe.llm.storage import save, saved
 
 START, END = 0, 1
-#: In place of a context: a word by itself, and the number of pairs that occur once.
-ALONE, ONCE = 2, 3
+#: In place of a context: a word by itself.
+ALONE = 2
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
-#: Pairs seen fewer times are left to the backoff.
-PAIR_SEEN = 2
 #: Characters of text that are counted or scored at once.
-BLOCK = 6_000_000
+BLOCK = 4_000_000
 
 
 def pair_key(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One number for each pair of word hashes."""
+    """One number for each pair of words or of runs."""
     mixed = (contexts ^ (contexts >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
     return mixed ^ (mixed >> np.uint64(29))
@@ -74,6 +75,16 @@ def tokens_of(texts: pd.Series, hashes: WordHashes) -> tuple[np.ndarray, np.ndar
     return number, contexts, words
 
 
+def runs_of(contexts: np.ndarray, words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Contexts and lower runs of the runs of one, two and three words that end at each token.
+
+    The first token of a text has no run of three; its context there is ``START``, which no run has.
+    """
+    pairs = pair_key(contexts, words)
+    before = np.where(contexts == START, np.uint64(START), np.append(np.uint64(START), pairs[:-1]))
+    return [(np.full(len(words), ALONE, np.uint64), words), (contexts, words), (before, pairs)]
+
+
 def packed(numbers: np.ndarray) -> bytes:
     """``numbers`` as differences, highest bytes first, which compresses well when they are sorted."""
     steps = np.diff(numbers, prepend=numbers.dtype.type(0))
@@ -107,9 +118,9 @@ def blocks_of(texts: DataFrame) -> int:
 
 
 def counted(texts: DataFrame) -> DataFrame:
-    """Counts ``n`` of each ``word`` after each ``context`` in ``texts``, and of each word ``ALONE``.
+    """Counts ``n`` of each run in ``texts``: its ``length``, its ``context`` and its lower run, ``word``.
 
-    Pairs seen less than ``PAIR_SEEN`` times are left out; rows with context ``ONCE`` say how many occur once.
+    For one word the context is ``ALONE``; for two, context and ``word`` are words.
     """
     buckets = blocks_of(texts)
 
@@ -117,37 +128,38 @@ def counted(texts: DataFrame) -> DataFrame:
         hashes = WordHashes()
         for batch in batches:
             for _, block in batch.groupby(batch["text"].str.len().cumsum() // BLOCK):
-                _, contexts, words = tokens_of(block["text"], hashes)
-                contexts = np.concatenate([contexts, np.full(len(words), ALONE, np.uint64)])
-                words = np.concatenate([words, words])
-                keys = pair_key(contexts, words)
-                order, starts = grouped(keys)
-                times, first = np.diff(starts, append=len(keys)), order[starts]
-                contexts, words, rows = contexts[first], words[first], []
-                for bucket, start, end in zip(*bucket_ends(keys[first], buckets)):
-                    order = start + np.argsort(contexts[start:end])
-                    rows.append((bucket, packed(contexts[order]), words[order].tobytes(), packed(times[order].astype(np.int32))))
-                yield pd.DataFrame(rows, columns=["bucket", "contexts", "words", "times"])
+                for length, (contexts, words) in enumerate(runs_of(*tokens_of(block["text"], hashes)[1:]), 1):
+                    if length == 3:
+                        contexts, words = contexts[contexts != START], words[contexts != START]
+                    if len(words):
+                        yield cells_of(length, contexts, words)
+
+    def cells_of(length: int, contexts: np.ndarray, words: np.ndarray) -> pd.DataFrame:
+        keys = pair_key(contexts, words)
+        order, starts = grouped(keys)
+        times, first = np.diff(starts, append=len(keys)), order[starts]
+        contexts, words, rows = contexts[first], words[first], []
+        for bucket, start, end in zip(*bucket_ends(keys[first], buckets)):
+            order = start + np.argsort(contexts[start:end])
+            rows.append((length, bucket, packed(contexts[order]), words[order].tobytes(), packed(times[order].astype(np.int32))))
+        return pd.DataFrame(rows, columns=["length", "bucket", "contexts", "words", "times"])
 
     def summed(cells: pd.DataFrame) -> pd.DataFrame:
         contexts = np.concatenate([unpacked(cell, np.uint64) for cell in cells["contexts"]])
         words = np.frombuffer(b"".join(cells["words"]), np.uint64)
         times = np.concatenate([unpacked(cell, np.int32) for cell in cells["times"]])
         order, starts = grouped(pair_key(contexts, words))
-        n = np.add.reduceat(times[order], starts, dtype=np.int64)
-        contexts, words = contexts[order[starts]], words[order[starts]]
-        kept = (n >= PAIR_SEEN) | (contexts == ALONE)
-        once = np.count_nonzero((n == 1) & (contexts != ALONE))
         return pd.DataFrame(
             {
-                "context": np.append(contexts[kept], np.uint64(ONCE)).view(np.int64),
-                "word": np.append(words[kept], np.uint64(0)).view(np.int64),
-                "n": np.append(n[kept], once),
+                "length": cells["length"].iat[0],
+                "context": contexts[order[starts]].view(np.int64),
+                "word": words[order[starts]].view(np.int64),
+                "n": np.add.reduceat(times[order], starts, dtype=np.int64),
             }
         )
 
-    cells = texts.select("text").mapInPandas(of_blocks, "bucket long, contexts binary, words binary, times binary")
-    return cells.groupBy("bucket").applyInPandas(summed, "context long, word long, n long")
+    cells = texts.select("text").mapInPandas(of_blocks, "length int, bucket long, contexts binary, words binary, times binary")
+    return cells.groupBy("length", "bucket").applyInPandas(summed, "length int, context long, word long, n long")
 
 
 def kinds_by_count(counts: DataFrame) -> dict[int, int]:
@@ -156,7 +168,7 @@ def kinds_by_count(counts: DataFrame) -> dict[int, int]:
     return {row["n"]: row["kinds"] for row in rows}
 
 
-def discounts(kinds: dict[int, int], lowest: int = 1) -> Column:
+def discounts(kinds: dict[int, int]) -> Column:
     """The share of each count ``n`` that Katz's form of the Good-Turing estimate keeps.
 
     Where too few different counts are known to estimate a share, half an occurrence is taken off.
@@ -167,7 +179,7 @@ def discounts(kinds: dict[int, int], lowest: int = 1) -> Column:
         estimate = (n + 1) * kinds.get(n + 1, 0) / (n * max(kinds.get(n, 0), 1))
         kept = (estimate - beyond) / (1 - beyond) if beyond < 1 else 0.0
         kept = kept if 0 < kept < 1 else 1 - 0.5 / n
-        share = F.when(F.col("n") == n, kept if n >= lowest else 0.0).otherwise(share)
+        share = F.when(F.col("n") == n, kept).otherwise(share)
     return share
 
 
@@ -175,9 +187,9 @@ def discounts(kinds: dict[int, int], lowest: int = 1) -> Column:
 class Model:
     """The model's table, and the numbers that hold for all texts.
 
-    ``terms`` has a row for each word and each known pair, by ``key``.  For a word, ``value`` is the log10 of
-    its own probability, ``weight`` that of its backoff weight as a context, and ``seen`` its count.
-    For a pair, ``value`` is what its share differs from the backoff.
+    ``terms`` has a row for each word and each longer run, by ``key``.  For a word, ``value`` is the log10 of
+    its own probability and ``seen`` its count.  For a longer run, ``value`` is what its share differs
+    from the backoff.  ``weight`` is the log10 of the backoff weight as a context.
     """
 
     terms: DataFrame
@@ -187,57 +199,89 @@ class Model:
     log_start: float
 
 
+def run_key(context: Column | str, word: Column | str) -> Column:
+    """``pair_key`` of two columns."""
+
+    @F.pandas_udf("long")
+    def key(contexts: pd.Series, words: pd.Series) -> pd.Series:
+        keys = pair_key(contexts.to_numpy(np.int64).view(np.uint64), words.to_numpy(np.int64).view(np.uint64))
+        return pd.Series(keys.view(np.int64))
+
+    return key(context, word)
+
+
+def shares(runs: DataFrame, lower: DataFrame) -> DataFrame:
+    """``runs`` with the discounted count ``kept`` and the probability ``p_lower`` of the lower run."""
+    kept = discounts(kinds_by_count(runs)) * F.col("n")
+    lower = lower.select(F.col("run").alias("word"), F.col("p").alias("p_lower"))
+    return runs.select("context", "word", "n", kept.alias("kept")).join(lower, "word")
+
+
+def backoff_weights(shared: DataFrame, seen: DataFrame) -> DataFrame:
+    """For each ``context``, the log10 of its backoff ``weight``, and what counts are divided by, ``over``."""
+    return (
+        shared.groupBy("context")
+        .agg(F.sum("kept").alias("kept"), F.sum("p_lower").alias("p_lower"))
+        .join(seen, "context")
+        .withColumn("over", F.greatest("seen", F.col("kept") + 0.5))
+        .select("context", "over", F.log10((1 - F.col("kept") / F.col("over")) / (1 - F.col("p_lower"))).alias("weight"))
+    )
+
+
+def estimated(shared: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Each ``run`` with its count ``n``, probability ``p``, and ``value`` as in ``Model``."""
+    p = F.col("kept") / F.col("over")
+    return shared.join(contexts, "context").select(
+        run_key("context", "word").alias("run"),
+        "n",
+        p.alias("p"),
+        (F.log10(p) - F.col("weight") - F.log10("p_lower")).alias("value"),
+    )
+
+
 def train(texts: DataFrame) -> Model:
-    """Count the words and word pairs of ``texts`` (``text``) and estimate the model."""
-    with saved(counted(texts.select(F.coalesce("text", F.lit("")).alias("text"))), "counts") as counts:
-        words = counts.where(F.col("context") == ALONE).select("word", "n")
+    """Count the runs of words in ``texts`` (``text``) and estimate the model."""
+    with ExitStack() as steps:
+
+        def step(df: DataFrame, stem: str) -> DataFrame:
+            return steps.enter_context(saved(df, stem))
+
+        counts = step(counted(texts.select(F.coalesce("text", F.lit("")).alias("text"))), "counts")
+        words = counts.where("length = 1").select(F.col("word").alias("run"), "n")
         total, known = words.agg(F.sum("n"), F.count("*")).first()
         total = total or 0
         kept = discounts(kinds_by_count(words)) * F.col("n")
         # Half an occurrence at least is left for unknown words.
         over = max(total, (words.agg(F.sum(kept)).first()[0] or 0.0) + 0.5)
-        words = words.withColumn("p_word", kept / over)
-        unknown = 1 - (words.agg(F.sum("p_word")).first()[0] or 0.0)
-
-        pairs = counts.where(~F.col("context").isin(ALONE, ONCE))
-        once = counts.where(F.col("context") == ONCE).agg(F.sum("n")).first()[0] or 0
-        share = discounts(kinds_by_count(pairs) | {1: once}, PAIR_SEEN) * F.col("n")
-        pairs = pairs.select("context", "word", share.alias("kept")).join(words.select("word", "p_word"), "word")
-        seen = words.select(F.when(F.col("word") == END, START).otherwise(F.col("word")).alias("context"), F.col("n").alias("seen"))
-        contexts = (
-            pairs.groupBy("context")
-            .agg(F.sum("kept").alias("kept"), F.sum("p_word").alias("p_words"))
-            .join(seen, "context")
-            .withColumn("over", F.greatest("seen", F.col("kept") + 0.5))
-            .select("context", "over", F.log10((1 - F.col("kept") / F.col("over")) / (1 - F.col("p_words"))).alias("weight"))
-        )
-        with saved(contexts, "contexts") as contexts:
-
-            @F.pandas_udf("long")
-            def key(contexts: pd.Series, words: pd.Series) -> pd.Series:
-                keys = pair_key(contexts.to_numpy(np.int64).view(np.uint64), words.to_numpy(np.int64).view(np.uint64))
-                return pd.Series(keys.view(np.int64))
-
-            of_words = words.join(contexts.withColumnRenamed("context", "word"), "word", "left").select(
-                key(F.lit(ALONE).cast("long"), "word").alias("key"),
-                F.log10("p_word").alias("value"),
-                F.coalesce("weight", F.lit(0.0)).alias("weight"),
-                F.col("n").alias("seen"),
-            )
-            of_pairs = pairs.join(contexts, "context").select(
-                key("context", "word").alias("key"),
-                (F.log10(F.col("kept") / F.col("over")) - F.col("weight") - F.log10("p_word")).alias("value"),
-                F.lit(0.0).alias("weight"),
-                F.lit(0).cast("long").alias("seen"),
-            )
-            start = contexts.where(F.col("context") == START).first()
-            terms = save(of_words.union(of_pairs), "model-terms")
+        words = words.withColumn("p", kept / over)
+        unknown = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
+
+        # A text's start is a context as often as its end is a word.
+        seen = words.select(F.when(F.col("run") == END, START).otherwise(F.col("run")).alias("context"), F.col("n").alias("seen"))
+        shared = shares(counts.where("length = 2"), words)
+        after_words = step(backoff_weights(shared, seen), "word-contexts")
+        pairs = step(estimated(shared, after_words), "pairs")
+
+        shared = step(shares(counts.where("length = 3"), pairs), "triple-shares")
+        after_pairs = step(backoff_weights(shared, pairs.select(F.col("run").alias("context"), F.col("n").alias("seen"))), "pair-contexts")
+        triples = estimated(shared, after_pairs)
+
+        def terms_of(runs: DataFrame, contexts: DataFrame, key: Column, value: Column, seen: Column) -> DataFrame:
+            runs = runs.join(contexts.select(F.col("context").alias("run"), "weight"), "run", "left")
+            return runs.select(key.alias("key"), value.alias("value"), F.coalesce("weight", F.lit(0.0)).alias("weight"), seen.alias("seen"))
+
+        none = F.lit(0).cast("long")
+        of_words = terms_of(words, after_words, run_key(F.lit(ALONE).cast("long"), "run"), F.log10("p"), F.col("n"))
+        of_pairs = terms_of(pairs, after_pairs, F.col("run"), F.col("value"), none)
+        of_triples = triples.select(F.col("run").alias("key"), "value", F.lit(0.0).alias("weight"), none.alias("seen"))
+        start = after_words.where(F.col("context") == START).first()
+        terms = save(of_words.union(of_pairs).union(of_triples), "model-terms")
     return Model(terms, total, known, math.log10(unknown), start["weight"] if start else 0.0)
 
 
 def keys_of(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Keys of all pairs, then of all words alone."""
-    return np.concatenate([pair_key(contexts, words), pair_key(np.array([ALONE], np.uint64), words)])
+    """Keys of all words alone, then of all runs of two, then of three."""
+    return np.concatenate([pair_key(*runs) for runs in runs_of(contexts, words)])
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -284,9 +328,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         values, seen = np.zeros(len(found)), np.zeros(len(found), np.int64)
         values[found] = np.frombuffer(b"".join(answers["values"]), np.float32)
         seen[found] = np.concatenate([unpacked(cell, np.int64) for cell in answers["seen"]])
-        pair, word = at[: len(words)], at[len(words) :]
+        word, pair, triple = at.reshape(3, -1)
         is_known = seen[word] > 0
-        logs = values[pair] + np.where(is_known, values[word], log_unknown)
+        logs = values[triple] + values[pair] + np.where(is_known, values[word], log_unknown)
 
         def total(of_tokens: np.ndarray | None) -> np.ndarray:
             return np.bincount(number, of_tokens, len(block))

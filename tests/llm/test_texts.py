@@ -239,31 +239,49 @@ def test_katz_probabilities_sum_to_one(spark):
     def term(context, word):
         return terms.get(katz.pair_key(np.array([context], np.uint64), np.array([word], np.uint64))[0])
 
-    def chance(context, word):
-        """The log10 probability of ``word`` after ``context``."""
-        alone, pair, before = term(katz.ALONE, word), term(context, word), term(katz.ALONE, context)
-        weight = model.log_start if context == katz.START else before.weight if before else 0.0
-        return (alone.value if alone else model.log_unknown) + weight + (pair.value if pair else 0.0)
+    def pair(context, word):
+        return katz.pair_key(np.array([context], np.uint64), np.array([word], np.uint64))[0]
+
+    def chance(before, context, word):
+        """The log10 probability of ``word`` after ``context``, and after ``before`` in front of that if known."""
+        alone, two, last = term(katz.ALONE, word), term(context, word), term(katz.ALONE, context)
+        weight = model.log_start if context == katz.START else last.weight if last else 0.0
+        value = (alone.value if alone else model.log_unknown) + weight + (two.value if two else 0.0)
+        if before is None:
+            return value
+        last, three = term(before, context), term(pair(before, context), pair(context, word))
+        return value + (last.weight if last else 0.0) + (three.value if three else 0.0)
 
     known = [katz.END, *(hashes[word] for word in (b"a", b"b", b"c", b"d"))]
     for context in (katz.START, *known[1:]):
-        assert sum(10 ** chance(context, word) for word in (*known, hashes[b"new"])) == pytest.approx(1)
+        for before in (None, katz.START, *known[1:]) if context != katz.START else (None,):
+            assert sum(10 ** chance(before, context, word) for word in (*known, hashes[b"new"])) == pytest.approx(1)
 
-    texts = ["a b", "A\tb new a", "d", "", None, "a b"]
+    texts = ["a b", "A\tb new a", "d", "", None, "a b", "b a b a c"]
     scores = katz.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
     assert len(scores) == len(texts)
     for r in scores:
         chain = [katz.START, *(hashes[word.lower().encode()] for word in words(texts[r.doc_id])), katz.END]
         assert r.n_tokens == len(chain) - 1
-        assert r.score == pytest.approx(sum(map(chance, chain, chain[1:])), rel=1e-6)
+        assert r.score == pytest.approx(sum(map(chance, [None, *chain], chain, chain[1:])), rel=1e-6)
+
+
+def test_katz_knows_runs_seen_once(spark):
+    """A run of two or three words that occurs once in training is likelier than the same words apart."""
+    texts = [f"w{n} x{n} y{n} z{n}" for n in range(20)] + ["p x0 q", "r x0 s"]
+    model = katz.train(spark.createDataFrame([(text,) for text in texts], "text string"))
+    asked = ["w1 x1 y1 z1", "w1 x2 y3 z4", "p x0 q", "p x0 s"]
+    scores = katz.score(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model)
+    found = {r.doc_id: r.score for r in scores.collect()}
+    assert found[0] > found[1] + 1 and found[2] > found[3] + 0.1
 
 
 def test_katz_counts_are_the_same_in_small_blocks(spark, docs, none, monkeypatch):
     texts = docs.selectExpr("doc_id", "coalesce(text, '') text")
-    whole = sorted(map(tuple, katz.counted(texts).where(F.col("context") != katz.ONCE).collect()))
+    whole = sorted(map(tuple, katz.counted(texts).collect()))
     scores = sorted(map(tuple, katz.score(docs, katz.train(docs)).collect()))
     monkeypatch.setattr(katz, "BLOCK", 100)
-    assert sorted(map(tuple, katz.counted(texts).where(F.col("context") != katz.ONCE).collect())) == whole
+    assert sorted(map(tuple, katz.counted(texts).collect())) == whole
     for one, other in zip(scores, sorted(map(tuple, katz.score(docs, katz.train(docs)).collect())), strict=True):
         assert one == pytest.approx(other)
     assert katz.score(none, katz.train(docs)).isEmpty()
