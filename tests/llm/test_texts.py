@@ -229,6 +229,18 @@ def test_spot_signatures(docs, none):
     assert spot_signatures.compare_with_edits(none, spot_signatures.following_ids(none)).count() == 0
 
 
+def test_spot_signatures_of_lists(spark):
+    """One common word in a long list doesn't stand for all of it."""
+    colours, tools = (" ".join(f"{kind}{n}" for n in range(60)) for kind in ("colour", "tool"))
+    spot = " the same spot "
+    texts = [colours + spot + tools, colours + " the other place " + tools, tools[:200] + spot + "x", colours[:200] + spot + "y"]
+    found = spark.createDataFrame([texts], "a string, b string, c string, d string").select(
+        *(spot_signatures.signatures(F.col(name)).alias(name) for name in "abcd")
+    )
+    near, far = found.select(spot_signatures.likeness(F.col("a"), F.col("b")), spot_signatures.likeness(F.col("c"), F.col("d"))).first()
+    assert near > 0.9 and far < 0.1
+
+
 def test_katz_probabilities_sum_to_one(spark):
     """After each context, the known words, the end and one unknown word share all of the chance."""
     texts = ["a b a b a c", "a b d", "b a b", "a a b c", None, "c a b a"] * 3
