@@ -166,7 +166,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFra
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group, the document with the smallest id."""
-    groups = near_duplicates(docs, shingle, bits)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(save(dropped, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` without near duplicates: of each group, one row with the smallest id.
+
+    Rows are told apart by a number of their own, so ids may repeat or be null; a null id comes last.
+    """
+    rows = save(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("without_id"), F.col("doc.doc_id").alias("id"), "row")
+    groups = near_duplicates(rows.select(key.alias("doc_id"), "doc.text"), shingle, bits)
+    dropped = groups.where("doc_id.row <> component_id.row").select("doc_id.row")
+    return rows.join(save(dropped, "near-duplicates"), "row", "left_anti").select("doc.*")

@@ -104,6 +104,13 @@ def test_fingerprints_match_a_plain_count(docs, none):
     assert simhash.keep_one_of_each(docs).columns == docs.columns
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    one, two, three, four = (" ".join(f"{kind}{n}" for n in range(30)) for kind in ("a", "b", "c", "d"))
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (None, four), (None, four), (None, one), (5, None), (5, "")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text or "", r.doc_id) for r in kept) == [("", 5), (one, 1), (two, 2), (three, 3), (four, None)]
+
+
 def test_close_fingerprints_are_all_linked(spark):
     draw = np.random.default_rng(3)
     values = set(draw.integers(0, 2**63, 40).tolist())
