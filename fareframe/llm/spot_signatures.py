@@ -8,8 +8,8 @@ allow, so they are compared only within a range of size classes.
 
 Everything runs as Spark expressions.
 
-Defined cases: a null text is an empty one; a text with few anchors, under four or a tenth of its
-words, such as a list, takes every word as one; the fingerprint of a text without two words is that of its words, and empty without words; equal
+Defined cases: a null text is an empty one; a text with few anchors for its words, such as
+a list, or with under four different signatures takes every word as one; the fingerprint of a text without two words is that of its words, and empty without words; equal
 fingerprints are alike by 1, empty ones too; rows that repeat an id are paired each with each; an empty
 table gives an empty result.
 """
@@ -32,8 +32,8 @@ COMMON_WORDS = (
     "al con del el lo los las no para por se su y"
 )
 ANCHOR = "|"
-#: With fewer anchors than this, or than this share of its words, a text takes every word as one.
-FEW_ANCHORS, FEW_SHARE = 4, 0.1
+#: With fewer different signatures, or a smaller share of anchors among its words, a text takes every word as one.
+LEAST_SIGNATURES, LEAST_SHARE = 4, 0.1
 
 
 def any_common_word() -> str:
@@ -59,8 +59,11 @@ def signatures(text: Column, chain: int = 2) -> Column:
         every = F.regexp_extract_all(line, F.lit(rf"(?=({word * chain}) )"), F.lit(1))
         single = F.filter(F.split(line, " "), lambda part: part != "")
         words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) - 1
-        enough = F.greatest(F.lit(FEW_ANCHORS), words * FEW_SHARE)
-        return once(spots, lambda s: F.when(F.size(s) >= enough, s).otherwise(once(every, lambda e: F.when(F.size(e) > 0, e).otherwise(single))))
+
+        def enough(found: Column) -> Column:
+            return (F.size(found) >= words * LEAST_SHARE) & (F.size(F.array_distinct(found)) >= LEAST_SIGNATURES)
+
+        return once(spots, lambda s: F.when(enough(s), s).otherwise(once(every, lambda e: F.when(F.size(e) > 0, e).otherwise(single))))
 
     return F.array_sort(
         F.array_distinct(F.transform(once(marked, chains), lambda c: F.hash(F.replace(c, F.lit(" |"), F.lit("")))))
