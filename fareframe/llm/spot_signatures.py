@@ -3,8 +3,8 @@
 Running text is full of common words such as "the" or "und", while menus and listings are not.  Each
 common word is an anchor: the chain of the next content words after it, common ones skipped, is a
 spot signature.  A document's fingerprint is the set of its signatures, and two documents are as
-alike as their sets overlap (Jaccard).  Sets of different size can't be more alike than the sizes
-allow, so they are compared only within a range of size classes.
+alike as their sets overlap (Jaccard).  Only given pairs are compared; there is no search for all
+close pairs.
 
 Everything runs as Spark expressions.
 
@@ -76,13 +76,12 @@ def as_text(found: Column) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
-def likeness(one: Column, other: Column, at_least: float = 0.0) -> Column:
-    """Jaccard similarity of two sets of signatures; 0 where it can't reach ``at_least``."""
-    small, large = F.least(F.size(one), F.size(other)), F.greatest(F.size(one), F.size(other))
+def likeness(one: Column, other: Column) -> Column:
+    """Jaccard similarity of two sets of signatures."""
     shared = F.size(F.array_intersect(one, other))
     return (
         F.when(one == other, 1.0)
-        .when((small == 0) | (small < large * at_least), 0.0)
+        .when((F.size(one) == 0) | (F.size(other) == 0), 0.0)
         .otherwise(shared / (F.size(one) + F.size(other) - shared))
     )
 
