@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareframe.llm import html_text, katz, mixing, packing, secret_scan, segment_search, simhash, spot_signatures, toxicity, warc
+from fareframe.llm import html_text, infill, katz, merkle, mixing, packing, secret_scan, segment_search, simhash, spot_signatures, toxicity, warc
 from fareframe.sources.files import read_table_file
 from fareframe.sources.workspace import scratch_path
 
@@ -104,3 +104,41 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's digest and proof in a manifest by source, and whether a later copy still agrees.
+
+    In the copy, half of the documents have lost their line ends, as careless tools do.
+    """
+    docs = read_table_file(spark, data_dir, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copied = merkle.row_digest(*fields, F.replace("text", F.lit("\n"), F.lit("")))
+    leaves = docs.select("doc_id", "source", merkle.row_digest(*fields, F.col("text")).alias("leaf"), F.when(damaged, copied).alias("copied"))
+    proven = merkle.manifest(leaves, group="source", order="doc_id", leaf="leaf")
+    folded = merkle.proven_root(F.coalesce("row.copied", "row.leaf"), F.col("proof"))
+    return proven.select(
+        "row.doc_id",
+        "row.leaf",
+        "subroot",
+        "root",
+        merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document reordered for filling in the middle: how it was cut, and digests of both texts."""
+    docs = read_table_file(spark, data_dir, "documents").select("doc_id", "text")
+    cut = infill.fill_in_middle(docs, text="text", key="doc_id")
+    prefix_chars, middle_chars = infill.part_lengths(F.col("output"), F.col("form"))
+    return cut.select(
+        "row.doc_id",
+        "n",
+        "form",
+        prefix_chars.alias("prefix_chars"),
+        middle_chars.alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
