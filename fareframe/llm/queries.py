@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareframe.llm import html_text, infill, katz, merkle, mixing, packing, secret_scan, segment_search, simhash, spot_signatures, toxicity, warc
+from fareframe.llm import html_text, infill, katz, merkle, mixing, packing, quality, secret_scan, segment_search, simhash, spot_signatures, toxicity, warc
 from fareframe.sources.files import read_table_file
 from fareframe.sources.workspace import scratch_path
 
 #: Documents with this chance of being toxic, or a higher one, count as toxic.
 TOXIC_FROM = 0.3
+#: Documents with this chance of being good, or a higher one, count as good.
+GOOD_FROM = 0.5
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +144,12 @@ def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is of good quality, and whether its label was held out from learning."""
+    docs = read_table_file(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = quality.fit(docs, read_table_file(spark, data_dir, "labels").where(~held_out))
+    scores = docs.select("doc_id", held_out.alias("held_out"), quality.quality(F.col("text"), model).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
