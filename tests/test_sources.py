@@ -1,4 +1,4 @@
-"""Option builders of the JDBC jobs and the shared scratch space; no database is started."""
+"""Column types of database tables and the shared scratch space; no database is started."""
 
 from __future__ import annotations
 
@@ -10,14 +10,6 @@ from fareframe.sources import jdbc
 from fareframe.sources.workspace import checkpoint_root, fresh_table_name, scratch_path
 
 
-def test_range_read_options_split_the_table():
-    options = jdbc.range_read_options("jdbc:x://db/trips", "trips", "pickup_datetime", "2022-01-01", "2022-12-31", 64)
-    assert options["partitionColumn"] == "pickup_datetime"
-    assert options["numPartitions"] == "64"
-    assert options["lowerBound"] == "2022-01-01" and options["upperBound"] == "2022-12-31"
-    assert options["preferTimestampNTZ"] == "true"
-
-
 def created_types(spark, schema, column_types):
     """The column types of the table that Spark would create in PostgreSQL; no database is asked."""
     jvm = spark._jvm
