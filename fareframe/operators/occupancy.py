@@ -9,7 +9,8 @@ _HOUR = 3_600_000_000
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def _micros(ts: str) -> Column:
+def wall_clock_micros(ts: str) -> Column:
+    """A wall-clock time as a number of microseconds."""
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), F.col(ts))
 
 
@@ -26,7 +27,7 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
     """
     hours = (
         trips.where(F.col("dropoff_datetime") > F.col("pickup_datetime"))
-        .select(_micros("pickup_datetime").alias("start"), _micros("dropoff_datetime").alias("end"))
+        .select(wall_clock_micros("pickup_datetime").alias("start"), wall_clock_micros("dropoff_datetime").alias("end"))
         .select(
             "start",
             "end",
