@@ -1,8 +1,9 @@
-"""Trips as a flow between zones, and how central each zone is in it."""
+"""Trips as a flow between zones: how central each zone is in it, and how many routes it takes."""
 
 from __future__ import annotations
 
 import math
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -55,3 +56,34 @@ def zone_flow_ranking(trips: DataFrame, damping: float = 0.85, error: float = 1e
         if seen.get["change"] * damping <= least * (1 - damping):
             break
     return scores
+
+
+def daily_routes(trips: DataFrame) -> DataFrame:
+    """For each pickup date its ``trips``, and a sketch of its different ``routes`` of at most about 16 kB.
+
+    Sketches of several dates can be merged; a route taken on more than one of them counts once.
+    """
+    pickup, dropoff = (F.col(name).cast("long") for name in ("pickup_location_id", "dropoff_location_id"))
+    return (
+        trips.where(F.col("pickup_datetime").isNotNull())
+        .groupBy(F.to_date("pickup_datetime").alias("pickup_date"))
+        .agg(F.count("*").alias("trips"), F.hll_sketch_agg(F.shiftleft(pickup, 32) + dropoff, F.lit(14)).alias("routes"))
+    )
+
+
+def merged_routes() -> list[Column]:
+    """Aggregates over rows of ``daily_routes``: their trips, and about how many different routes they took."""
+    return [F.sum("trips").alias("trips"), F.hll_sketch_estimate(F.hll_union_agg("routes")).alias("routes_estimate")]
+
+
+def routes_by_period(days: DataFrame) -> DataFrame:
+    """Trips and different routes per calendar month, quarter and year, from rows of ``daily_routes``."""
+    periods = [
+        F.struct(F.lit(kind).alias("period_kind"), F.trunc("pickup_date", kind).alias("period_start")) for kind in ("month", "quarter", "year")
+    ]
+    return days.select("trips", "routes", F.inline(F.array(*periods))).groupBy("period_kind", "period_start").agg(*merged_routes())
+
+
+def routes_between(days: DataFrame, first: date, last: date) -> DataFrame:
+    """Trips and different routes from ``first`` to ``last``, both included, from rows of ``daily_routes``."""
+    return days.where(F.col("pickup_date").between(first, last)).agg(*merged_routes())

@@ -7,7 +7,7 @@ with one row per column or kind are produced by unpivoting the single aggregate
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -141,3 +141,17 @@ def hourly_profile(trips: DataFrame, ts: str = "pickup_datetime") -> DataFrame:
         F.coalesce(F.sum(cents(F.col("total_amount"))), F.lit(0)).cast("double").alias("total_amount"),
         F.avg("trip_duration").alias("avg_trip_duration"),
     )
+
+
+def subtotals(trips: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
+    """Trips and exact revenue by every subset of the ``dimensions``, up to the grand total.
+
+    ``dimensions`` names each column with the flag that is true where the row covers all of its values,
+    so a subtotal can be told from rows without a value.  Trips are totalled by all dimensions first, so
+    the subtotals are built from that small table and not from copies of the trips.
+    """
+    finest = trips.groupBy(*dimensions).agg(F.count(F.lit(1)).alias("trips"), F.sum(cents(F.col("total_amount"))).alias("total_amount"))
+    covers_all = [(F.grouping(name) == 1).alias(flag) for name, flag in dimensions.items()]
+    revenue = F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double")
+    totals = finest.cube(*dimensions).agg(*covers_all, F.sum("trips").alias("trips"), revenue.alias("total_amount"))
+    return totals.select(*dimensions, *dimensions.values(), "trips", "total_amount")

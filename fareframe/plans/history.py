@@ -14,7 +14,7 @@ from fareframe.operators.series import cents
 from fareframe.plans.ingest import INGEST_LEGACY_TRIP_FILES_SQL, INGEST_TRIP_FILES_SQL, converted_rows, split_by_rules
 from fareframe.sources import tables
 from fareframe.sources.files import read_table_file
-from fareframe.sources.workspace import fresh_table_name
+from fareframe.sources.workspace import fresh_table_name, materialize
 
 TRIP_HISTORY_SQL = f"""
 SELECT DISTINCT *, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month
@@ -50,13 +50,17 @@ FROM m LEFT JOIN m p ON p.pickup_month = m.pickup_month - INTERVAL 1 YEAR
 """
 
 
+def pickup_month() -> Column:
+    """The first day of the pickup's month."""
+    return F.trunc(F.to_date("pickup_datetime"), "MM")
+
+
 def distinct_trips(*sources: DataFrame) -> DataFrame:
     """Each trip of ``sources`` (frames with the trip table's columns) once, with its ``pickup_month``."""
     every_trip = sources[0].select(*TRIP_TABLE_COLUMNS)
     for source in sources[1:]:
         every_trip = every_trip.unionByName(source.select(*TRIP_TABLE_COLUMNS))
-    month = F.trunc(F.to_date("pickup_datetime"), "MM")
-    return every_trip.distinct().withColumn("pickup_month", month)
+    return every_trip.distinct().withColumn("pickup_month", pickup_month())
 
 
 def write_by_month(history: DataFrame, table: str) -> DataFrame:
@@ -68,6 +72,41 @@ def write_by_month(history: DataFrame, table: str) -> DataFrame:
     return history.sparkSession.table(table)
 
 
+def add_to_history(delivered: DataFrame, table: str) -> DataFrame:
+    """Add the trips of ``delivered`` that the history in ``table`` lacks; returns what changed per month.
+
+    Only months with delivered trips are compared, and new trips go to new files beside the stored ones,
+    all at once when the last is written.  So other months stay as they are, a failed run leaves the history
+    as it was, and a second run with the same trips adds nothing.
+    """
+    spark = delivered.sparkSession
+
+    def per_month(trips: DataFrame, name: str) -> DataFrame:
+        return materialize(trips.groupBy("pickup_month").agg(F.count("*").alias(name)))
+
+    before = per_month(spark.table(table), "trips_before")
+    arrived = per_month(delivered.select(pickup_month().alias("pickup_month")), "delivered_rows")
+    months = [row["pickup_month"] for row in arrived.collect()]
+    stored = spark.table(table).where(F.col("pickup_month").isin([m for m in months if m]) | (F.col("pickup_month").isNull() & F.lit(None in months)))
+    missing = copies_on_each_side(delivered, stored).where("_stored = 0").select(*TRIP_TABLE_COLUMNS, pickup_month().alias("pickup_month"))
+    missing.hint("rebalance", F.col("pickup_month")).write.mode("append").partitionBy("pickup_month").format("parquet").saveAsTable(table)
+    after = per_month(spark.table(table), "trips_after")
+
+    counts = before.unionByName(arrived, allowMissingColumns=True).unionByName(after, allowMissingColumns=True)
+    before, arrived, after = (F.coalesce(F.sum(name), F.lit(0)) for name in ("trips_before", "delivered_rows", "trips_after"))
+    return counts.groupBy("pickup_month").agg(
+        before.alias("trips_before"), arrived.alias("delivered_rows"), (after - before).alias("trips_added"), after.alias("trips_after")
+    )
+
+
+def update_trip_history(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Add the trip files of both layouts in ``data_dir`` to the history in ``table``; bad older rows are quarantined."""
+    accepted, rejected = split_by_rules(read_table_file(spark, data_dir, "trip_records_legacy"))
+    tables.replace(rejected, fresh_table_name(spark, "trip_history_quarantine"))
+    delivered = converted_rows(read_table_file(spark, data_dir, "trip_records"))
+    return add_to_history(delivered.unionByName(accepted), table)
+
+
 def _history_sources(spark: SparkSession, data_dir: str) -> tuple[list[DataFrame], DataFrame]:
     """Trips of all tables and file layouts, and the older files' rows that cannot be converted."""
     accepted, rejected = split_by_rules(read_table_file(spark, data_dir, "trip_records_legacy"))
@@ -82,19 +121,24 @@ def consolidate_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_by_month(distinct_trips(*sources), fresh_table_name(spark, "trip_history"))
 
 
-def load_differences(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per pickup date: rows on each side, copies delivered but not stored, and copies stored beyond those."""
+def copies_on_each_side(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each distinct trip with how often it is ``_delivered`` and ``_stored``."""
     sides = [
         df.select(*TRIP_TABLE_COLUMNS, F.lit(a).alias("_delivered"), F.lit(b).alias("_stored"))
         for df, a, b in ((delivered, 1, 0), (stored, 0, 1))
     ]
-    copies = (
+    return (
         sides[0]
         .unionByName(sides[1])
         .groupBy(*TRIP_TABLE_COLUMNS)
         .agg(F.sum("_delivered").alias("_delivered"), F.sum("_stored").alias("_stored"))
     )
 
+
+def load_differences(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per pickup date: rows on each side, copies delivered but not stored, and copies stored beyond those."""
+    copies = copies_on_each_side(delivered, stored)
+
     def beyond(more: str, less: str) -> Column:
         return F.sum(F.greatest(F.col(more) - F.col(less), F.lit(0)))
 

@@ -169,3 +169,21 @@ FROM w QUALIFY row_number() OVER (PARTITION BY day ORDER BY trips DESC, moment)
 def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the most cleaned trips under way at the same moment and when that was."""
     return daily_peaks(clean_trip_rows(read_trips(spark, data_dir)))
+
+
+REVENUE_SUBTOTALS_SQL = """
+WITH m AS (SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, pickup_location_id, payment_type,
+                  CASE WHEN CAST(total_amount AS VARCHAR) <> 'nan' THEN CAST(total_amount AS DECIMAL(18, 2)) END AS amount
+           FROM taxi_trips)
+SELECT pickup_month, pickup_location_id, payment_type, grouping(pickup_month) = 1 AS all_months,
+       grouping(pickup_location_id) = 1 AS all_zones, grouping(payment_type) = 1 AS all_payment_types,
+       count(*) AS trips, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS total_amount
+FROM m GROUP BY CUBE (pickup_month, pickup_location_id, payment_type)
+"""
+
+
+def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and trips by pickup month, pickup zone and payment type, with every subtotal and the grand total."""
+    trips = read_trips(spark, data_dir).withColumn("pickup_month", F.trunc(F.to_date("pickup_datetime"), "MM"))
+    flags = {"pickup_month": "all_months", "pickup_location_id": "all_zones", "payment_type": "all_payment_types"}
+    return P.subtotals(trips, flags)

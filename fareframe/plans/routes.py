@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareframe.operators import flows, matching
+from fareframe.sources import tables
 from fareframe.sources.files import read_table_file
+from fareframe.sources.workspace import fresh_table_name
 
 LAST_FARE_BEFORE_TRIP_SQL = """
 SELECT t.trip_id, t.pickup_datetime, t.fare_amount, p.trip_id AS previous_trip_id,
@@ -43,3 +45,9 @@ def last_fare_before_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_recorded_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that repeat an earlier loaded one except for small differences in time and amount."""
     return matching.recorded_twice(read_table_file(spark, data_dir, "loaded_trips"))
+
+
+def distinct_routes_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different routes trips took per month, quarter and year, from stored daily summaries."""
+    days = flows.daily_routes(read_table_file(spark, data_dir, "taxi_trips"))
+    return flows.routes_by_period(tables.replace(days, fresh_table_name(spark, "daily_routes")))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import os
 from datetime import date, datetime
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ import pytest
 from fareframe.functions.schema import TRIP_TABLE_COLUMNS, TRIP_TABLE_SCHEMA
 from fareframe.operators.occupancy import daily_peaks
 from fareframe.plans import cleaning, fares, history, profiles
+from fareframe.sources.workspace import fresh_table_name
 from tests.conftest import assert_same_rows, duck, scale_dir
 
 CASES = {
@@ -18,6 +21,7 @@ CASES = {
     "reconcile": (history.reconcile_trip_load, history.TRIP_LOAD_RECONCILIATION_SQL),
     "year_over_year": (history.revenue_year_over_year, history.REVENUE_YEAR_OVER_YEAR_SQL),
     "peaks": (profiles.peak_trips_under_way, profiles.PEAK_TRIPS_UNDER_WAY_SQL),
+    "subtotals": (profiles.revenue_subtotals, profiles.REVENUE_SUBTOTALS_SQL),
 }
 
 
@@ -101,3 +105,41 @@ def test_no_estimate_without_pickup_distance_or_model(spark):
     assert [r.estimated_fare for r in fares.with_estimated_fare(rows, model).collect()] == [4.0, None, None, None, None]
     none = fares.fit_fares(cleaning.clean_trip_rows(rows.limit(0)))
     assert {r.estimated_fare for r in fares.with_estimated_fare(rows, none).collect()} == {None}
+
+
+def files_of(spark, table):
+    """The table's data files by month folder, with their times of change."""
+    found = {}
+    for path in spark.table(table).inputFiles():
+        path = unquote(urlparse(path).path)
+        found.setdefault(os.path.basename(os.path.dirname(path)), set()).add((path, os.stat(path).st_mtime_ns))
+    return found
+
+
+def test_new_trips_join_the_history_once(spark):
+    def at(month, fare=1.0, day=5):
+        return {"pickup_datetime": month and datetime(2024, month, day), "fare_amount": fare}
+
+    table = fresh_table_name(spark, "history")
+    history.write_by_month(history.distinct_trips(trips(spark, at(1), at(1, 2.0), at(2), at(None), at(3, math.nan))), table)
+    stored = files_of(spark, table)
+    delivered = trips(spark, at(1), at(1, 3.0), at(1, 3.0), at(3, math.nan), at(4), at(None, 9.0))
+    january, march, april, february = date(2024, 1, 1), date(2024, 3, 1), date(2024, 4, 1), date(2024, 2, 1)
+    report = {tuple(row) for row in history.add_to_history(delivered, table).collect()}
+    assert report == {(None, 1, 1, 1, 2), (january, 2, 3, 1, 3), (february, 1, 0, 0, 1), (march, 1, 1, 0, 1), (april, 0, 1, 1, 1)}
+    spark.catalog.refreshTable(table)
+    updated = files_of(spark, table)
+    assert all(updated[month] == stored[month] for month in ("pickup_month=2024-02-01", "pickup_month=2024-03-01"))
+
+    again = history.add_to_history(delivered, table)
+    assert again.agg({"trips_added": "sum"}).first()[0] == 0 and again.count() == 5
+    spark.catalog.refreshTable(table)
+    assert files_of(spark, table) == updated
+
+
+def test_updated_history_holds_all_inputs(spark, sf0001):
+    table = fresh_table_name(spark, "history")
+    stored = [spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("taxi_trips", "loaded_trips")]
+    history.write_by_month(history.distinct_trips(*stored), table)
+    history.update_trip_history(spark, sf0001, table)
+    assert_same_rows(spark.table(table).collect(), duck(sf0001).execute(history.TRIP_HISTORY_SQL).fetchall())

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 
-from fareframe.operators.flows import zone_flow_ranking
+from fareframe.operators.flows import daily_routes, routes_between, zone_flow_ranking
 from fareframe.operators.matching import last_trip_before, recorded_twice
 from fareframe.plans import routes
 from tests.conftest import assert_same_rows, duck, scale_dir
@@ -120,3 +120,30 @@ def test_trips_loaded_very_often_are_compared_once(spark):
     found = recorded_twice(trips)
     assert found.count() == 49_999 and [tuple(r) for r in found.select("earlier_trip_id").distinct().collect()] == [(0,)]
     assert "CartesianProduct" not in found._jdf.queryExecution().toString()
+
+
+PERIODS_SQL = """
+SELECT kind, CAST(date_trunc(kind, pickup_datetime) AS DATE) AS start, count(*) AS trips,
+       count(DISTINCT (pickup_location_id, dropoff_location_id)) AS routes
+FROM taxi_trips, (VALUES ('month'), ('quarter'), ('year')) kinds(kind)
+WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2
+"""
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_different_routes_are_estimated_closely(spark, scale):
+    exact = {row[:2]: row[2:] for row in duck(scale_dir(scale)).execute(PERIODS_SQL).fetchall()}
+    found = {tuple(row)[:2]: tuple(row)[2:] for row in routes.distinct_routes_by_period(spark, scale_dir(scale)).collect()}
+    assert found.keys() == exact.keys()
+    for period, (trips, estimate) in found.items():
+        assert trips == exact[period][0] and abs(estimate - exact[period][1]) <= max(1, 0.05 * exact[period][1])
+
+
+def test_any_range_of_dates_is_answered_from_summaries(spark, sf001, tmp_path):
+    daily_routes(spark.read.parquet(f"{sf001}/taxi_trips.parquet")).write.parquet(str(tmp_path / "days"))
+    days = spark.read.parquet(str(tmp_path / "days"))
+    trips, estimate = routes_between(days, date(2022, 2, 10), date(2022, 5, 3)).first()
+    where = "CAST(pickup_datetime AS DATE) BETWEEN DATE '2022-02-10' AND DATE '2022-05-03'"
+    sql = f"SELECT count(*), count(DISTINCT (pickup_location_id, dropoff_location_id)) FROM taxi_trips WHERE {where}"
+    exact = duck(sf001).execute(sql).fetchone()
+    assert trips == exact[0] and abs(estimate - exact[1]) <= 0.05 * exact[1]
