@@ -5,6 +5,7 @@
     python -m fareframe ingest SOURCE_PATH TABLE
     python -m fareframe ingest-new-files LANDING_FOLDER TABLE_FOLDER CHECKPOINT
     python -m fareframe refresh NEW_FILES TRIP_TABLE CLEANED_TABLE TREND_TABLE
+    python -m fareframe update-history DATA_DIR HISTORY_TABLE
     python -m fareframe add-feature-columns TABLE
     python -m fareframe backfill TABLE
 
@@ -22,7 +23,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from fareframe.plans import cleaning, ingest, profiles, refresh, streams, trends
+from fareframe.plans import cleaning, fares, history, ingest, profiles, refresh, routes, streams, trends, zones
 from fareframe.streaming.ingest import ingest_new_files
 
 JOBS = {
@@ -57,6 +58,19 @@ JOBS = {
     "duplicate_trip_rows": profiles.duplicate_trip_rows,
     "payment_mix_by_month": profiles.payment_mix_by_month,
     "hourly_demand_profile": profiles.hourly_demand_profile,
+    "peak_trips_under_way": profiles.peak_trips_under_way,
+    "revenue_subtotals": profiles.revenue_subtotals,
+    "estimate_fares": fares.estimate_fares,
+    "consolidate_trip_history": history.consolidate_trip_history,
+    "reconcile_trip_load": history.reconcile_trip_load,
+    "revenue_year_over_year": history.revenue_year_over_year,
+    "trip_value_drift": history.trip_value_drift,
+    "zone_flow_ranking": routes.zone_flow_ranking,
+    "last_fare_before_trip": routes.last_fare_before_trip,
+    "trips_recorded_twice": routes.trips_recorded_twice,
+    "distinct_routes_by_period": routes.distinct_routes_by_period,
+    "forecast_zone_demand": zones.forecast_zone_demand,
+    "revenue_level_shifts": zones.revenue_level_shifts,
     "ingest_trip_files": ingest.ingest_trip_files,
     "ingest_legacy_trip_files": ingest.ingest_legacy_trip_files,
     "legacy_trip_quarantine": ingest.legacy_trip_quarantine,
@@ -66,6 +80,7 @@ JOBS = {
     "stream_ingest_trip_files": streams.stream_ingest_trip_files,
     "stream_daily_revenue": streams.stream_daily_revenue,
     "stream_trip_features": streams.stream_trip_features,
+    "stream_busy_periods": streams.stream_busy_periods,
 }
 
 
@@ -100,6 +115,10 @@ def main(argv: list[str] | None = None) -> int:
     rebuild.add_argument("cleaned_table")
     rebuild.add_argument("trend_table")
 
+    history_update = commands.add_parser("update-history", help="add trip files of both layouts to the stored history")
+    history_update.add_argument("data_dir")
+    history_update.add_argument("history_table")
+
     for name, text in (
         ("add-feature-columns", "add the four feature columns to a trip table where absent"),
         ("backfill", "compute the four feature columns for every row of a trip table"),
@@ -120,6 +139,8 @@ def main(argv: list[str] | None = None) -> int:
         ingest_new_files(spark, args.landing_folder, args.table_folder, args.checkpoint)
     elif args.command == "refresh":
         refresh.refresh_trip_analytics(spark, args.new_files, args.trip_table, args.cleaned_table, args.trend_table)
+    elif args.command == "update-history":
+        history.update_trip_history(spark, args.data_dir, args.history_table).show(1000)
     elif args.command == "add-feature-columns":
         refresh.add_feature_columns(spark, args.table)
     else:

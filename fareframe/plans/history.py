@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareframe.functions.schema import TRIP_TABLE_COLUMNS
+from fareframe.operators.drift import value_drift
 from fareframe.operators.series import cents
+from fareframe.plans.cleaning import MEASURE_COLUMNS
 from fareframe.plans.ingest import INGEST_LEGACY_TRIP_FILES_SQL, INGEST_TRIP_FILES_SQL, converted_rows, split_by_rules
 from fareframe.sources import tables
 from fareframe.sources.files import read_table_file
@@ -38,6 +40,21 @@ SELECT CAST(pickup_datetime AS DATE) AS pickup_date, CAST(sum(delivered) AS BIGI
 FROM copies GROUP BY 1
 """
 
+TRIP_VALUE_DRIFT_SQL = f"""
+WITH v AS (
+  SELECT column_name, side, CASE WHEN CAST(value AS VARCHAR) <> 'nan' THEN value END AS value FROM (
+    SELECT 1 AS side, {", ".join(MEASURE_COLUMNS)} FROM ({INGEST_TRIP_FILES_SQL}) files
+    UNION ALL SELECT 0, {", ".join(MEASURE_COLUMNS)} FROM taxi_trips) both_sides
+  UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(MEASURE_COLUMNS)}))),
+n AS (SELECT column_name, count(value) FILTER (side = 1) AS a, count(value) FILTER (side = 0) AS b,
+             count(*) FILTER (side = 1) AS rows_a, count(*) FILTER (side = 0) AS rows_b FROM v GROUP BY 1),
+g AS (SELECT column_name, value, sum(count(*) FILTER (side = 1)) OVER w AS a, sum(count(*) FILTER (side = 0)) OVER w AS b
+      FROM v WHERE value IS NOT NULL GROUP BY 1, 2 WINDOW w AS (PARTITION BY column_name ORDER BY value))
+SELECT column_name, n.a AS delivered_values, n.b AS stored_values, (rows_a - n.a) / rows_a AS delivered_missing_share,
+       (rows_b - n.b) / rows_b AS stored_missing_share, max(abs(g.a / n.a - g.b / n.b)) AS largest_gap
+FROM n LEFT JOIN g USING (column_name) GROUP BY ALL
+"""
+
 REVENUE_YEAR_OVER_YEAR_SQL = f"""
 WITH m AS (
   SELECT pickup_month, count(*) AS trips,
@@ -156,6 +173,12 @@ def reconcile_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_differences(delivered, read_table_file(spark, data_dir, "taxi_trips"))
 
 
+def trip_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the values in delivered trip files have moved from those in the trip table, per column."""
+    delivered = converted_rows(read_table_file(spark, data_dir, "trip_records"))
+    return value_drift(delivered, read_table_file(spark, data_dir, "taxi_trips"), MEASURE_COLUMNS)
+
+
 def yearly_change(history: DataFrame) -> DataFrame:
     """Trips and revenue per month of ``history``, next to the same month a year earlier."""
     months = (

@@ -14,6 +14,7 @@ from fareframe.plans.ingest import INGEST_TRIP_FILES_SQL
 from fareframe.sources.workspace import scratch_path
 from fareframe.streaming.aggregates import read_folder, start_daily_revenue, start_trip_features
 from fareframe.streaming.ingest import ingest_new_files, read_trip_table
+from fareframe.streaming.periods import start_busy_periods
 from fareframe.streaming.sources import trip_file_stream
 
 # A stream reads folders; as a pattern, the path may also be a single file.
@@ -36,6 +37,18 @@ STREAM_TRIP_FEATURES_SQL = CLEANED_TRIPS_SQL.replace(
 ).replace("FROM f)", "FROM c)")
 
 
+STREAM_BUSY_PERIODS_SQL = """
+WITH t AS (SELECT PULocationID AS zone, tpep_pickup_datetime AS moment,
+                  CASE WHEN CAST(total_amount AS VARCHAR) <> 'nan' THEN CAST(total_amount AS DECIMAL(18, 2)) END AS amount FROM trip_records),
+s AS (SELECT *, CASE WHEN moment <= lag(moment) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+      FROM t WINDOW w AS (PARTITION BY zone ORDER BY moment)),
+p AS (SELECT *, sum(begins) OVER (PARTITION BY zone ORDER BY moment ROWS UNBOUNDED PRECEDING) AS period FROM s)
+SELECT zone AS pickup_location_id, min(moment) AS period_start, max(moment) AS period_end, count(*) AS trips,
+       CAST(coalesce(sum(amount), 0) AS DOUBLE) AS total_amount
+FROM p GROUP BY zone, period
+"""
+
+
 def stream_ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trip source files into a new typed trip table folder and return its rows."""
     table = scratch_path(spark, "streamed-trips")
@@ -67,3 +80,11 @@ def stream_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return read_folder(spark, table)
+
+
+def stream_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken periods of demand per pickup zone over the streamed source files, after all have arrived."""
+    result = scratch_path(spark, "busy-periods")
+    source = trip_file_stream(spark, f"{data_dir}/{SOURCE_PATTERN}")
+    start_busy_periods(source, result, scratch_path(spark, "busy-periods-checkpoint"), available_now=True).awaitTermination()
+    return read_folder(spark, result)

@@ -19,6 +19,9 @@ from fareframe.functions.schema import TRIP_TABLE_SCHEMA, ddl
 # Table property of folders that a stream writes; their readers see only what the stream committed.
 STREAMED = "fareframe.streamed"
 
+# Spark's setting that makes the catalog list the partitions of a table.
+CATALOG_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
+
 FEATURE_SCHEMA = T.StructType(
     [
         T.StructField("trip_duration", T.DoubleType()),
@@ -65,17 +68,28 @@ def append(df: DataFrame, table: str) -> None:
 def replace(df: DataFrame, table: str) -> DataFrame:
     """Replace ``table`` with the rows and schema of ``df`` (also when empty).
 
-    The new table is written in full before it takes the name, so a failed write leaves the old one.
+    The new table is written in full before it takes the name, so a failed write leaves the old one.  It is
+    partitioned by the columns that the old one was, as far as ``df`` has them.
     """
     spark = df.sparkSession
     new, old = (f"{table}_{part}_{uuid.uuid4().hex[:8]}" for part in ("new", "old"))
-    df.write.format("parquet").saveAsTable(new)
     existed = spark.catalog.tableExists(table)
+    partitions = [c.name for c in spark.catalog.listColumns(table) if c.isPartition] if existed else []
+    folders = [name for name in partitions if name in df.columns]
+    # Spark's in-memory catalog does not move the partitions of a table that is renamed.  So it gets no list of
+    # the new ones, and the old table goes first; such a catalog does not outlive a failed job anyway.
+    stays = bool(partitions) and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    listed = spark.conf.get(CATALOG_PARTITIONS)
+    spark.conf.set(CATALOG_PARTITIONS, "false" if stays else listed)
+    try:
+        writer = df.hint("rebalance", *map(F.col, folders)).write.partitionBy(*folders) if folders else df.write
+        writer.format("parquet").saveAsTable(new)
+    finally:
+        spark.conf.set(CATALOG_PARTITIONS, listed)
     if existed:
-        spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
+        spark.sql(f"DROP TABLE {table}" if stays else f"ALTER TABLE {table} RENAME TO {old}")
     spark.sql(f"ALTER TABLE {new} RENAME TO {table}")
-    if existed:
-        spark.sql(f"DROP TABLE {old}")
+    spark.sql(f"DROP TABLE IF EXISTS {old}")
     return spark.table(table)
 
 

@@ -50,6 +50,12 @@ def scratch_path(spark: SparkSession, stem: str) -> str:
     return f"{root}/{stem}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder of results that the caller wrote itself and no longer needs."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 def work_database(spark: SparkSession) -> str:
     """A database for job output tables, created once per application in the checkpoint folder."""
     app = spark.sparkContext.applicationId

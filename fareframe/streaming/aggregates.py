@@ -11,6 +11,8 @@ the file sink, whose commit log makes the appends exactly-once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,7 @@ from fareframe.functions.features import add_trip_features
 from fareframe.functions.schema import map_source_names, payment_code
 from fareframe.operators.cleaning import CLEANING_COLUMNS, complete
 from fareframe.operators.series import cents
+from fareframe.sources.workspace import remove_folder
 from fareframe.streaming.sources import trigger_options
 
 
@@ -31,22 +34,25 @@ def daily_revenue_state(trips: DataFrame) -> DataFrame:
     )
 
 
-def start_daily_revenue(
-    source: DataFrame,
+def start_running_result(
+    totals: DataFrame,
+    result: Callable[[DataFrame], DataFrame],
     result_folder: str,
     checkpoint: str,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``result_folder`` equal to the running daily totals of the ``source`` stream."""
-    totals = daily_revenue_state(map_source_names(source))
+    """Keep ``result_folder`` equal to ``result`` of the running aggregates ``totals``.
+
+    Of the versions that this run writes, the last two stay, so that a reader can finish with the one before.
+    """
+    versions: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "pickup_date",
-            "trips",
-            F.coalesce(F.col("_revenue"), F.lit(0)).cast("double").alias("total_amount"),
-        ).write.mode("overwrite").parquet(f"{result_folder}/version={batch_id}")
+        versions.append(f"{result_folder}/version={batch_id}")
+        result(batch).write.mode("overwrite").parquet(versions[-1])
+        while len(versions) > 2:
+            remove_folder(batch.sparkSession, versions.pop(0))
 
     return (
         totals.writeStream.outputMode("complete")
@@ -57,6 +63,22 @@ def start_daily_revenue(
     )
 
 
+def start_daily_revenue(
+    source: DataFrame,
+    result_folder: str,
+    checkpoint: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep ``result_folder`` equal to the running daily totals of the ``source`` stream."""
+    totals = daily_revenue_state(map_source_names(source))
+
+    def result(totals: DataFrame) -> DataFrame:
+        return totals.select("pickup_date", "trips", F.coalesce(F.col("_revenue"), F.lit(0)).cast("double").alias("total_amount"))
+
+    return start_running_result(totals, result, result_folder, checkpoint, available_now, processing_time)
+
+
 def trip_feature_rows(source: DataFrame) -> DataFrame:
     """Complete rows of a source stream (or frame) with the four trip features."""
     mapped = map_source_names(source).withColumn("payment_type", payment_code(F.col("payment_type")))

@@ -29,6 +29,15 @@ def test_failed_replacement_keeps_the_table(spark):
     assert tables.replace(spark.range(3), table).count() == 3
 
 
+def test_replaced_tables_stay_partitioned(spark, sf0001):
+    table = fresh_table_name(spark, "by_vendor")
+    spark.read.parquet(f"{sf0001}/taxi_trips.parquet").write.partitionBy("vendor_id").saveAsTable(table)
+    rows = spark.table(table).count()
+    assert tables.backfill_features(spark, table).where("time_of_day is not null").count() > 0.9 * rows
+    assert [c.name for c in spark.catalog.listColumns(table) if c.isPartition] == ["vendor_id"]
+    assert spark.table(table).count() == rows
+
+
 def test_late_files_with_old_times_are_loaded(spark, sf0001, tmp_path):
     landing, table, progress = (str(tmp_path / part) for part in ("landing", "table", "progress"))
     source = spark.read.parquet(f"{sf0001}/trip_records.parquet")

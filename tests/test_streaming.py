@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 import tempfile
 import time
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from fareframe.operators.series import daily_revenue
-from fareframe.plans import ingest
+from fareframe.plans import ingest, streams
 from fareframe.streaming.aggregates import read_folder, start_daily_revenue, start_trip_features
 from fareframe.streaming.ingest import ingest_new_files, read_trip_table, start_trip_file_ingest
+from fareframe.streaming.periods import start_busy_periods
 from fareframe.streaming.sources import trip_file_stream
-from tests.conftest import counts
+from tests.conftest import assert_same_rows, counts, duck
 
 
 def _split_into_files(spark, data_dir, n):
@@ -108,3 +110,38 @@ def test_value_that_does_not_fit_stops_the_stream(spark, sf0001):
     with pytest.raises(StreamingQueryException):
         ingest_new_files(spark, landing, table, checkpoint)
     assert not os.path.exists(table) or read_trip_table(spark, table).count() == 0
+
+
+def test_busy_periods_are_corrected_by_late_rows(spark, tmp_path):
+    """Made-up pickups of zone 5; each file closes or leaves a gap in what came before."""
+    landing, result, checkpoint = (str(tmp_path / part) for part in ("landing", "result", "checkpoint"))
+
+    def arrive(*minutes):
+        rows = [(5, datetime(2023, 3, 1, 9) + timedelta(minutes=m), 1.5) for m in minutes]
+        schema = "PULocationID long, tpep_pickup_datetime timestamp_ntz, total_amount double"
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        start_busy_periods(trip_file_stream(spark, landing), result, checkpoint, available_now=True).awaitTermination()
+        found = read_folder(spark, result).orderBy("period_start").collect()
+        start = datetime(2023, 3, 1, 9)
+        return [((r.period_start - start).seconds // 60, (r.period_end - start).seconds // 60, r.trips, r.total_amount) for r in found]
+
+    assert arrive(0, 30, 61) == [(0, 30, 2, 3.0), (61, 61, 1, 1.5)]  # exactly 30 minutes still join, 31 do not
+    assert arrive(120, 0) == [(0, 30, 3, 4.5), (61, 61, 1, 1.5), (120, 120, 1, 1.5)]
+    assert arrive(45) == [(0, 61, 5, 7.5), (120, 120, 1, 1.5)]  # a late row joins two periods
+    assert arrive(91) == [(0, 120, 7, 10.5)]
+    start_busy_periods(trip_file_stream(spark, landing), result, checkpoint, available_now=True).awaitTermination()
+    assert read_folder(spark, result).agg(F.sum("trips")).first()[0] == 7  # a restart counts nothing twice
+
+
+def test_busy_periods_match_sql(spark, sf001, odd):
+    for data_dir in (sf001, odd):
+        expected = duck(data_dir).execute(streams.STREAM_BUSY_PERIODS_SQL).fetchall()
+        assert_same_rows(streams.stream_busy_periods(spark, data_dir).collect(), expected)
+
+
+def test_old_versions_of_a_running_result_go(spark, sf0001, tmp_path):
+    source = str(tmp_path / "files")
+    ingest.read_table_file(spark, sf0001, "trip_records").repartition(4).write.parquet(source)
+    stream = trip_file_stream(spark, source, max_files_per_trigger=1)
+    start_daily_revenue(stream, str(tmp_path / "result"), str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+    assert len(os.listdir(tmp_path / "result")) == 2
