@@ -73,4 +73,6 @@ def revenue_levels(trips: DataFrame, first: date, last: date, shortest: int = 90
         )
 
     result = "pickup_location_id int, first_date date, last_date date, mean_amount double, change double"
-    return daily.groupBy("pickup_location_id").applyInPandas(of_zone, result)
+    # The rows are few but take long each, so they go to all cores instead of as many as their size asks for.
+    spread = daily.repartition(daily.sparkSession.sparkContext.defaultParallelism, "pickup_location_id")
+    return spread.groupBy("pickup_location_id").applyInPandas(of_zone, result)
