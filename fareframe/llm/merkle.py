@@ -193,7 +193,8 @@ def manifest(rows: DataFrame, group: str, order: str, leaf: str, levels: int = L
     has a text for each level, with ``*`` for the digest that is checked.  All of ``rows`` travels with
     the digests, so leave long texts out.
     """
-    leaves = rows.select(
+    # Sorting into ranges looks at the rows twice, so their digests are worked out and stored before.
+    leaves = save(rows, "manifest-leaves").select(
         F.col(group).cast("string").alias("tree"), F.col(order).alias("key"), F.col(leaf).alias("digest"), F.struct("*").alias("row")
     )
     rounds = climbed(placed(leaves, "key", "digest").drop("key"), levels)

@@ -8,10 +8,11 @@ emptiest ones are cut up to fill the others, and what is left over is cut at pow
 need no padding.  So no sequence is padded, nothing is shuffled, and a task holds a few thousand
 tokens besides the documents of one batch.
 
-Tokens are those of a byte-level BPE vocabulary.  A word is encoded once and then looked up.
+Tokens are those of a byte-level BPE vocabulary.  A word is encoded once and then looked up.  The marker
+``<|endoftext|>`` in a text is a token of its own.
 
-Defined cases: a null or empty text is one end token; repeated rows are packed each on their own;
-an empty table gives an empty result.
+Defined cases: a null or empty text is one end token; repeated rows are packed each on their own,
+and so are rows without an id; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from pyspark.sql import functions as F
 
 #: How byte-level BPE splits a text before it merges bytes.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: In a text, this is one token, which comes after all others.
+MARKER = "<|endoftext|>"
 END = b"\x00\x00\x00\x00"
 #: Words whose tokens a task keeps.
 KNOWN_WORDS = 400_000
@@ -60,7 +63,7 @@ class WordEncoder(dict):
 
 
 class TextEncoder:
-    """Token ids of a text, without special tokens."""
+    """Token ids of a text."""
 
     #: A single space between other characters is where two words part for certain.
     parting = re.compile(r"(?<=\S) (?=\S)")
@@ -69,8 +72,14 @@ class TextEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.first, self.further = WordEncoder(encoding, ""), WordEncoder(encoding, " ")
+        self.marker = len(ranks).to_bytes(4, "little")
 
     def __call__(self, text: str) -> bytes:
+        if MARKER in text:
+            return self.marker.join(map(self.ordinary, text.split(MARKER)))
+        return self.ordinary(text)
+
+    def ordinary(self, text: str) -> bytes:
         words = self.parting.split(text) if self.doubtful.search(text) else text.split(" ")
         further = self.further
         return self.first[words[0]] + b"".join([further[w] for w in words[1:]])
@@ -157,17 +166,21 @@ def pack(
         def rows() -> pd.DataFrame:
             done, packer.done = packer.done, []
             frame = pd.DataFrame(done, columns=names)
+            frame["doc_id"] = pd.Series([row[0] for row in done], dtype="Int64")
             return frame if with_ids else frame.assign(ids=None)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"].tolist()):
-                packer.add(doc_id, encode(text) + END)
+            for doc_id, has_id, text in zip(batch["doc_id"].tolist(), batch["has_id"].tolist(), batch["text"].tolist()):
+                packer.add(doc_id if has_id else None, encode(text) + END)
                 if len(packer.done) >= 20_000:
                     yield rows()
         packer.finish()
         yield rows()
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(packed, PIECES)
+    # A null among the ids would turn a batch of them into floating-point numbers.
+    doc_id = F.col("doc_id")
+    rows = docs.select(F.coalesce(doc_id, F.lit(0)).alias("doc_id"), doc_id.isNotNull().alias("has_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return rows.mapInPandas(packed, PIECES)
 
 
 def default_vocabulary() -> str:

@@ -10,7 +10,7 @@ work, which passes on the best scores of each query alone.
 
 Defined cases: null vectors and those holding nulls, NaN or infinities take no part; shorter vectors
 count as filled up with zeros; repeated ids are candidates each, and never match a query of their own
-id; ties go to the smaller id; with fewer candidates than asked for, all are returned; an empty table
+id; repeated queries are answered each; ties go to the smaller id; with fewer candidates than asked for, all are returned; an empty table
 gives an empty result.  Products are exact while they stay below 2^53.
 """
 
@@ -81,9 +81,12 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
     """
     rows = save(
-        vectors.where(F.col("vector").isNotNull()).select("vec_id", "vector", is_query.alias("is_query")), "vectors"
+        vectors.where(F.col("vector").isNotNull()).select(
+            "vec_id", "vector", is_query.alias("is_query"), F.monotonically_increasing_id().alias("row")
+        ),
+        "vectors",
     )
-    number, queries, width = rows.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("vector"))).first()
+    number, queries, width = rows.agg(F.count("*"), F.count_if("is_query"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
     blocks = {
         "query_block": max(1, math.ceil(queries / QUERIES_PER_BLOCK)),
         "block": max(1, math.ceil(number / CANDIDATES_PER_BLOCK)),
@@ -91,28 +94,28 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     def dealt(frame: DataFrame, by: str, to_all: str) -> DataFrame:
         return frame.select(
-            "vec_id",
-            "vector",
-            F.pmod(F.xxhash64("vec_id"), F.lit(blocks[by])).alias(by),
+            # New names for both sides, as Spark mixes up the columns of a table that is grouped with itself.
+            *[F.col(name).alias(name) for name in ("vec_id", "vector", "row")],
+            F.pmod(F.xxhash64("row"), F.lit(blocks[by])).alias(by),
             F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks[to_all] - 1).cast("long"))).alias(to_all),
         )
 
     def best(asked: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or candidates.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            return pd.DataFrame({"row": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")
         ids = asked["vec_id"].to_numpy()
         query, found, scores = best_of_block(
             ids, matrix(asked["vector"], width), candidates["vec_id"].to_numpy(), matrix(candidates["vector"], width), k
         )
-        return pd.DataFrame({"query_id": ids[query], "vec_id": found, "score": scores})
+        return pd.DataFrame({"row": asked["row"].to_numpy()[query], "query_id": ids[query], "vec_id": found, "score": scores})
 
     keys = ["query_block", "block"]
     by_block = (
         dealt(rows.where("is_query"), "query_block", "block")
         .groupBy(*keys)
         .cogroup(dealt(rows, "block", "query_block").groupBy(*keys))
-        .applyInPandas(best, "query_id long, vec_id long, score long")
+        .applyInPandas(best, "row long, query_id long, vec_id long, score long")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     ranked = by_block.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

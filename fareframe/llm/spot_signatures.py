@@ -10,8 +10,9 @@ Everything runs as Spark expressions.
 
 Defined cases: a null text is an empty one; a text with few anchors for its words, such as
 a list, or with under four different signatures takes every word as one; the fingerprint of a text without two words is that of its words, and empty without words; equal
-fingerprints are alike by 1, empty ones too; rows that repeat an id are paired each with each; an empty
-table gives an empty result.
+fingerprints are alike by 1, empty ones too; rows that repeat an id are each compared with one text of
+the following id, the first in order; a row without an id is followed by an empty text; an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -91,7 +92,7 @@ def following_ids(docs: DataFrame) -> DataFrame:
 
     The ids are dealt into ranges; only the first id of each range is ordered in one place.
     """
-    ids = docs.select("doc_id").distinct()
+    ids = docs.select("doc_id").dropna().distinct()
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = save(ids.repartitionByRange(parts, F.desc("doc_id")).withColumn("part", F.spark_partition_id()), "id-ranges")
     over_parts = Window.orderBy("part")
@@ -117,22 +118,24 @@ def compare_with_edits(docs: DataFrame, following: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     half = F.floor(F.length("text") / 2).cast("int")
-    halves = docs.select("doc_id", F.floor(F.length(F.coalesce("text", F.lit(""))) / 2).cast("int").alias("half"))
+    halves = texts.groupBy("doc_id").agg(F.max(half).alias("half"))
     wanted = save(following.join(halves, "doc_id").select(F.col("next_id"), F.col("doc_id").alias("for_id"), "half"), "wanted-parts")
     sent = texts.join(wanted, texts["doc_id"] == wanted["next_id"]).select(
         "for_id",
         F.substring("text", F.lit(1), F.col("half")).alias("next_start"),
         signatures(F.col("text")).alias("next_signatures"),
     )
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.col("next_start"))
+    sent = sent.groupBy("for_id").agg(F.min(F.struct("next_start", "next_signatures")).alias("next")).select("for_id", "next.*")
+    kept, added = F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_start", F.lit(1), half)
+    edited = F.concat(kept, F.coalesce(added, F.lit("")))
     return (
-        texts.join(sent, texts["doc_id"] == sent["for_id"])
+        texts.join(sent, texts["doc_id"] == sent["for_id"], "left")
         .select(
             "doc_id",
             F.length("text").cast("long").alias("n_chars"),
             edited.alias("edited"),
             signatures(F.col("text")).alias("own"),
-            "next_signatures",
+            F.coalesce("next_signatures", F.array().cast("array<int>")).alias("next_signatures"),
         )
         .withColumn("edited_signatures", signatures(F.col("edited")))
         .select(

@@ -8,8 +8,8 @@ Archives are written and read by Spark's own sources, so they may lie in any sto
 ``captures`` joins the records of a transaction by their identifiers into one nested row.
 
 Defined cases: a null payload is an empty one and a null address an empty one; line breaks in an
-address are dropped; rows that repeat a page id are captures of their own; records of one transaction
-that lack a response are left out; an empty table gives an empty result.
+address are dropped; rows that repeat a page id are captures of their own, and so
+are those without one, which repeat no other page; records of one transaction that lack a response are left out; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -50,9 +50,10 @@ def revisits(pages: DataFrame, smallest: int) -> DataFrame:
 
 
 def record_id(kind: int, page_id: Column) -> Column:
-    """An identifier made from the kind of record and the page's id."""
-    digits = F.lower(F.lpad(F.hex(page_id.cast("long")), 16, "0"))
-    return F.concat(F.lit(f"<urn:uuid:0000000{kind}-0000-4000-"), digits.substr(1, 4), F.lit("-"), digits.substr(5, 12), F.lit(">"))
+    """An identifier made from the kind of record, the page's id and its payload's digest."""
+    digits = F.md5(F.concat_ws(" ", F.coalesce(page_id.cast("string"), F.lit("-")), "digest"))
+    parts = [digits.substr(1, 4), F.lit("4000"), digits.substr(5, 4), digits.substr(9, 12)]
+    return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", F.concat(F.lit(kind), digits.substr(21, 7)), *parts), F.lit(">"))
 
 
 def record(fields: dict[str, Column | str], block: Column) -> Column:
@@ -100,7 +101,7 @@ def write_archives(pages: DataFrame, path: str, smallest_revisit: int = 100) ->
     metadata = record(
         {"WARC-Type": "metadata", "WARC-Record-ID": record_id(3, F.col("page_id")), "WARC-Concurrent-To": own, **common},
         F.concat(
-            F.lit("page: "), F.col("page_id"), F.coalesce(F.concat(F.lit("\r\nrepeats: "), F.col("original")), F.lit("")), F.lit("\r\n")
+            *[F.coalesce(F.concat(F.lit(f"{name}: "), F.col(of), F.lit("\r\n")), F.lit("")) for name, of in (("page", "page_id"), ("repeats", "original"))]
         ),
     )
     # The writer ends each row with the line feed that the last record ends with.
@@ -169,8 +170,6 @@ def captures(records: DataFrame) -> DataFrame:
         return F.first(F.when(F.col("record_type") == kind, record_of), ignorenulls=True).alias(kind)
 
     answered = F.col("record_type").isin("response", "revisit")
-    return (
-        records.groupBy("transaction")
-        .agg(first("request"), first("metadata"), F.collect_list(F.when(answered, record_of)).alias("responses"))
-        .select("transaction", "request", "metadata", F.explode("responses").alias("response"))
-    )
+    around = records.where(~answered).groupBy("transaction").agg(first("request"), first("metadata"))
+    responses = records.where(answered).select("transaction", record_of.alias("response"))
+    return responses.join(around, "transaction", "left").select("transaction", "request", "metadata", "response")

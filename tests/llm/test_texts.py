@@ -55,7 +55,6 @@ def words(text):
 def test_packing_round_trip(docs, none):
     vocabulary = packing.default_vocabulary()
     tokenizer = Tokenizer.from_file(os.path.join(os.path.dirname(vocabulary), "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack(docs, vocabulary, size=64, windows=3).toPandas()
     for doc_id, found in pieces.sort_values("start").groupby("doc_id"):
         ids = np.frombuffer(b"".join(found["ids"]), "<u4").tolist()
@@ -69,6 +68,12 @@ def test_packing_round_trip(docs, none):
     assert packing.pack(none, vocabulary).count() == 0
 
 
+def test_packing_keeps_large_ids_beside_missing_ones(spark):
+    rows = [(9007199254740993, "a b"), (None, "c"), (9007199254740993, "a b")]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), packing.default_vocabulary())
+    assert {r.doc_id for r in pieces.collect()} == {9007199254740993, None}
+
+
 def test_secrets():
     token = "abcdefghijklmnopqrstuvwxyz0123"
     good = f"ghp_{token}{secret_scan.base62_crc32(token)}"
@@ -163,6 +168,19 @@ def test_archives_round_trip(spark, tmp_path):
         assert rows[page_id].request.record_type == "request"
 
 
+def test_archives_of_repeated_and_missing_ids(spark, tmp_path):
+    one, two = "x" * 200, "y" * 200
+    pages = [(1, "a", one), (1, "a", one), (1, "b", two), (0, "c", two), (None, "d", one), (None, "e", None)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "archives"))
+    rows = warc.captures(warc.read_records(spark, str(tmp_path / "archives"))).collect()
+    found = [(r.metadata.fields.get("page"), r.response.target, r.response.record_type, r.metadata.fields.get("repeats")) for r in rows]
+    assert sorted(found, key=str) == sorted(
+        [("1", "a", "response", None)] * 2
+        + [("1", "b", "revisit", "0"), ("0", "c", "response", None), (None, "d", "response", None), (None, "e", "response", None)],
+        key=str,
+    )
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body class="has-sidebar"><header><h1>Site</h1></header>
     <nav><a href=/>Home</a><p>menu</nav><div id="cookie-notice">We use cookies</div><div class="content"><h1>Head &amp; line</h1>
@@ -225,6 +243,16 @@ def test_search_matches_all_products(spark):
     assert found["query_id"].nunique() == 6
 
 
+def test_search_with_repeated_queries_and_empty_vectors(spark):
+    rows = [(0, [1.0]), (0, [1.0]), (0, [-1.0]), (1, [2.0]), (2, [3.0]), (3, [])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = segment_search.search(vectors, F.col("vec_id") == 0, k=2).collect()
+    assert sorted(map(tuple, found)) == sorted([(0, 1, 2, 3), (0, 2, 1, 2)] * 2 + [(0, 1, 3, 0), (0, 2, 1, -2)])
+    empty = vectors.where("vec_id = 3")
+    assert segment_search.search(empty, F.lit(True)).count() == 0
+    assert segment_search.search(empty.limit(0), F.lit(True)).count() == 0
+
+
 def test_spot_signatures(docs, none):
     found = {r.doc_id: r for r in spot_signatures.compare_with_edits(docs, spot_signatures.following_ids(docs)).collect()}
     for n, text in enumerate(TEXTS):
@@ -236,6 +264,18 @@ def test_spot_signatures(docs, none):
     assert spot_signatures.compare_with_edits(none, spot_signatures.following_ids(none)).count() == 0
 
 
+def test_spot_signatures_of_repeated_and_missing_ids(spark):
+    rows = [(1, "abcdef")] * 5 + [(2, "uvwxyz12")] * 4 + [(2, "st"), (None, "left alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = spot_signatures.compare_with_edits(docs, spot_signatures.following_ids(docs)).collect()
+
+    def edited(*texts):
+        return [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+
+    expected = edited(*["abcst"] * 5, *["uvwxabcd"] * 4, "sa", "left ")
+    assert sorted(r.edited_sha256 for r in found) == sorted(expected)
+
+
 def test_spot_signatures_of_lists(spark):
     """One common word in a long list doesn't stand for all of it."""
     colours, tools = (" ".join(f"{kind}{n}" for n in range(60)) for kind in ("colour", "tool"))
