@@ -128,8 +128,10 @@ def compare_with_edits(docs: DataFrame, following: DataFrame) -> DataFrame:
     sent = sent.groupBy("for_id").agg(F.min(F.struct("next_start", "next_signatures")).alias("next")).select("for_id", "next.*")
     kept, added = F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_start", F.lit(1), half)
     edited = F.concat(kept, F.coalesce(added, F.lit("")))
+    # Rows without an id are added apart from the join, so that it can share the texts already sorted by id.
+    paired = texts.join(sent, texts["doc_id"] == sent["for_id"]).drop("for_id")
     return (
-        texts.join(sent, texts["doc_id"] == sent["for_id"], "left")
+        paired.unionByName(texts.where("doc_id is null"), allowMissingColumns=True)
         .select(
             "doc_id",
             F.length("text").cast("long").alias("n_chars"),
