@@ -12,7 +12,7 @@ ROUTE = ("pickup_location_id", "dropoff_location_id")
 
 
 def last_trip_before(trips: DataFrame) -> DataFrame:
-    """Each trip that has a pickup time, with the last one on its route that had ended by then.
+    """Each trip with a pickup time and both zones, with the last one on its route that had ended by then.
 
     If several ended at that moment, the largest ``trip_id`` counts; a trip is never its own previous one,
     and without any, the ``previous_`` columns are null.
