@@ -7,15 +7,14 @@ to the word by itself in the same way.  The weights hand out exactly what the se
 probabilities after every context sum to 1.  Words never seen in training are one event, which gets
 what the discounted words leave.
 
-A run is its context, the run without the last word, together with its lower run, the one without the
-first word.  So runs of any length are pairs, known by 64-bit keys.  Texts are counted and scored in blocks of some millions of
-words: a block sends each of its distinct keys once, sorted and packed into bytes, to the bucket that
-the key's leading bits name, and gets the model's values back in the same order.  So common words
-cost a block one key each, and what moves grows with the texts.
+Words are numbered by how often they occur, so that runs are made of small numbers.  Texts are turned
+into blocks of some hundred thousand words.  A block sends each of its distinct runs once to the part of
+the model that the run's last two words name; such a part holds the counts of its runs and their backoff weights as contexts.
+No part depends on one word or one context alone, so common words are spread over all parts.
 
 Defined cases: a null or empty text is the end token alone; repeated rows count as documents of
-their own in training and are scored each; without training documents every token is unknown, with
-probability 1; an empty table gives an empty result.
+their own in training and are scored each; rows without an id are scored; without training documents every
+token is unknown, with probability 1; an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -28,27 +27,50 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareframe.llm.storage import save, saved
 
-START, END = 0, 1
-#: In place of a context: a word by itself.
-ALONE = 2
+#: What ends a text, in place of a word's hash.
+END = 1
+#: Number of the start of a text as a context; words are numbered from 1.
+START = 0
+#: In place of the word before ``START``.
+NOTHING = -1
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
 #: Characters of text that are counted or scored at once.
 BLOCK = 4_000_000
+#: Texts are scored in so many portions, so that the runs of only one lie on disk at a time.
+PORTIONS = 4
 
+CELL = "bucket long, first binary, second binary, sizes binary, before binary, times binary"
 
-def pair_key(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One number for each pair of words or of runs."""
-    mixed = (contexts ^ (contexts >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words
+
+def pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One 64-bit number for each pair of numbers."""
+    first, second = first.astype(np.int64).view(np.uint64), second.astype(np.int64).view(np.uint64)
+    mixed = (first ^ (first >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + second
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """``numbers`` compressed, highest bytes first, as those are mostly alike."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes(), 1)
+
+
+def unpacked(cells: pd.Series, kind: type = np.int64) -> np.ndarray:
+    """The numbers in all ``cells``, as ``packed`` made them."""
+    size, parts = np.dtype(kind).itemsize, [np.empty(0, kind)]
+    for cell in cells:
+        planes = np.frombuffer(zstandard.decompress(cell), np.uint8)
+        parts.append(np.ascontiguousarray(planes.reshape(size, len(planes) // size).T).view(kind).ravel())
+    return np.concatenate(parts)
+
+
 class WordHashes(dict):
     """Hashes of words, computed once each; a few common words make up most of a text."""
 
@@ -59,184 +81,226 @@ class WordHashes(dict):
         return value
 
 
-def tokens_of(texts: pd.Series, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens of ``texts``: number of the text, hash of the token before, and hash of the token.
+def blocks(texts: DataFrame) -> DataFrame:
+    """``texts`` (``doc_id``, ``text``) as blocks of tokens: words with A to Z in lower case, then one end for each text.
 
-    Tokens are words with A to Z in lower case, then one end for each text.
+    A block has its texts' ids and ``lengths`` in tokens, the hashes of its different ``words`` with the
+    ``times`` that each occurs, and the ``tokens`` as positions among them.
     """
-    tokens = []
-    for text in texts:
-        words = text.encode().lower().split()
-        tokens += np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), np.array([END], np.uint64)
-    number = np.repeat(np.arange(len(texts), dtype=np.int32), [len(words) + 1 for words in tokens[::2]])
-    words = np.concatenate(tokens)
-    contexts = np.concatenate([np.array([START], np.uint64), words[:-1]])
-    contexts[1:][np.diff(number) > 0] = START
-    return number, contexts, words
-
 
-def runs_of(contexts: np.ndarray, words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Contexts and lower runs of the runs of one, two and three words that end at each token.
-
-    The first token of a text has no run of three; its context there is ``START``, which no run has.
+    def of_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            for _, block in batch.groupby(batch["text"].str.len().cumsum() // BLOCK):
+                tokens, lengths = [], []
+                for text in block["text"]:
+                    words = text.encode().lower().split()
+                    tokens += np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), np.array([END], np.uint64)
+                    lengths.append(len(words) + 1)
+                words, at, times = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+                common = np.argsort(-times)
+                place = np.empty(len(words), np.int64)
+                place[common] = np.arange(len(words))
+                yield pd.DataFrame(
+                    {
+                        "doc_ids": [list(block["doc_id"])],
+                        "lengths": [packed(np.array(lengths))],
+                        "words": [words[common].view(np.int64)],
+                        "times": [times[common]],
+                        "tokens": [packed(place[at])],
+                    }
+                )
+
+    # As text, ids stay whole beside missing ones.
+    texts = texts.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
+    made = texts.mapInPandas(of_texts, "doc_ids array<string>, lengths binary, words array<long>, times array<long>, tokens binary")
+    return made.withColumn("block", F.monotonically_increasing_id())
+
+
+def numbered(found: DataFrame, words: DataFrame) -> DataFrame:
+    """Blocks with the ``number``, the count ``seen`` and the backoff ``weight`` of their different words.
+
+    Words that ``words`` lacks have the number -2 and were seen 0 times.
     """
-    pairs = pair_key(contexts, words)
-    before = np.where(contexts == START, np.uint64(START), np.append(np.uint64(START), pairs[:-1]))
-    return [(np.full(len(words), ALONE, np.uint64), words), (contexts, words), (before, pairs)]
 
+    def looked_up(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        known = known.sort_values("place")
+        columns = {name: [packed(known[name].to_numpy())] for name in ("number", "seen", "weight")}
+        return block[["block", "doc_ids", "lengths", "tokens"]].assign(**columns)
+
+    asked = found.select("block", F.posexplode("words").alias("place", "word")).join(words, "word", "left")
+    asked = asked.select(
+        # A new name, as Spark mixes up the columns of a table that is grouped with itself.
+        F.col("block").alias("block"),
+        "place",
+        F.coalesce("number", F.lit(-2)).alias("number"),
+        F.coalesce("seen", F.lit(0)).alias("seen"),
+        F.coalesce("weight", F.lit(0.0)).alias("weight"),
+    )
+    result = "block long, doc_ids array<string>, lengths binary, tokens binary, number binary, seen binary, weight binary"
+    return found.drop("words", "times").groupBy("block").cogroup(asked.groupBy("block")).applyInPandas(looked_up, result)
 
-def packed(numbers: np.ndarray) -> bytes:
-    """``numbers`` as differences, highest bytes first, which compresses well when they are sorted."""
-    steps = np.diff(numbers, prepend=numbers.dtype.type(0))
-    return steps.view(np.uint8).reshape(len(steps), steps.itemsize).T.tobytes()
 
+@dataclass(frozen=True)
+class Runs:
+    """The different runs among some tokens, in the order of their last two words' keys.
 
-def unpacked(content: bytes, kind: type) -> np.ndarray:
-    """The numbers in ``content``, as ``packed`` made it."""
-    size = np.dtype(kind).itemsize
-    steps = np.frombuffer(content, np.uint8).reshape(size, len(content) // size).T
-    return np.cumsum(np.ascontiguousarray(steps).view(kind).ravel(), dtype=kind)
+    ``first`` and ``second`` are the different pairs; ``before`` is what stands before the pair ``of_pair``.
+    ``pair`` and ``triple`` say which of these each token ends.
+    """
 
+    keys: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    before: np.ndarray
+    of_pair: np.ndarray
+    pair: np.ndarray
+    triple: np.ndarray
+
+    @classmethod
+    def of(cls, before: np.ndarray, first: np.ndarray, second: np.ndarray) -> Runs:
+        keys = pair_key(first, second)
+        order = np.lexsort((before, keys))
+        ordered, front = keys[order], before[order]
+        new_pair = np.append(True, ordered[1:] != ordered[:-1])
+        new = new_pair | np.append(True, front[1:] != front[:-1])
+        pair, triple = np.empty((2, len(order)), np.int64)
+        pair[order], triple[order] = np.cumsum(new_pair) - 1, np.cumsum(new) - 1
+        pairs, triples = order[new_pair], order[new]
+        return cls(keys[pairs], first[pairs], second[pairs], before[triples], pair[triples], pair, triple)
+
+    def cells(self, times: np.ndarray, buckets: int) -> Iterator[tuple]:
+        """A row for each bucket that has some of the runs, with how many ``times`` each occurs."""
+        for bucket, start, end in bucket_ends(self.keys, buckets):
+            a, b = np.searchsorted(self.of_pair, [start, end])
+            sizes = np.bincount(self.of_pair[a:b] - start)
+            columns = self.first[start:end], self.second[start:end], sizes, self.before[a:b], times[a:b]
+            yield bucket, *map(packed, columns)
+
+
+def bucket_ends(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, int, int]]:
+    """Buckets of sorted ``keys``, with the positions where each starts and ends."""
+    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    starts = np.nonzero(np.append(True, bucket[1:] != bucket[:-1]))[0] if len(keys) else []
+    return zip([int(bucket[start]) for start in starts], starts, [*starts[1:], len(keys)])
 
-def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts ``keys``, and where in it each distinct key starts."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    return order, np.concatenate([[0], np.nonzero(keys[1:] != keys[:-1])[0] + 1])
 
+def tokens_of(block: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each token of a numbered block: its place among the different words, whether it starts a text, and the two numbers before it and its own."""
+    lengths, tokens = unpacked([block["lengths"]]), unpacked([block["tokens"]])
+    starts = np.zeros(len(tokens), bool)
+    starts[np.cumsum(lengths) - lengths] = True
+    second = unpacked([block["number"]])[tokens]
+    first = np.where(starts, START, np.roll(second, 1))
+    return tokens, starts, np.where(starts, NOTHING, np.roll(first, 1)), first, second
 
-def bucket_ends(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of sorted ``keys``, with the positions where each starts and ends."""
-    bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    starts = np.concatenate([[0], np.nonzero(np.diff(bucket))[0] + 1])
-    return bucket[starts].astype(np.int64), starts, np.append(starts[1:], len(keys))
 
+def cells_of(found: DataFrame, buckets: int) -> DataFrame:
+    """The different runs of each numbered block, dealt into buckets."""
 
-def blocks_of(texts: DataFrame) -> int:
-    """How many blocks ``texts`` make up."""
-    return math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 1) / BLOCK)
+    def of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, block in batch.iterrows():
+                runs = Runs.of(*tokens_of(block)[2:])
+                rows = [(block["block"], *row) for row in runs.cells(np.bincount(runs.triple), buckets)]
+                yield pd.DataFrame(rows, columns=["block", "bucket", "first", "second", "sizes", "before", "times"])
 
+    return found.select("block", "lengths", "tokens", "number").mapInPandas(of_blocks, f"block long, {CELL}")
 
-def counted(texts: DataFrame) -> DataFrame:
-    """Counts ``n`` of each run in ``texts``: its ``length``, its ``context`` and its lower run, ``word``.
 
-    For one word the context is ``ALONE``; for two, context and ``word`` are words.
-    """
-    buckets = blocks_of(texts)
+def counted(cells: DataFrame, buckets: int) -> DataFrame:
+    """The runs of all blocks with their counts: one row for each bucket.
 
-    def of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            for _, block in batch.groupby(batch["text"].str.len().cumsum() // BLOCK):
-                for length, (contexts, words) in enumerate(runs_of(*tokens_of(block["text"], hashes)[1:]), 1):
-                    if length == 3:
-                        contexts, words = contexts[contexts != START], words[contexts != START]
-                    if len(words):
-                        yield cells_of(length, contexts, words)
-
-    def cells_of(length: int, contexts: np.ndarray, words: np.ndarray) -> pd.DataFrame:
-        keys = pair_key(contexts, words)
-        order, starts = grouped(keys)
-        times, first = np.diff(starts, append=len(keys)), order[starts]
-        contexts, words, rows = contexts[first], words[first], []
-        for bucket, start, end in zip(*bucket_ends(keys[first], buckets)):
-            order = start + np.argsort(contexts[start:end])
-            rows.append((length, bucket, packed(contexts[order]), words[order].tobytes(), packed(times[order].astype(np.int32))))
-        return pd.DataFrame(rows, columns=["length", "bucket", "contexts", "words", "times"])
+    ``pair_kinds`` and ``triple_kinds`` say how many runs occur once, twice and so on, as far as discounts need it.
+    """
 
     def summed(cells: pd.DataFrame) -> pd.DataFrame:
-        contexts = np.concatenate([unpacked(cell, np.uint64) for cell in cells["contexts"]])
-        words = np.frombuffer(b"".join(cells["words"]), np.uint64)
-        times = np.concatenate([unpacked(cell, np.int32) for cell in cells["times"]])
-        order, starts = grouped(pair_key(contexts, words))
+        sizes = unpacked(cells["sizes"])
+        first, second = (np.repeat(unpacked(cells[name]), sizes) for name in ("first", "second"))
+        runs = Runs.of(unpacked(cells["before"]), first, second)
+        times = np.bincount(runs.triple, unpacked(cells["times"])).astype(np.int64)
+        row = next(runs.cells(times, 1))[1:]
+        counts = np.bincount(runs.of_pair, times).astype(np.int64), times[runs.before != NOTHING]
+        kinds = [np.bincount(n[n <= RELIABLE + 1], minlength=RELIABLE + 2) for n in counts]
         return pd.DataFrame(
-            {
-                "length": cells["length"].iat[0],
-                "context": contexts[order[starts]].view(np.int64),
-                "word": words[order[starts]].view(np.int64),
-                "n": np.add.reduceat(times[order], starts, dtype=np.int64),
-            }
+            [(cells["bucket"].iat[0], *row, *kinds)],
+            columns=["bucket", "first", "second", "sizes", "before", "times", "pair_kinds", "triple_kinds"],
         )
 
-    cells = texts.select("text").mapInPandas(of_blocks, "length int, bucket long, contexts binary, words binary, times binary")
-    return cells.groupBy("length", "bucket").applyInPandas(summed, "length int, context long, word long, n long")
+    dealt = cells.drop("block").repartition(buckets, "bucket").groupBy("bucket")
+    return dealt.applyInPandas(summed, f"{CELL}, pair_kinds array<long>, triple_kinds array<long>")
+
 
+def discounts(kinds: list[int]) -> np.ndarray:
+    """The share of each count that Katz's form of the Good-Turing estimate keeps, up to the first reliable one.
 
-def kinds_by_count(counts: DataFrame) -> dict[int, int]:
-    """How many rows of ``counts`` have each ``n``, as far as discounts need it."""
-    rows = counts.where(F.col("n") <= RELIABLE + 1).groupBy("n").agg(F.count("*").alias("kinds")).collect()
-    return {row["n"]: row["kinds"] for row in rows}
+    ``kinds`` says how many runs have each count.  Where too few different counts are known to estimate a
+    share, half an occurrence is taken off.
+    """
+    shares = np.ones(RELIABLE + 2)
+    beyond = (RELIABLE + 1) * kinds[RELIABLE + 1] / max(kinds[1], 1)
+    for n in range(1, RELIABLE + 1):
+        estimate = (n + 1) * kinds[n + 1] / (n * max(kinds[n], 1))
+        kept = (estimate - beyond) / (1 - beyond) if beyond < 1 else 0.0
+        shares[n] = kept if 0 < kept < 1 else 1 - 0.5 / n
+    return shares
 
 
-def discounts(kinds: dict[int, int]) -> Column:
-    """The share of each count ``n`` that Katz's form of the Good-Turing estimate keeps.
+def kept(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Discounted ``counts``."""
+    return counts * shares[np.minimum(counts, RELIABLE + 1)]
 
-    Where too few different counts are known to estimate a share, half an occurrence is taken off.
+
+def divisor(seen: np.ndarray) -> np.ndarray:
+    """What the counts after a context seen so often are divided by.
+
+    All counts after it may be reliable, so half an occurrence is left for other words.
     """
-    beyond = (RELIABLE + 1) * kinds.get(RELIABLE + 1, 0) / max(kinds.get(1, 0), 1)
-    share = F.lit(1.0)
-    for n in range(RELIABLE, 0, -1):
-        estimate = (n + 1) * kinds.get(n + 1, 0) / (n * max(kinds.get(n, 0), 1))
-        kept = (estimate - beyond) / (1 - beyond) if beyond < 1 else 0.0
-        kept = kept if 0 < kept < 1 else 1 - 0.5 / n
-        share = F.when(F.col("n") == n, kept).otherwise(share)
-    return share
+    return seen + 0.5 * (seen > RELIABLE)
 
 
 @dataclass(frozen=True)
 class Model:
-    """The model's table, and the numbers that hold for all texts.
+    """The model's tables, and the numbers that hold for all texts.
 
-    ``terms`` has a row for each word and each longer run, by ``key``.  For a word, ``value`` is the log10 of
-    its own probability and ``seen`` its count.  For a longer run, ``value`` is what its share differs
-    from the backoff.  ``weight`` is the log10 of the backoff weight as a context.
+    ``words`` has the hash ``word``, the ``number``, the count ``seen`` and the log10 of the backoff ``weight`` of each word.
+    ``runs`` has the longer runs, and ``weights`` the log10 of the backoff weights of its pairs, both a row for
+    each of ``buckets`` parts.  ``shares`` are the discounts of runs of one, two and three words.
     """
 
-    terms: DataFrame
+    words: DataFrame
+    runs: DataFrame
+    weights: DataFrame
+    buckets: int
+    shares: list[np.ndarray]
+    texts: int
     tokens: int
-    words: int
+    known: int
+    over: float
     log_unknown: float
     log_start: float
 
 
-def run_key(context: Column | str, word: Column | str) -> Column:
-    """``pair_key`` of two columns."""
+def by_frequency(found: DataFrame) -> DataFrame:
+    """The different words of all blocks with their count ``seen``, numbered from the most frequent one on."""
+    words = found.select(F.explode(F.arrays_zip("words", "times")).alias("of")).groupBy(F.col("of.words").alias("word"))
+    words = words.agg(F.sum("of.times").alias("seen")).orderBy(F.desc("seen"), "word")
+    # Rows are numbered within each range of the sorted words; the ranges before it are added after that.
+    return words.withColumn("row", F.monotonically_increasing_id())
 
-    @F.pandas_udf("long")
-    def key(contexts: pd.Series, words: pd.Series) -> pd.Series:
-        keys = pair_key(contexts.to_numpy(np.int64).view(np.uint64), words.to_numpy(np.int64).view(np.uint64))
-        return pd.Series(keys.view(np.int64))
 
-    return key(context, word)
+def with_numbers(ranked: DataFrame) -> DataFrame:
+    part = F.shiftright("row", 33)
+    sizes = sorted(ranked.groupBy(part.alias("part")).count().collect())
+    starts = np.cumsum([1] + [size["count"] for size in sizes])
+    offsets = [(size["part"], int(start)) for size, start in zip(sizes, starts)]
+    offsets = ranked.sparkSession.createDataFrame(offsets, "part long, start long")
+    number = F.col("start") + F.col("row").bitwiseAND(F.lit((1 << 33) - 1))
+    return ranked.join(F.broadcast(offsets), part == F.col("part")).select("word", "seen", number.alias("number"))
 
 
-def shares(runs: DataFrame, lower: DataFrame) -> DataFrame:
-    """``runs`` with the discounted count ``kept`` and the probability ``p_lower`` of the lower run."""
-    kept = discounts(kinds_by_count(runs)) * F.col("n")
-    lower = lower.select(F.col("run").alias("word"), F.col("p").alias("p_lower"))
-    return runs.select("context", "word", "n", kept.alias("kept")).join(lower, "word")
-
-
-def backoff_weights(shared: DataFrame, seen: DataFrame) -> DataFrame:
-    """For each ``context``, the log10 of its backoff ``weight``, and what counts are divided by, ``over``."""
-    return (
-        shared.groupBy("context")
-        .agg(F.sum("kept").alias("kept"), F.sum("p_lower").alias("p_lower"))
-        .join(seen, "context")
-        .withColumn("over", F.greatest("seen", F.col("kept") + 0.5))
-        .select("context", "over", F.log10((1 - F.col("kept") / F.col("over")) / (1 - F.col("p_lower"))).alias("weight"))
-    )
-
-
-def estimated(shared: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Each ``run`` with its count ``n``, probability ``p``, and ``value`` as in ``Model``."""
-    p = F.col("kept") / F.col("over")
-    return shared.join(contexts, "context").select(
-        run_key("context", "word").alias("run"),
-        "n",
-        p.alias("p"),
-        (F.log10(p) - F.col("weight") - F.log10("p_lower")).alias("value"),
-    )
+def kinds_in(counts: DataFrame, name: str) -> list[int]:
+    return [n or 0 for n in counts.agg(*[F.sum(F.col(name)[n]) for n in range(RELIABLE + 2)]).first()]
 
 
 def train(texts: DataFrame) -> Model:
@@ -246,42 +310,128 @@ def train(texts: DataFrame) -> Model:
         def step(df: DataFrame, stem: str) -> DataFrame:
             return steps.enter_context(saved(df, stem))
 
-        counts = step(counted(texts.select(F.coalesce("text", F.lit("")).alias("text"))), "counts")
-        words = counts.where("length = 1").select(F.col("word").alias("run"), "n")
-        total, known = words.agg(F.sum("n"), F.count("*")).first()
-        total = total or 0
-        kept = discounts(kinds_by_count(words)) * F.col("n")
+        with ExitStack() as until_counted:
+            found = until_counted.enter_context(saved(blocks(texts.select(F.lit(None).alias("doc_id"), "text")), "blocks"))
+            buckets = max(1, found.count())
+            ranked = with_numbers(step(by_frequency(found), "ranked-words"))
+            # Different counts: at most the square root of twice the number of tokens.
+            steps_down = ranked.groupBy("seen").count().orderBy(F.desc("seen")).collect()
+            ends = ranked.where(F.col("word") == END).first()
+            known = ranked.withColumn("weight", F.lit(0.0))
+            counts = save(counted(cells_of(numbered(found, known), buckets), buckets), "model-runs")
+
+        documents = ends["seen"] if ends else 0
+        sizes = np.array([row["count"] for row in steps_down], np.int64)
+        levels = np.array([documents, *[row["seen"] for row in steps_down]], np.int64)
+        firsts = np.cumsum([0, 1, *sizes])[:-1]
+
+        def seen(numbers: np.ndarray) -> np.ndarray:
+            """How often each word occurs, or the start."""
+            return levels[np.searchsorted(firsts, numbers, "right") - 1]
+
+        kinds = [0] * (RELIABLE + 2)
+        for row in steps_down:
+            if row["seen"] <= RELIABLE + 1:
+                kinds[row["seen"]] = row["count"]
+        shares = [discounts(kinds), *[discounts(kinds_in(counts, name)) for name in ("pair_kinds", "triple_kinds")]]
+        tokens = int((levels[1:] * sizes).sum())
         # Half an occurrence at least is left for unknown words.
-        over = max(total, (words.agg(F.sum(kept)).first()[0] or 0.0) + 0.5)
-        words = words.withColumn("p", kept / over)
-        unknown = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
-
-        # A text's start is a context as often as its end is a word.
-        seen = words.select(F.when(F.col("run") == END, START).otherwise(F.col("run")).alias("context"), F.col("n").alias("seen"))
-        shared = shares(counts.where("length = 2"), words)
-        after_words = step(backoff_weights(shared, seen), "word-contexts")
-        pairs = step(estimated(shared, after_words), "pairs")
-
-        shared = step(shares(counts.where("length = 3"), pairs), "triple-shares")
-        after_pairs = step(backoff_weights(shared, pairs.select(F.col("run").alias("context"), F.col("n").alias("seen"))), "pair-contexts")
-        triples = estimated(shared, after_pairs)
-
-        def terms_of(runs: DataFrame, contexts: DataFrame, key: Column, value: Column, seen: Column) -> DataFrame:
-            runs = runs.join(contexts.select(F.col("context").alias("run"), "weight"), "run", "left")
-            return runs.select(key.alias("key"), value.alias("value"), F.coalesce("weight", F.lit(0.0)).alias("weight"), seen.alias("seen"))
-
-        none = F.lit(0).cast("long")
-        of_words = terms_of(words, after_words, run_key(F.lit(ALONE).cast("long"), "run"), F.log10("p"), F.col("n"))
-        of_pairs = terms_of(pairs, after_pairs, F.col("run"), F.col("value"), none)
-        of_triples = triples.select(F.col("run").alias("key"), "value", F.lit(0.0).alias("weight"), none.alias("seen"))
-        start = after_words.where(F.col("context") == START).first()
-        terms = save(of_words.union(of_pairs).union(of_triples), "model-terms")
-    return Model(terms, total, known, math.log10(unknown), start["weight"] if start else 0.0)
+        mass = float((kept(levels[1:], shares[0]) * sizes).sum())
+        over = max(tokens, mass + 0.5)
+
+        def after_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for _, row in batch.iterrows():
+                    first, second, pairs, _, _ = opened(row)
+                    words, at = np.unique(first, return_inverse=True)
+                    sums = [np.bincount(at, kept(pairs, shares[1])), np.bincount(at, kept(seen(second), shares[0]) / over)]
+                    yield pd.DataFrame({"number": words, "kept": sums[0], "lower": sums[1], "over": divisor(seen(words))})
+
+        sums = counts.select("first", "second", "sizes", "before", "times").mapInPandas(
+            after_words, "number long, kept double, lower double, over double"
+        )
+        sums = sums.groupBy("number").agg(F.sum("kept").alias("kept"), F.sum("lower").alias("lower"), F.first("over").alias("over"))
+        weight = F.log10((1 - F.col("kept") / F.col("over")) / (1 - F.col("lower")))
+        word_weights = step(sums.select("number", weight.alias("weight")), "word-weights")
+        start = word_weights.where(F.col("number") == START).first()
+        words = save(ranked.join(word_weights, "number", "left").select("word", "number", "seen", F.coalesce("weight", F.lit(0.0)).alias("weight")), "model-words")
+
+        def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for _, row in batch.iterrows():
+                    first, _, pairs, of_pair, before = opened(row)
+                    times = unpacked([row["times"]])
+                    whole = np.nonzero(before != NOTHING)[0]
+                    keys = pair_key(before[whole], first[of_pair[whole]])
+                    order = np.argsort(keys)
+                    keys, whole = keys[order], whole[order]
+                    columns = before[whole], first[of_pair[whole]], times[whole], pairs[of_pair[whole]]
+                    rows = [(bucket, *[packed(column[a:b]) for column in columns]) for bucket, a, b in bucket_ends(keys, buckets)]
+                    yield pd.DataFrame(rows, columns=["bucket", "before", "first", "times", "pairs"])
+
+        def weighted(cells: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
+            first, second, pairs, _, _ = opened(runs.iloc[0])
+            words = unpacked(cells["first"])
+            at = np.searchsorted(pair_key(first, second), pair_key(unpacked(cells["before"]), words))
+            lower = kept(unpacked(cells["pairs"]), shares[1]) / divisor(seen(words))
+            used = np.bincount(at, kept(unpacked(cells["times"]), shares[2]), len(pairs)) / divisor(pairs)
+            weights = np.log10((1 - used) / (1 - np.bincount(at, lower, len(pairs))))
+            return pd.DataFrame({"bucket": runs["bucket"], "weights": [packed(weights.astype(np.float32))]})
+
+        cells = counts.drop("pair_kinds", "triple_kinds").mapInPandas(
+            contexts, "bucket long, before binary, first binary, times binary, pairs binary"
+        )
+        weights = (
+            cells.repartition(buckets, "bucket")
+            .groupBy("bucket")
+            .cogroup(counts.drop("pair_kinds", "triple_kinds").repartition(buckets, "bucket").groupBy("bucket"))
+            .applyInPandas(weighted, "bucket long, weights binary")
+        )
+        weights = save(weights, "model-weights")
+    return Model(
+        words, counts, weights, buckets, shares, documents, tokens, int(sizes.sum()),
+        over, math.log10(1 - mass / over), start["weight"] if start else 0.0,
+    )
 
 
-def keys_of(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Keys of all words alone, then of all runs of two, then of three."""
-    return np.concatenate([pair_key(*runs) for runs in runs_of(contexts, words)])
+def opened(row: pd.Series) -> tuple[np.ndarray, ...]:
+    """A bucket's runs: both words of each pair and its count, then the pair of each triple and what stands before it."""
+    first, second, sizes, before, times = (unpacked([row[name]]) for name in ("first", "second", "sizes", "before", "times"))
+    of_pair = np.repeat(np.arange(len(first)), sizes)
+    return first, second, np.bincount(of_pair, times).astype(np.int64), of_pair, before
+
+
+def answered(questions: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    """The model's counts and weights for the runs that blocks ask for, in the order of each question."""
+    columns = ["block", "bucket", "pairs", "weights", "triples"]
+    if questions.empty:
+        return pd.DataFrame(columns=columns)
+    keys, triple_keys = np.empty((2, 0), np.uint64)
+    if len(model):
+        first, second, pairs, of_pair, before = opened(model.iloc[0])
+        keys = pair_key(first, second)
+        triple_keys = pair_key(keys[of_pair].view(np.int64), before)
+        order = np.argsort(triple_keys)
+        triple_keys, times = triple_keys[order], unpacked(model["times"])[order]
+        weights = unpacked(model["weights"], np.float32)
+
+    def values(known: np.ndarray, asked: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+        at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+        found = known[at] == asked
+        return [np.where(found, column[at], column.dtype.type(0)) for column in columns]
+
+    rows = []
+    for _, row in questions.iterrows():
+        first, second, _, of_pair, before = opened(row)
+        asked = pair_key(first, second)
+        if len(model):
+            of_pairs = values(keys, asked, pairs, weights)
+            of_triples = values(triple_keys, pair_key(asked[of_pair].view(np.int64), before), times)
+        else:
+            of_pairs = np.zeros(len(first), np.int64), np.zeros(len(first), np.float32)
+            of_triples = [np.zeros(len(before), np.int64)]
+        rows.append((row["block"], row["bucket"], *map(packed, (*of_pairs, *of_triples))))
+    return pd.DataFrame(rows, columns=columns)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -289,76 +439,59 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     ``base_score`` is the log10 probability under single words with one added to every count.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    blocks = blocks_of(texts)
-    buckets = max(blocks, math.ceil(model.terms.count() / 1_000_000))
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    high = F.shiftrightunsigned("key", 32) * F.lit(buckets)
-    value = (F.col("value") + F.col("weight")).cast("float")
-    terms = model.terms.select("key", value.alias("value"), "seen", F.shiftright(high, 32).alias("bucket"))
-    log_unknown, log_start, over = model.log_unknown, model.log_start, model.tokens + model.words + 1
-
-    def asked(block: pd.DataFrame) -> pd.DataFrame:
-        keys = np.sort(keys_of(*tokens_of(block["text"], WordHashes())[1:]))
-        keys = keys[np.append(True, keys[1:] != keys[:-1])]
-        rows = [(block["block"].iat[0], bucket, packed(keys[a:b])) for bucket, a, b in zip(*bucket_ends(keys, buckets))]
-        return pd.DataFrame(rows, columns=["block", "bucket", "keys"])
-
-    def answered(questions: pd.DataFrame, terms: pd.DataFrame) -> pd.DataFrame:
-        known = terms["key"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(known)
-        known = np.append(known[order], np.uint64(0))
-        values, seen = terms["value"].to_numpy(np.float32)[order], terms["seen"].to_numpy(np.int64)[order]
-        rows = []
-        for block, bucket, keys in zip(questions["block"], questions["bucket"], questions["keys"]):
-            keys = unpacked(keys, np.uint64)
-            at = np.searchsorted(known[:-1], keys)
-            found = (known[at] == keys) & (at < len(values))
-            at = at[found]
-            rows.append((block, bucket, len(keys), np.packbits(found).tobytes(), values[at].tobytes(), packed(seen[at])))
-        return pd.DataFrame(rows, columns=["block", "bucket", "asked", "found", "values", "seen"])
+    buckets, shares, over, texts = model.buckets, model.shares, model.over, model.texts
+    log_unknown, log_start, base = model.log_unknown, model.log_start, model.tokens + model.known + 1
 
     def scored(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        number, contexts, words = tokens_of(block["text"], WordHashes())
-        at = np.unique(keys_of(contexts, words), return_inverse=True)[1]
-        answers = answers.sort_values("bucket")
-        found = np.concatenate(
-            [np.unpackbits(np.frombuffer(bits, np.uint8), count=n) for bits, n in zip(answers["found"], answers["asked"])]
-        ).astype(bool)
-        values, seen = np.zeros(len(found)), np.zeros(len(found), np.int64)
-        values[found] = np.frombuffer(b"".join(answers["values"]), np.float32)
-        seen[found] = np.concatenate([unpacked(cell, np.int64) for cell in answers["seen"]])
-        word, pair, triple = at.reshape(3, -1)
-        is_known = seen[word] > 0
-        logs = values[triple] + values[pair] + np.where(is_known, values[word], log_unknown)
-
-        def total(of_tokens: np.ndarray | None) -> np.ndarray:
-            return np.bincount(number, of_tokens, len(block))
+        block, answers = block.iloc[0], answers.sort_values("bucket")
+        tokens, starts, *numbers = tokens_of(block)
+        runs = Runs.of(*numbers)
+        seen, weight = unpacked([block["seen"]])[tokens], unpacked([block["weight"]], np.float64)[tokens]
+        pairs, triples = unpacked(answers["pairs"])[runs.pair], unpacked(answers["triples"])[runs.triple]
+        pair_weight = unpacked(answers["weights"], np.float32)[runs.pair].astype(np.float64)
+
+        def share(counts: np.ndarray, shares: np.ndarray, over: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+            """The log10 of what a seen run keeps, or else the backed off value."""
+            values = np.array(otherwise, np.float64)
+            known = counts > 0
+            values[known] = np.log10(kept(counts[known], shares) / over[known])
+            return values
+
+        one = share(seen, shares[0], np.full(len(seen), over), np.full(len(seen), log_unknown))
+        last_seen, last_weight = np.where(starts, texts, np.roll(seen, 1)), np.where(starts, log_start, np.roll(weight, 1))
+        two = share(pairs, shares[1], divisor(last_seen), last_weight + one)
+        three = share(triples, shares[2], np.where(starts, 1, divisor(np.roll(pairs, 1))), np.roll(pair_weight, 1) + two)
+        of_text = np.cumsum(starts) - 1
+
+        def total(of_tokens: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(of_text, of_tokens)
 
         return pd.DataFrame(
             {
-                "doc_id": block["doc_id"],
-                "n_tokens": total(None),
-                "n_known": total(is_known).astype(np.int64),
-                "base_score": total(np.log10((seen + 1) / over)[word]),
-                "score": total(logs) + log_start,
+                "doc_id": block["doc_ids"],
+                "n_tokens": total(),
+                "n_known": total(seen > 0).astype(np.int64),
+                "base_score": total(np.log10((seen + 1) / base)),
+                "score": total(np.where(starts, two, three)),
             }
         )
 
-    def values_for(texts: DataFrame) -> DataFrame:
-        questions = texts.groupBy("block").applyInPandas(asked, "block long, bucket long, keys binary")
-        answers = questions.groupBy("bucket").cogroup(terms.groupBy("bucket"))
-        return answers.applyInPandas(
-            answered, "block long, bucket long, asked long, found binary, values binary, seen binary"
-        )
-
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
-    result = f"doc_id {doc_id}, n_tokens long, n_known long, base_score double, score double"
-
-    def scores_of(texts: DataFrame) -> DataFrame:
-        with saved(values_for(texts), "term-values") as answers:
-            return save(texts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(scored, result), "scores")
-
-    # One half of the blocks after the other, so that the values of only one half lie on disk at a time.
-    halves = [scores_of(texts.where(F.col("block") % 2 == half)) for half in (0, 1)]
-    return halves[0].union(halves[1])
+    def scores_of(portion: DataFrame) -> DataFrame:
+        with saved(blocks(portion), "blocks") as found, saved(numbered(found, model.words), "numbered-blocks") as found:
+            questions = cells_of(found, buckets).repartition(buckets, "bucket").groupBy("bucket")
+            parts = model.runs.drop("pair_kinds", "triple_kinds").repartition(buckets, "bucket")
+            parts = parts.join(model.weights.repartition(buckets, "bucket"), "bucket").groupBy("bucket")
+            answers = questions.cogroup(parts).applyInPandas(
+                answered, "block long, bucket long, pairs binary, weights binary, triples binary"
+            )
+            with saved(answers, "answers") as answers:
+                result = "doc_id string, n_tokens long, n_known long, base_score double, score double"
+                scores = found.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(scored, result)
+                return save(scores.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)), "scores")
+
+    portion = F.pmod(F.xxhash64("doc_id", "text"), F.lit(PORTIONS))
+    scores = [scores_of(docs.select("doc_id", "text").where(portion == n)) for n in range(PORTIONS)]
+    result = scores[0]
+    for more in scores[1:]:
+        result = result.union(more)
+    return result

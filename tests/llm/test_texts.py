@@ -10,6 +10,7 @@ import math
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -288,41 +289,72 @@ def test_spot_signatures_of_lists(spark):
     assert near > 0.9 and far < 0.1
 
 
-def test_katz_probabilities_sum_to_one(spark):
-    """After each context, the known words, the end and one unknown word share all of the chance."""
-    texts = ["a b a b a c", "a b d", "b a b", "a a b c", None, "c a b a"] * 3
-    model = katz.train(spark.createDataFrame([(text,) for text in texts], "text string"))
-    terms = {np.int64(r.key).view(np.uint64): r for r in model.terms.collect()}
-    hashes = katz.WordHashes()
-
-    def term(context, word):
-        return terms.get(katz.pair_key(np.array([context], np.uint64), np.array([word], np.uint64))[0])
-
-    def pair(context, word):
-        return katz.pair_key(np.array([context], np.uint64), np.array([word], np.uint64))[0]
-
-    def chance(before, context, word):
-        """The log10 probability of ``word`` after ``context``, and after ``before`` in front of that if known."""
-        alone, two, last = term(katz.ALONE, word), term(context, word), term(katz.ALONE, context)
-        weight = model.log_start if context == katz.START else last.weight if last else 0.0
-        value = (alone.value if alone else model.log_unknown) + weight + (two.value if two else 0.0)
-        if before is None:
-            return value
-        last, three = term(before, context), term(pair(before, context), pair(context, word))
-        return value + (last.weight if last else 0.0) + (three.value if three else 0.0)
-
-    known = [katz.END, *(hashes[word] for word in (b"a", b"b", b"c", b"d"))]
-    for context in (katz.START, *known[1:]):
-        for before in (None, katz.START, *known[1:]) if context != katz.START else (None,):
-            assert sum(10 ** chance(before, context, word) for word in (*known, hashes[b"new"])) == pytest.approx(1)
-
-    texts = ["a b", "A\tb new a", "d", "", None, "a b", "b a b a c"]
-    scores = katz.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
-    assert len(scores) == len(texts)
-    for r in scores:
-        chain = [katz.START, *(hashes[word.lower().encode()] for word in words(texts[r.doc_id])), katz.END]
-        assert r.n_tokens == len(chain) - 1
-        assert r.score == pytest.approx(sum(map(chance, [None, *chain], chain, chain[1:])), rel=1e-6)
+class PlainKatz:
+    """The language model counted in dictionaries, one run at a time."""
+
+    def __init__(self, texts):
+        self.counts = Counter()
+        for text in texts:
+            chain = self.chain(text)
+            self.counts.update(("<s>",) if n == 0 else chain[n : n + 1] for n in range(len(chain)))
+            self.counts.update(chain[n : n + length] for length in (2, 3) for n in range(len(chain) - length + 1))
+        self.known = [run[0] for run in self.counts if len(run) == 1 and run != ("<s>",)]
+        self.tokens = sum(self.counts[word,] for word in self.known)
+        self.kinds = Counter((len(run), n) for run, n in self.counts.items() if run != ("<s>",))
+
+    @staticmethod
+    def chain(text):
+        return ("<s>", *re.sub("[A-Z]", lambda letter: letter[0].lower(), " ".join(words(text))).split(" "), "</s>") if words(text) else ("<s>", "</s>")
+
+    def kept(self, run):
+        n, kinds = self.counts[run], self.kinds
+        if n > 5:
+            return n
+        beyond = 6 * kinds[len(run), 6] / max(kinds[len(run), 1], 1)
+        estimate = (n + 1) * kinds[len(run), n + 1] / (n * kinds[len(run), n])
+        share = (estimate - beyond) / (1 - beyond) if beyond < 1 else 0
+        return n * (share if 0 < share < 1 else 1 - 0.5 / n)
+
+    def chance(self, run):
+        """The probability of the last word after the words before it."""
+        if len(run) == 1:
+            over = max(self.tokens, sum(self.kept((word,)) for word in self.known) + 0.5)
+            return self.kept(run) / over if self.counts[run] else 1 - sum(self.kept((word,)) for word in self.known) / over
+        seen = self.counts[run[:-1]]
+        over = seen + 0.5 * (seen > 5)
+        if self.counts[run]:
+            return self.kept(run) / over
+        after = [word for word in self.known if self.counts[(*run[:-1], word)]]
+        left = 1 - sum(self.kept((*run[:-1], word)) for word in after) / over if after else 1
+        return left / (1 - sum(self.chance((*run[1:-1], word)) for word in after)) * self.chance(run[1:])
+
+
+def test_katz_matches_a_plain_model(spark, docs, none, monkeypatch):
+    """Scores match plain counts, also in small blocks; after each context, all words share all of the chance."""
+    trained = ["a b a b a c", "a b d", "b a b", "a a b c", None, "c a b a", "a B\tc d"] * 3 + ["b c e a b", "e a", "f"]
+    plain = PlainKatz(trained)
+    for context in ["<s>", "a", "b", "c", "d", "new"]:
+        assert sum(plain.chance((context, word)) for word in [*plain.known, "new"]) == pytest.approx(1)
+        for before in ["<s>", "a", "b", "c"]:
+            assert sum(plain.chance((before, context, word)) for word in [*plain.known, "new"]) == pytest.approx(1)
+
+    asked = ["a b", "A\tb new a", "d", "", None, "a b", "b a b a c", "new new a b c", "e a b d f", "c " * 50]
+    for size in (katz.BLOCK, 20):
+        monkeypatch.setattr(katz, "BLOCK", size)
+        model = katz.train(spark.createDataFrame([(text,) for text in trained], "text string"))
+        assert (model.tokens, model.known) == (plain.tokens, len(plain.known))
+        scores = katz.score(spark.createDataFrame([*enumerate(asked), (None, "a b")], "doc_id long, text string"), model).collect()
+        assert len(scores) == len(asked) + 1
+        for r in scores:
+            chain = plain.chain(asked[r.doc_id or 0])
+            seen = [plain.counts[word,] for word in chain[1:]]
+            assert (r.n_tokens, r.n_known) == (len(seen), sum(n > 0 for n in seen))
+            assert r.base_score == pytest.approx(sum(math.log10((n + 1) / (plain.tokens + len(plain.known) + 1)) for n in seen))
+            runs = [chain[max(0, n - 2) : n + 1] for n in range(1, len(chain))]
+            assert r.score == pytest.approx(sum(math.log10(plain.chance(run)) for run in runs), rel=1e-5)
+    assert katz.score(none, model).isEmpty()
+    assert {r.score for r in katz.score(docs, katz.train(none)).collect()} == {0.0}
+    assert katz.score(docs, katz.train(docs)).count() == len(TEXTS)
 
 
 def test_katz_knows_runs_seen_once(spark):
@@ -335,18 +367,6 @@ def test_katz_knows_runs_seen_once(spark):
     assert found[0] > found[1] + 1 and found[2] > found[3] + 0.1
 
 
-def test_katz_counts_are_the_same_in_small_blocks(spark, docs, none, monkeypatch):
-    texts = docs.selectExpr("doc_id", "coalesce(text, '') text")
-    whole = sorted(map(tuple, katz.counted(texts).collect()))
-    scores = sorted(map(tuple, katz.score(docs, katz.train(docs)).collect()))
-    monkeypatch.setattr(katz, "BLOCK", 100)
-    assert sorted(map(tuple, katz.counted(texts).collect())) == whole
-    for one, other in zip(scores, sorted(map(tuple, katz.score(docs, katz.train(docs)).collect())), strict=True):
-        assert one == pytest.approx(other)
-    assert katz.score(none, katz.train(docs)).isEmpty()
-    assert {r.score for r in katz.score(docs, katz.train(none)).collect()} == {0.0}
-
-
 def test_toxicity_learns_and_tolerates_spelling():
     clean = [f"the garden is green and quiet today number {n} with some trees" for n in range(60)]
     toxic = [f"the garden is green you numbskull number {n} with some trees" for n in range(30)]
