@@ -39,6 +39,8 @@ END = 1
 START = 0
 #: In place of the word before ``START``.
 NOTHING = -1
+#: Number of words that the model does not know.
+UNKNOWN = -2
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
 #: Characters of text that are counted or scored at once.
@@ -84,7 +86,7 @@ class WordHashes(dict):
 def blocks(texts: DataFrame) -> DataFrame:
     """``texts`` (``doc_id``, ``text``) as blocks of tokens: words with A to Z in lower case, then one end for each text.
 
-    A block has its texts' ids and ``lengths`` in tokens, the hashes of its different ``words`` with the
+    A block has its texts' ids and ``lengths`` in tokens, the sorted hashes of its different ``words`` with the
     ``times`` that each occurs, and the ``tokens`` as positions among them.
     """
 
@@ -98,16 +100,13 @@ def blocks(texts: DataFrame) -> DataFrame:
                     tokens += np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), np.array([END], np.uint64)
                     lengths.append(len(words) + 1)
                 words, at, times = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
-                common = np.argsort(-times)
-                place = np.empty(len(words), np.int64)
-                place[common] = np.arange(len(words))
                 yield pd.DataFrame(
                     {
                         "doc_ids": [list(block["doc_id"])],
                         "lengths": [packed(np.array(lengths))],
-                        "words": [words[common].view(np.int64)],
-                        "times": [times[common]],
-                        "tokens": [packed(place[at])],
+                        "words": [words.view(np.int64)],
+                        "times": [times],
+                        "tokens": [packed(at)],
                     }
                 )
 
@@ -117,28 +116,55 @@ def blocks(texts: DataFrame) -> DataFrame:
     return made.withColumn("block", F.monotonically_increasing_id())
 
 
-def numbered(found: DataFrame, words: DataFrame) -> DataFrame:
+def values(known: np.ndarray, asked: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """What each of ``columns`` has for the keys ``asked``, and 0 where the sorted keys ``known`` lack them."""
+    if not len(known):
+        return [np.zeros(len(asked), column.dtype) for column in columns]
+    at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+    found = known[at] == asked
+    return [np.where(found, column[at], column.dtype.type(0)) for column in columns]
+
+
+def numbered(found: DataFrame, words: DataFrame, buckets: int) -> DataFrame:
     """Blocks with the ``number``, the count ``seen`` and the backoff ``weight`` of their different words.
 
-    Words that ``words`` lacks have the number -2 and were seen 0 times.
+    Words that ``words`` lacks have the number ``UNKNOWN`` and were seen 0 times.  A block asks for each of its words once.
     """
 
-    def looked_up(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        known = known.sort_values("place")
-        columns = {name: [packed(known[name].to_numpy())] for name in ("number", "seen", "weight")}
-        return block[["block", "doc_ids", "lengths", "tokens"]].assign(**columns)
-
-    asked = found.select("block", F.posexplode("words").alias("place", "word")).join(words, "word", "left")
-    asked = asked.select(
-        # A new name, as Spark mixes up the columns of a table that is grouped with itself.
-        F.col("block").alias("block"),
-        "place",
-        F.coalesce("number", F.lit(-2)).alias("number"),
-        F.coalesce("seen", F.lit(0)).alias("seen"),
-        F.coalesce("weight", F.lit(0.0)).alias("weight"),
+    def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block, hashes in zip(batch["block"], batch["words"]):
+                hashes = np.array(hashes, np.int64).view(np.uint64)
+                rows = [(block, bucket, packed(hashes[a:b])) for bucket, a, b in bucket_ends(hashes, buckets)]
+                yield pd.DataFrame(rows, columns=["block", "bucket", "words"])
+
+    def known(questions: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        hashes = words["word"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(hashes)
+        kinds = {"number": np.int64, "seen": np.int64, "weight": np.float32}
+        columns = [words[name].to_numpy(kind)[order] for name, kind in kinds.items()]
+        rows = []
+        for _, row in questions.iterrows():
+            number, seen, weight = values(hashes[order], unpacked([row["words"]], np.uint64), *columns)
+            rows.append((row["block"], row["bucket"], *map(packed, (np.where(seen > 0, number, UNKNOWN), seen, weight))))
+        return pd.DataFrame(rows, columns=["block", "bucket", *kinds])
+
+    def joined(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        answers = answers.sort_values("bucket")
+        number, seen, weight = (unpacked(answers[name], kind) for name, kind in (("number", np.int64), ("seen", np.int64), ("weight", np.float32)))
+        return block.assign(number=[packed(number)], seen=[packed(seen)], weight=[packed(weight)])
+
+    high = F.shiftrightunsigned("word", 32) * F.lit(buckets)
+    words = words.withColumn("bucket", F.shiftright(high, 32)).repartition(buckets, "bucket")
+    questions = found.select("block", "words").mapInPandas(asked, "block long, bucket long, words binary")
+    answers = (
+        questions.repartition(buckets, "bucket")
+        .groupBy("bucket")
+        .cogroup(words.groupBy("bucket"))
+        .applyInPandas(known, "block long, bucket long, number binary, seen binary, weight binary")
     )
     result = "block long, doc_ids array<string>, lengths binary, tokens binary, number binary, seen binary, weight binary"
-    return found.drop("words", "times").groupBy("block").cogroup(asked.groupBy("block")).applyInPandas(looked_up, result)
+    return found.drop("words", "times").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(joined, result)
 
 
 @dataclass(frozen=True)
@@ -318,7 +344,8 @@ def train(texts: DataFrame) -> Model:
             steps_down = ranked.groupBy("seen").count().orderBy(F.desc("seen")).collect()
             ends = ranked.where(F.col("word") == END).first()
             known = ranked.withColumn("weight", F.lit(0.0))
-            counts = save(counted(cells_of(numbered(found, known), buckets), buckets), "model-runs")
+            found = until_counted.enter_context(saved(numbered(found, known, buckets), "numbered-blocks"))
+            counts = save(counted(cells_of(found, buckets), buckets), "model-runs")
 
         documents = ends["seen"] if ends else 0
         sizes = np.array([row["count"] for row in steps_down], np.int64)
@@ -403,35 +430,19 @@ def opened(row: pd.Series) -> tuple[np.ndarray, ...]:
 
 def answered(questions: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
     """The model's counts and weights for the runs that blocks ask for, in the order of each question."""
-    columns = ["block", "bucket", "pairs", "weights", "triples"]
-    if questions.empty:
-        return pd.DataFrame(columns=columns)
-    keys, triple_keys = np.empty((2, 0), np.uint64)
-    if len(model):
-        first, second, pairs, of_pair, before = opened(model.iloc[0])
-        keys = pair_key(first, second)
-        triple_keys = pair_key(keys[of_pair].view(np.int64), before)
-        order = np.argsort(triple_keys)
-        triple_keys, times = triple_keys[order], unpacked(model["times"])[order]
-        weights = unpacked(model["weights"], np.float32)
-
-    def values(known: np.ndarray, asked: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-        at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
-        found = known[at] == asked
-        return [np.where(found, column[at], column.dtype.type(0)) for column in columns]
-
+    first, second, pairs, of_pair, before = opened(model.iloc[0]) if len(model) else np.empty((5, 0), np.int64)
+    keys = pair_key(first, second)
+    triple_keys = pair_key(keys[of_pair].view(np.int64), before)
+    order = np.argsort(triple_keys)
+    triple_keys, times = triple_keys[order], unpacked(model["times"])[order]
+    weights = unpacked(model["weights"], np.float32)
     rows = []
     for _, row in questions.iterrows():
         first, second, _, of_pair, before = opened(row)
         asked = pair_key(first, second)
-        if len(model):
-            of_pairs = values(keys, asked, pairs, weights)
-            of_triples = values(triple_keys, pair_key(asked[of_pair].view(np.int64), before), times)
-        else:
-            of_pairs = np.zeros(len(first), np.int64), np.zeros(len(first), np.float32)
-            of_triples = [np.zeros(len(before), np.int64)]
-        rows.append((row["block"], row["bucket"], *map(packed, (*of_pairs, *of_triples))))
-    return pd.DataFrame(rows, columns=columns)
+        of_triples = values(triple_keys, pair_key(asked[of_pair].view(np.int64), before), times)
+        rows.append((row["block"], row["bucket"], *map(packed, values(keys, asked, pairs, weights) + of_triples)))
+    return pd.DataFrame(rows, columns=["block", "bucket", "pairs", "weights", "triples"])
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -446,7 +457,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         block, answers = block.iloc[0], answers.sort_values("bucket")
         tokens, starts, *numbers = tokens_of(block)
         runs = Runs.of(*numbers)
-        seen, weight = unpacked([block["seen"]])[tokens], unpacked([block["weight"]], np.float64)[tokens]
+        seen, weight = unpacked([block["seen"]])[tokens], unpacked([block["weight"]], np.float32)[tokens].astype(np.float64)
         pairs, triples = unpacked(answers["pairs"])[runs.pair], unpacked(answers["triples"])[runs.triple]
         pair_weight = unpacked(answers["weights"], np.float32)[runs.pair].astype(np.float64)
 
@@ -477,7 +488,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         )
 
     def scores_of(portion: DataFrame) -> DataFrame:
-        with saved(blocks(portion), "blocks") as found, saved(numbered(found, model.words), "numbered-blocks") as found:
+        with saved(blocks(portion), "blocks") as found, saved(numbered(found, model.words, buckets), "numbered-blocks") as found:
             questions = cells_of(found, buckets).repartition(buckets, "bucket").groupBy("bucket")
             parts = model.runs.drop("pair_kinds", "triple_kinds").repartition(buckets, "bucket")
             parts = parts.join(model.weights.repartition(buckets, "bucket"), "bucket").groupBy("bucket")
