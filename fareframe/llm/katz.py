@@ -186,12 +186,19 @@ class Runs:
     @classmethod
     def of(cls, before: np.ndarray, first: np.ndarray, second: np.ndarray) -> Runs:
         keys = pair_key(first, second)
-        order = np.lexsort((before, keys))
-        ordered, front = keys[order], before[order]
-        new_pair = np.append(True, ordered[1:] != ordered[:-1])
-        new = new_pair | np.append(True, front[1:] != front[:-1])
-        pair, triple = np.empty((2, len(order)), np.int64)
-        pair[order], triple[order] = np.cumsum(new_pair) - 1, np.cumsum(new) - 1
+        pair, triple = np.empty((2, len(keys)), np.int64)
+
+        def number(values: np.ndarray, into: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Number the different ``values`` in their order; returns the order and where in it each begins."""
+            order = np.argsort(values)
+            new = np.append(True, np.diff(values[order]) != 0)
+            into[order] = np.cumsum(new) - 1
+            return order, new
+
+        number(keys, pair)
+        # One number for each triple, in the order of pairs; much faster to sort than two columns.
+        order, new = number(pair * (before.max() - UNKNOWN + 1) + before - UNKNOWN, triple)
+        new_pair = np.append(True, np.diff(pair[order]) != 0)
         pairs, triples = order[new_pair], order[new]
         return cls(keys[pairs], first[pairs], second[pairs], before[triples], pair[triples], pair, triple)
 
