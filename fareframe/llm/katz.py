@@ -12,6 +12,9 @@ into blocks of some hundred thousand words.  A block sends each of its distinct
 the model that the run's last two words name; such a part holds the counts of its runs and their backoff weights as contexts.
 No part depends on one word or one context alone, so common words are spread over all parts.
 
+The texts that a model learns from hold only runs that it has counted.  Their scores need no backoff weights,
+so ``train_and_score`` takes them from the counting itself; ``score`` looks up the runs of any other texts.
+
 Defined cases: a null or empty text is the end token alone; repeated rows count as documents of
 their own in training and are scored each; rows without an id are scored; without training documents every
 token is unknown, with probability 1; an empty table gives an empty result; other columns are ignored.
@@ -22,14 +25,18 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from fareframe.llm.storage import save, saved
 
@@ -45,8 +52,10 @@ UNKNOWN = -2
 RELIABLE = 5
 #: Characters of text that are counted or scored at once.
 BLOCK = 4_000_000
-#: Texts are scored in so many portions, so that the runs of only one lie on disk at a time.
+#: Texts are scored in up to so many portions, so that the runs of only one lie on disk at a time; a few texts in fewer.
 PORTIONS = 4
+#: In place of a block's number, for the model's own rows.
+MODEL = -1
 
 CELL = "bucket long, first binary, second binary, sizes binary, before binary, times binary"
 
@@ -60,27 +69,42 @@ def pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """``numbers`` compressed, highest bytes first, as those are mostly alike."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes(), 1)
+    """``numbers`` compressed, in as many bytes each as their range needs, highest bytes apart as those are mostly alike."""
+    whole = numbers.view(np.int32).astype(np.int64) if numbers.itemsize == 4 else numbers.view(np.int64)
+    least = whole.min() if len(whole) else np.int64(0)
+    above = whole - least
+    size = (int(above.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
+    planes = [above.view(np.uint8)[n::8].tobytes() for n in range(size)]
+    return zstandard.compress(b"".join([np.array([len(whole), size, least]).tobytes(), *planes]), 1)
 
 
 def unpacked(cells: pd.Series, kind: type = np.int64) -> np.ndarray:
     """The numbers in all ``cells``, as ``packed`` made them."""
-    size, parts = np.dtype(kind).itemsize, [np.empty(0, kind)]
+    parts = [np.empty(0, np.int64)]
     for cell in cells:
-        planes = np.frombuffer(zstandard.decompress(cell), np.uint8)
-        parts.append(np.ascontiguousarray(planes.reshape(size, len(planes) // size).T).view(kind).ravel())
-    return np.concatenate(parts)
-
-
-class WordHashes(dict):
-    """Hashes of words, computed once each; a few common words make up most of a text."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 200_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+        data = zstandard.decompress(cell)
+        length, size, least = np.frombuffer(data, np.int64, 3)
+        part = np.zeros(length, np.int64)
+        for n, plane in enumerate(np.frombuffer(data, np.uint8, length * size, 24).reshape(size, length)):
+            part.view(np.uint8)[n::8] = plane
+        parts.append(part + least)
+    numbers = np.concatenate(parts)
+    return numbers.astype(np.int32).view(kind) if np.dtype(kind).itemsize == 4 else numbers.view(kind)
+
+
+def in_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[str]]]:
+    """Ids and texts of about ``BLOCK`` characters at a time."""
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            ids.append(doc_id)
+            texts.append(text)
+            size += len(text) + 1
+            if size >= BLOCK:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
 
 
 def blocks(texts: DataFrame) -> DataFrame:
@@ -91,24 +115,25 @@ def blocks(texts: DataFrame) -> DataFrame:
     """
 
     def of_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            for _, block in batch.groupby(batch["text"].str.len().cumsum() // BLOCK):
-                tokens, lengths = [], []
-                for text in block["text"]:
-                    words = text.encode().lower().split()
-                    tokens += np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), np.array([END], np.uint64)
-                    lengths.append(len(words) + 1)
-                words, at, times = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
-                yield pd.DataFrame(
-                    {
-                        "doc_ids": [list(block["doc_id"])],
-                        "lengths": [packed(np.array(lengths))],
-                        "words": [words.view(np.int64)],
-                        "times": [times],
-                        "tokens": [packed(at)],
-                    }
-                )
+        for ids, texts in in_blocks(batches):
+            # With a space after each text, an empty word is left at its end and nowhere else.
+            spaced = pa.array([text + " " for text in texts], pa.large_string())
+            split = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.ascii_lower(spaced)))
+            tokens = split.flatten().dictionary_encode()
+            words = tokens.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+            hashes = np.array([xxhash.xxh64_intdigest(word) if word else END for word in words], np.uint64)
+            # Two words of one hash are one word.
+            hashes, place = np.unique(hashes, return_inverse=True)
+            at = place[tokens.indices.to_numpy()]
+            yield pd.DataFrame(
+                {
+                    "doc_ids": [ids],
+                    "lengths": [packed(pc.list_value_length(split).to_numpy().astype(np.int64))],
+                    "words": [hashes.view(np.int64)],
+                    "times": [np.bincount(at)],
+                    "tokens": [packed(at)],
+                }
+            )
 
     # As text, ids stay whole beside missing ones.
     texts = texts.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
@@ -167,6 +192,14 @@ def numbered(found: DataFrame, words: DataFrame, buckets: int) -> DataFrame:
     return found.drop("words", "times").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(joined, result)
 
 
+def sorting(values: np.ndarray) -> np.ndarray:
+    """The order that sorts ``values``.  Where a value and its place fit in 64 bits, both are sorted as one number, which is much faster."""
+    bits = len(values).bit_length()
+    if values.dtype == np.uint64 or not len(values) or int(values.max()).bit_length() + bits > 63:
+        return np.argsort(values)
+    return np.sort(values << bits | np.arange(len(values))) & ((1 << bits) - 1)
+
+
 @dataclass(frozen=True)
 class Runs:
     """The different runs among some tokens, in the order of their last two words' keys.
@@ -190,7 +223,7 @@ class Runs:
 
         def number(values: np.ndarray, into: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """Number the different ``values`` in their order; returns the order and where in it each begins."""
-            order = np.argsort(values)
+            order = sorting(values)
             new = np.append(True, np.diff(values[order]) != 0)
             into[order] = np.cumsum(new) - 1
             return order, new
@@ -241,27 +274,34 @@ def cells_of(found: DataFrame, buckets: int) -> DataFrame:
     return found.select("block", "lengths", "tokens", "number").mapInPandas(of_blocks, f"block long, {CELL}")
 
 
-def counted(cells: DataFrame, buckets: int) -> DataFrame:
-    """The runs of all blocks with their counts: one row for each bucket.
+def counted(cells: DataFrame, buckets: int, answer: bool) -> DataFrame:
+    """The runs of all blocks with their counts: one row for each bucket, with ``MODEL`` as its block.
 
     ``pair_kinds`` and ``triple_kinds`` say how many runs occur once, twice and so on, as far as discounts need it.
+    With ``answer``, each block also gets a row from each bucket: the counts of its own ``pairs`` and ``triples``.
     """
 
     def summed(cells: pd.DataFrame) -> pd.DataFrame:
-        sizes = unpacked(cells["sizes"])
+        bucket, sizes = cells["bucket"].iat[0], [unpacked([cell]) for cell in cells["sizes"]]
+        ends = np.cumsum([[len(of_cell), of_cell.sum()] for of_cell in sizes], axis=0)[:-1].T
+        sizes = np.concatenate(sizes)
         first, second = (np.repeat(unpacked(cells[name]), sizes) for name in ("first", "second"))
         runs = Runs.of(unpacked(cells["before"]), first, second)
         times = np.bincount(runs.triple, unpacked(cells["times"])).astype(np.int64)
         row = next(runs.cells(times, 1))[1:]
         counts = np.bincount(runs.of_pair, times).astype(np.int64), times[runs.before != NOTHING]
         kinds = [np.bincount(n[n <= RELIABLE + 1], minlength=RELIABLE + 2) for n in counts]
-        return pd.DataFrame(
-            [(cells["bucket"].iat[0], *row, *kinds)],
-            columns=["bucket", "first", "second", "sizes", "before", "times", "pair_kinds", "triple_kinds"],
-        )
+        rows = [(MODEL, bucket, *row, *kinds, None, None)]
+        if answer:
+            own = counts[0][runs.pair[np.cumsum(sizes) - sizes]], times[runs.triple]
+            answers = zip(cells["block"], *[map(packed, np.split(n, at)) for n, at in zip(own, ends)])
+            rows += [(block, bucket, *[None] * 7, pairs, triples) for block, pairs, triples in answers]
+        names = ["first", "second", "sizes", "before", "times", "pair_kinds", "triple_kinds", "pairs", "triples"]
+        return pd.DataFrame(rows, columns=["block", "bucket", *names])
 
-    dealt = cells.drop("block").repartition(buckets, "bucket").groupBy("bucket")
-    return dealt.applyInPandas(summed, f"{CELL}, pair_kinds array<long>, triple_kinds array<long>")
+    kinds = "pair_kinds array<long>, triple_kinds array<long>"
+    dealt = cells.repartition(buckets, "bucket").groupBy("bucket")
+    return dealt.applyInPandas(summed, f"block long, {CELL}, {kinds}, pairs binary, triples binary")
 
 
 def discounts(kinds: list[int]) -> np.ndarray:
@@ -311,7 +351,7 @@ class Model:
     known: int
     over: float
     log_unknown: float
-    log_start: float
+    log_start: float = 0.0
 
 
 def by_frequency(found: DataFrame) -> DataFrame:
@@ -338,21 +378,30 @@ def kinds_in(counts: DataFrame, name: str) -> list[int]:
 
 def train(texts: DataFrame) -> Model:
     """Count the runs of words in ``texts`` (``text``) and estimate the model."""
-    with ExitStack() as steps:
+    return _trained(texts.select(F.lit(None).cast("string").alias("doc_id"), "text"), scored=False)[0]
+
+
+def train_and_score(docs: DataFrame) -> tuple[Model, DataFrame]:
+    """The model of ``docs`` (``doc_id``, ``text``), and what ``score`` returns for them under it."""
+    return _trained(docs, scored=True)
+
+
+def _trained(docs: DataFrame, scored: bool) -> tuple[Model, DataFrame | None]:
+    with ExitStack() as steps, ExitStack() as until_scored:
 
         def step(df: DataFrame, stem: str) -> DataFrame:
             return steps.enter_context(saved(df, stem))
 
-        with ExitStack() as until_counted:
-            found = until_counted.enter_context(saved(blocks(texts.select(F.lit(None).alias("doc_id"), "text")), "blocks"))
+        with saved(blocks(docs), "blocks") as found:
             buckets = max(1, found.count())
             ranked = with_numbers(step(by_frequency(found), "ranked-words"))
             # Different counts: at most the square root of twice the number of tokens.
             steps_down = ranked.groupBy("seen").count().orderBy(F.desc("seen")).collect()
             ends = ranked.where(F.col("word") == END).first()
             known = ranked.withColumn("weight", F.lit(0.0))
-            found = until_counted.enter_context(saved(numbered(found, known, buckets), "numbered-blocks"))
-            counts = save(counted(cells_of(found, buckets), buckets), "model-runs")
+            found = until_scored.enter_context(saved(numbered(found, known, buckets), "numbered-blocks"))
+        rows = save(counted(cells_of(found, buckets), buckets, scored), "model-runs")
+        counts = rows.where(F.col("block") == MODEL).select("bucket", "first", "second", "sizes", "before", "times", "pair_kinds", "triple_kinds")
 
         documents = ends["seen"] if ends else 0
         sizes = np.array([row["count"] for row in steps_down], np.int64)
@@ -372,16 +421,23 @@ def train(texts: DataFrame) -> Model:
         # Half an occurrence at least is left for unknown words.
         mass = float((kept(levels[1:], shares[0]) * sizes).sum())
         over = max(tokens, mass + 0.5)
+        model = Model(ranked, counts, None, buckets, shares, documents, tokens, int(sizes.sum()), over, math.log10(1 - mass / over))
+        own_scores = None
+        if scored:
+            # All their runs are known, so no backoff weight is used.
+            own = rows.where(F.col("block") != MODEL).select("block", "bucket", "pairs", F.lit(None).cast("binary").alias("weights"), "triples")
+            own_scores = save(_scores(found, own, model, docs.schema["doc_id"].dataType), "scores")
+        until_scored.close()
 
         def after_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for _, row in batch.iterrows():
-                    first, second, pairs, _, _ = opened(row)
+                    first, second, pairs, _ = opened(row)
                     words, at = np.unique(first, return_inverse=True)
                     sums = [np.bincount(at, kept(pairs, shares[1])), np.bincount(at, kept(seen(second), shares[0]) / over)]
                     yield pd.DataFrame({"number": words, "kept": sums[0], "lower": sums[1], "over": divisor(seen(words))})
 
-        sums = counts.select("first", "second", "sizes", "before", "times").mapInPandas(
+        sums = counts.select("first", "second", "sizes", "times").mapInPandas(
             after_words, "number long, kept double, lower double, over double"
         )
         sums = sums.groupBy("number").agg(F.sum("kept").alias("kept"), F.sum("lower").alias("lower"), F.first("over").alias("over"))
@@ -393,8 +449,8 @@ def train(texts: DataFrame) -> Model:
         def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for _, row in batch.iterrows():
-                    first, _, pairs, of_pair, before = opened(row)
-                    times = unpacked([row["times"]])
+                    first, _, pairs, of_pair = opened(row)
+                    before, times = unpacked([row["before"]]), unpacked([row["times"]])
                     whole = np.nonzero(before != NOTHING)[0]
                     keys = pair_key(before[whole], first[of_pair[whole]])
                     order = np.argsort(keys)
@@ -404,7 +460,7 @@ def train(texts: DataFrame) -> Model:
                     yield pd.DataFrame(rows, columns=["bucket", "before", "first", "times", "pairs"])
 
         def weighted(cells: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
-            first, second, pairs, _, _ = opened(runs.iloc[0])
+            first, second, pairs, _ = opened(runs.iloc[0])
             words = unpacked(cells["first"])
             at = np.searchsorted(pair_key(first, second), pair_key(unpacked(cells["before"]), words))
             lower = kept(unpacked(cells["pairs"]), shares[1]) / divisor(seen(words))
@@ -418,46 +474,43 @@ def train(texts: DataFrame) -> Model:
         weights = (
             cells.repartition(buckets, "bucket")
             .groupBy("bucket")
-            .cogroup(counts.drop("pair_kinds", "triple_kinds").repartition(buckets, "bucket").groupBy("bucket"))
+            .cogroup(counts.select("bucket", "first", "second", "sizes", "times").repartition(buckets, "bucket").groupBy("bucket"))
             .applyInPandas(weighted, "bucket long, weights binary")
         )
         weights = save(weights, "model-weights")
-    return Model(
-        words, counts, weights, buckets, shares, documents, tokens, int(sizes.sum()),
-        over, math.log10(1 - mass / over), start["weight"] if start else 0.0,
-    )
+    return replace(model, words=words, weights=weights, log_start=start["weight"] if start else 0.0), own_scores
 
 
 def opened(row: pd.Series) -> tuple[np.ndarray, ...]:
-    """A bucket's runs: both words of each pair and its count, then the pair of each triple and what stands before it."""
-    first, second, sizes, before, times = (unpacked([row[name]]) for name in ("first", "second", "sizes", "before", "times"))
+    """A bucket's runs: both words of each pair and its count, then the pair of each triple."""
+    first, second, sizes, times = (unpacked([row[name]]) for name in ("first", "second", "sizes", "times"))
     of_pair = np.repeat(np.arange(len(first)), sizes)
-    return first, second, np.bincount(of_pair, times).astype(np.int64), of_pair, before
+    return first, second, np.bincount(of_pair, times).astype(np.int64), of_pair
 
 
 def answered(questions: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
     """The model's counts and weights for the runs that blocks ask for, in the order of each question."""
-    first, second, pairs, of_pair, before = opened(model.iloc[0]) if len(model) else np.empty((5, 0), np.int64)
+    first, second, pairs, of_pair = opened(model.iloc[0]) if len(model) else np.empty((4, 0), np.int64)
     keys = pair_key(first, second)
-    triple_keys = pair_key(keys[of_pair].view(np.int64), before)
+    triple_keys = pair_key(keys[of_pair].view(np.int64), unpacked(model["before"]))
     order = np.argsort(triple_keys)
     triple_keys, times = triple_keys[order], unpacked(model["times"])[order]
     weights = unpacked(model["weights"], np.float32)
     rows = []
     for _, row in questions.iterrows():
-        first, second, _, of_pair, before = opened(row)
+        first, second, _, of_pair = opened(row)
         asked = pair_key(first, second)
-        of_triples = values(triple_keys, pair_key(asked[of_pair].view(np.int64), before), times)
+        of_triples = values(triple_keys, pair_key(asked[of_pair].view(np.int64), unpacked([row["before"]])), times)
         rows.append((row["block"], row["bucket"], *map(packed, values(keys, asked, pairs, weights) + of_triples)))
     return pd.DataFrame(rows, columns=["block", "bucket", "pairs", "weights", "triples"])
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) scored: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
+def _scores(found: DataFrame, answers: DataFrame, model: Model, id_type: DataType) -> DataFrame:
+    """Scores of the texts in numbered blocks, from the ``answers`` that each bucket has for their runs.
 
-    ``base_score`` is the log10 probability under single words with one added to every count.
+    Without ``weights``, all runs are known.
     """
-    buckets, shares, over, texts = model.buckets, model.shares, model.over, model.texts
+    shares, over, texts = model.shares, model.over, model.texts
     log_unknown, log_start, base = model.log_unknown, model.log_start, model.tokens + model.known + 1
 
     def scored(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
@@ -466,7 +519,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         runs = Runs.of(*numbers)
         seen, weight = unpacked([block["seen"]])[tokens], unpacked([block["weight"]], np.float32)[tokens].astype(np.float64)
         pairs, triples = unpacked(answers["pairs"])[runs.pair], unpacked(answers["triples"])[runs.triple]
-        pair_weight = unpacked(answers["weights"], np.float32)[runs.pair].astype(np.float64)
+        if answers["weights"].isna().all():
+            pair_weight = np.zeros(len(tokens))
+        else:
+            pair_weight = unpacked(answers["weights"], np.float32)[runs.pair].astype(np.float64)
 
         def share(counts: np.ndarray, shares: np.ndarray, over: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
             """The log10 of what a seen run keeps, or else the backed off value."""
@@ -494,8 +550,20 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             }
         )
 
+    result = "doc_id string, n_tokens long, n_known long, base_score double, score double"
+    scores = found.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(scored, result)
+    return scores.withColumn("doc_id", F.col("doc_id").cast(id_type))
+
+
+def score(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``) scored: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
+
+    ``base_score`` is the log10 probability under single words with one added to every count.
+    """
+    buckets = model.buckets
+
     def scores_of(portion: DataFrame) -> DataFrame:
-        with saved(blocks(portion), "blocks") as found, saved(numbered(found, model.words, buckets), "numbered-blocks") as found:
+        with saved(numbered(portion, model.words, buckets), "numbered-blocks") as found:
             questions = cells_of(found, buckets).repartition(buckets, "bucket").groupBy("bucket")
             parts = model.runs.drop("pair_kinds", "triple_kinds").repartition(buckets, "bucket")
             parts = parts.join(model.weights.repartition(buckets, "bucket"), "bucket").groupBy("bucket")
@@ -503,13 +571,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 answered, "block long, bucket long, pairs binary, weights binary, triples binary"
             )
             with saved(answers, "answers") as answers:
-                result = "doc_id string, n_tokens long, n_known long, base_score double, score double"
-                scores = found.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(scored, result)
-                return save(scores.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)), "scores")
-
-    portion = F.pmod(F.xxhash64("doc_id", "text"), F.lit(PORTIONS))
-    scores = [scores_of(docs.select("doc_id", "text").where(portion == n)) for n in range(PORTIONS)]
-    result = scores[0]
-    for more in scores[1:]:
-        result = result.union(more)
-    return result
+                return save(_scores(found, answers, model, docs.schema["doc_id"].dataType), "scores")
+
+    with saved(blocks(docs), "blocks") as found:
+        portions = max(1, min(PORTIONS, math.ceil(PORTIONS * found.count() / buckets)))
+        portion = F.pmod(F.xxhash64("block"), F.lit(portions))
+        return reduce(DataFrame.union, [scores_of(found.where(portion == n)) for n in range(portions)])

@@ -96,8 +96,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of each document under a model learnt from six sevenths of the ids."""
     docs = read_table_file(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    model = katz.train(docs.where(~held_out))
-    return katz.score(docs, model).select(
+    # Rows without an id are not learnt from, but scored.
+    model, scores = katz.train_and_score(docs.where(~held_out))
+    return scores.union(katz.score(docs.where(F.coalesce(held_out, F.lit(True))), model)).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -357,6 +357,21 @@ def test_katz_matches_a_plain_model(spark, docs, none, monkeypatch):
     assert katz.score(docs, katz.train(docs)).count() == len(TEXTS)
 
 
+def test_katz_scores_its_own_texts_without_looking_runs_up(spark, monkeypatch):
+    """Texts that the model learns from get the scores that a lookup gives, from the counting alone."""
+    texts = ["a b a b a c", "a b d", None, "  ", " A b\x0bd ", "a b d", "b\x1cc a"] * 2 + ["e f g h"]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "a b")], "doc_id long, text string").coalesce(2)
+    for size in (katz.BLOCK, 40):
+        monkeypatch.setattr(katz, "BLOCK", size)
+        with monkeypatch.context() as unused:
+            unused.setattr(katz, "answered", None)
+            model, scores = katz.train_and_score(docs)
+            found = sorted(scores.collect(), key=str)
+        expected = sorted(katz.score(docs, model).collect(), key=str)
+        assert [r[:3] for r in found] == [r[:3] for r in expected] and len(found) == len(texts) + 1
+        assert [r[3:] for r in found] == [pytest.approx(r[3:]) for r in expected]
+
+
 def test_katz_knows_runs_seen_once(spark):
     """A run of two or three words that occurs once in training is likelier than the same words apart."""
     texts = [f"w{n} x{n} y{n} z{n}" for n in range(20)] + ["p x0 q", "r x0 s"]
